@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripintent import spec
-from tripintent.operators import bundles, cleaning, dimensions, linking
+from tripintent.operators import bundles, cleaning, dimensions, enrich, linking
 from tripintent.plans import daily
 from tripintent.sources import storage
 from tripintent.sources.tables import Tables
@@ -179,3 +179,67 @@ def bundle_page_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per anchor of the run day: dwell and rows per page group."""
     links, events = _bundle_inputs(_tables(spark, base))
     return _anchor_rows(bundles.bundle_page_stats(links, events))
+
+
+# ---------------------------------------------------------------- enrichment
+
+def _clean(t: Tables, first, last) -> DataFrame:
+    return cleaning.clean_page_views(t.window("page_views", first, last))
+
+
+def checkin_calendar_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar flags and lead time of each cleaned view of the last seven days."""
+    t = _tables(spark, base)
+    views = _clean(t, WEEK_START, D).select("day", "session_id", "event_id", "checkin_day").distinct()
+    return enrich.checkin_calendar_flags(views, t.calendar)
+
+
+def scenic_searches(spark: SparkSession, base: str) -> DataFrame:
+    """Searches of the run day whose text names a scenic landmark."""
+    t = _tables(spark, base)
+    return enrich.scenic_searches(t.searches, dimensions.scenic_landmarks(t.hotel_areas), D)
+
+
+def view_search_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned views of the run day that came from a logged (and possibly scenic) search."""
+    t = _tables(spark, base)
+    views = _clean(t, D, D).select("session_id", "event_id", "query_id").distinct()
+    scenic = enrich.scenic_searches(t.searches, dimensions.scenic_landmarks(t.hotel_areas), D)
+    return enrich.view_search_flags(views, scenic)
+
+
+def view_order_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned views of the run day whose session ordered the same hotel and goods that day."""
+    t = _tables(spark, base)
+    views = _clean(t, D, D).select("day", "session_id", "event_id", "poi_id", "goods_id").distinct()
+    out = enrich.view_order_flags(views, enrich.day_orders(t.order_events, D, D),
+                                  dimensions.hotel_city(t.hotels), t.hotel_areas)
+    return out.drop("day")
+
+
+def channel_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Paid-advertising and social-platform flags per page view event."""
+    return enrich.channel_flags(_tables(spark, base).channel_touches)
+
+
+def cross_business_views(spark: SparkSession, base: str) -> DataFrame:
+    """Hotel views of the run day whose device also browsed tickets or packages for the same city."""
+    t = _tables(spark, base)
+    views = _clean(t, D, D).select("day", "session_id", "event_id", "device_id", "checkin_city").distinct()
+    return enrich.cross_business_views(views, t.page_views, D, D).drop("day")
+
+
+def attach_user_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Value tiers and membership bands of each cleaned view of the last seven days."""
+    t = _tables(spark, base)
+    views = _clean(t, WEEK_START, D).select("session_id", "event_id", "day", "user_key", "user_id").distinct()
+    return enrich.attach_user_flags(views, t.user_snapshots, spec.days_before(D, 3))
+
+
+def travel_distance(spark: SparkSession, base: str) -> DataFrame:
+    """Distance from each viewer's home to the viewed hotel on the run day."""
+    t = _tables(spark, base)
+    views = _clean(t, D, D).select("day", "session_id", "event_id", "user_key", "poi_id").distinct()
+    homes = enrich.user_home(t.user_snapshots.where(F.col("day") == F.lit(D)))
+    out = enrich.travel_distance(views, homes, enrich.hotel_location(t.hotels))
+    return out.select("session_id", "event_id", "user_key", "poi_id", "distance_km")

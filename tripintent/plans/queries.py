@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripintent import spec
-from tripintent.operators import bundles, cleaning, dimensions, enrich, linking
+from tripintent.operators import analysis, bundles, cleaning, dimensions, enrich, labels, linking, sampling
 from tripintent.plans import daily
-from tripintent.sources import storage
+from tripintent.sources import schemas, sinks, storage
 from tripintent.sources.tables import Tables
 
 D = spec.RUN_DAY
@@ -243,3 +243,114 @@ def travel_distance(spark: SparkSession, base: str) -> DataFrame:
     homes = enrich.user_home(t.user_snapshots.where(F.col("day") == F.lit(D)))
     out = enrich.travel_distance(views, homes, enrich.hotel_location(t.hotels))
     return out.select("session_id", "event_id", "user_key", "poi_id", "distance_km")
+
+
+# ---------------------------------------------------------------- weak labels and sampling
+
+SAMPLE_COLUMNS = ("session_id", "label", "scene", "checkin_date_type", "order_date_type")
+
+
+def _review_rows(t: Tables) -> DataFrame:
+    return labels.reviews_to_sessions(t.reviews, t.stays, t.order_events)
+
+
+def _date_typed(t: Tables) -> DataFrame:
+    rows = _review_rows(t)
+    return labels.sample_date_types(labels.label_from_tags_strict(rows), labels.label_from_text(rows), t.calendar)
+
+
+def _narrow_final(t: Tables) -> DataFrame:
+    return sampling.cap_share(sampling.sample_by_scene(_date_typed(t)))
+
+
+def review_trip_tags(spark: SparkSession, base: str) -> DataFrame:
+    """The first trip type in each review's tag text."""
+    return labels.review_trip_tags(_tables(spark, base).reviews)
+
+
+def reviews_to_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Genuine reviews tied to the booking sessions of their orders."""
+    return _review_rows(_tables(spark, base))
+
+
+def label_from_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Broad weak labels from trip-type tags."""
+    return labels.label_from_tags(_review_rows(_tables(spark, base)))
+
+
+def label_from_tags_strict(spark: SparkSession, base: str) -> DataFrame:
+    """Narrow weak labels: tags confirmed by the review text."""
+    return labels.label_from_tags_strict(_review_rows(_tables(spark, base)))
+
+
+def label_from_text(spark: SparkSession, base: str) -> DataFrame:
+    """Weak labels from review text alone."""
+    return labels.label_from_text(_review_rows(_tables(spark, base)))
+
+
+def label_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions whose narrow weak labels disagree."""
+    rows = _review_rows(_tables(spark, base))
+    return labels.label_conflicts(labels.label_from_tags_strict(rows).unionByName(labels.label_from_text(rows)))
+
+
+def sample_date_types(spark: SparkSession, base: str) -> DataFrame:
+    """One resolved label per session with check-in and order day types."""
+    return _date_typed(_tables(spark, base))
+
+
+def sample_to_share(spark: SparkSession, base: str) -> DataFrame:
+    """First sampling round by target leisure share per check-in day type."""
+    return sampling.sample_to_share(_date_typed(_tables(spark, base))).select(*SAMPLE_COLUMNS)
+
+
+def sample_by_scene(spark: SparkSession, base: str) -> DataFrame:
+    """Narrow first sampling round with quotas per check-in day type and scene."""
+    return sampling.sample_by_scene(_date_typed(_tables(spark, base))).select(*SAMPLE_COLUMNS)
+
+
+def cap_share(spark: SparkSession, base: str) -> DataFrame:
+    """Second sampling round: leisure rows capped per order day type."""
+    return _narrow_final(_tables(spark, base)).select(*SAMPLE_COLUMNS)
+
+
+def stratified_split(spark: SparkSession, base: str) -> DataFrame:
+    """Seeded 90/10 split of the final training sessions by class."""
+    return sampling.stratified_split(_narrow_final(_tables(spark, base))).select("session_id", "label", "split")
+
+
+def dataset_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Size and class balance of the final training labels."""
+    return sampling.dataset_profile(_narrow_final(_tables(spark, base)))
+
+
+def intent_share(spark: SparkSession, base: str) -> DataFrame:
+    """Leisure share of resolved labels by check-in day type."""
+    return analysis.intent_share(_date_typed(_tables(spark, base)))
+
+
+def scene_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each scene within each label class."""
+    return analysis.scene_distribution(_date_typed(_tables(spark, base)))
+
+
+def build_training_labels(spark: SparkSession, base: str) -> DataFrame:
+    """The narrow training label set, one row per session, after both sampling rounds."""
+    return _narrow_final(_tables(spark, base)).select(
+        "session_id", "label", "scene", "source", "order_id", "review_id", "checkin_date_type", "order_date_type")
+
+
+def build_training_labels_broad(spark: SparkSession, base: str) -> DataFrame:
+    """The broad training label set: looser tag rules and share-based sampling in both rounds."""
+    t = _tables(spark, base)
+    rows = _review_rows(t)
+    typed = labels.sample_date_types(labels.label_from_tags(rows), labels.label_from_text(rows), t.calendar)
+    return sampling.cap_share(sampling.sample_to_share(typed)).select(
+        "session_id", "label", "scene", "source", "order_id", "review_id", "checkin_date_type", "order_date_type")
+
+
+def snapshot_training_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Freezes the final training labels to Parquet and returns the rows read back."""
+    t = _tables(spark, base)
+    path = storage.new_folder(spark, "training_labels")
+    return sinks.snapshot(spark, _narrow_final(t).select(*SAMPLE_COLUMNS), path, schemas.SAMPLE_SCHEMA)

@@ -54,3 +54,12 @@ def staged_overwrite(spark: SparkSession, df: DataFrame, path: str, partition_by
     staged = spark.read.schema(schema).parquet(staging)
     overwrite_partitions(staged, path, partition_by, schema)
     storage.remove_own_folder(spark, staging)
+
+
+def snapshot(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """Freezes a DataFrame as Parquet and returns it read back with its declared schema.
+
+    Later reads see exactly the stored rows, so work built on a snapshot is repeatable.
+    """
+    df.to(schema).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)

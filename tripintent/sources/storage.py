@@ -57,3 +57,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def materialize(df):
+    """Checkpoints a DataFrame that several branches of a plan read, so its inputs run once.
+
+    The rows go to the shared checkpoint folder, which also cuts the lineage: a lost executor
+    re-reads them instead of recomputing everything upstream.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripintent import spec
+from tripintent.operators.evaluation import pearson_by_feature
+
 
 def intent_share(rows: DataFrame, by: str = "checkin_date_type") -> DataFrame:
     """Leisure share of resolved labels per group."""
@@ -20,3 +23,56 @@ def scene_distribution(rows: DataFrame) -> DataFrame:
     # One row per (label, scene): the window sees a handful of rows per label.
     total = F.sum("rows").over(Window.partitionBy("label"))
     return per.withColumn("share", F.col("rows") / total)
+
+
+def survey_samples(survey_answers: DataFrame) -> DataFrame:
+    """Distinct (session_id, label) pairs of answered surveys; label is the surveyed intention."""
+    return (survey_answers.where(F.col("session_id").isNotNull() & F.col("survey_intention").isNotNull())
+            .select("session_id", F.col("survey_intention").alias("label")).distinct())
+
+
+SURVEY_FEATURES = ("event_cnt", "poi_cnt", "stay_time", "search_cnt", "avg_lead", "weekend_checkin")
+
+
+def session_browsing_features(page_views: DataFrame, calendar: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Simple per-session browsing features over all page view rows of the given sessions.
+
+    Rows of other sessions are dropped by a semi join before any aggregation.
+    """
+    rows = page_views.join(sessions.select("session_id").distinct(), "session_id", "left_semi")
+    weekend = calendar.groupBy(F.col("day").alias("checkin_day")).agg(F.max("is_weekend").alias("wk"))
+    rows = rows.join(F.broadcast(weekend), "checkin_day", "left")
+    return rows.groupBy("session_id").agg(
+        F.count(F.lit(1)).cast("double").alias("event_cnt"),
+        F.count_distinct("poi_id").cast("double").alias("poi_cnt"),
+        (F.coalesce(F.sum(F.coalesce("stay_ms", F.lit(0.0))), F.lit(0.0)) / 1000.0).alias("stay_time"),
+        F.count(F.when(F.col("page_type").isin(*spec.PAGE_GROUPS["search"]), F.lit(1))).cast("double").alias("search_cnt"),
+        F.avg(F.datediff("checkin_day", "day")).alias("avg_lead"),
+        F.max("wk").cast("double").alias("weekend_checkin"),
+    )
+
+
+def survey_feature_correlations(samples: DataFrame, features: DataFrame,
+                                names: tuple[str, ...] = SURVEY_FEATURES) -> DataFrame:
+    """Pearson correlation of each browsing feature with the surveyed intention, ranked by strength."""
+    joined = samples.join(features, "session_id", "left")
+    stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value"))
+                                  for n in names]))
+    long = joined.select(F.col("label").cast("double").alias("y"), stacked.alias("f")).select("f.feature", "f.value", "y")
+    return pearson_by_feature(long)
+
+
+def survey_agreement(answers: DataFrame, model_labels: DataFrame) -> DataFrame:
+    """How many survey answers got a model label and how often the two agree, per method and class."""
+    a = (answers.where(F.col("session_id").isNotNull() & F.col("survey_type").isNotNull()
+                       & F.col("survey_intention").isNotNull())
+         .select("session_id", "survey_type", "survey_intention").distinct())
+    j = a.join(model_labels.select("session_id", F.col("label").alias("model_label")), "session_id", "left")
+    out = j.groupBy("survey_type", "survey_intention").agg(
+        F.count(F.lit(1)).alias("answers"),
+        F.count("model_label").alias("labelled"),
+        F.count(F.when(F.col("model_label") == F.col("survey_intention"), F.lit(1))).alias("agreeing"))
+    return out.select(
+        "survey_type", "survey_intention", "answers", "labelled",
+        (F.col("answers") - F.col("labelled")).alias("unlabelled"), "agreeing",
+        F.when(F.col("labelled") > 0, F.col("agreeing") / F.col("labelled")).alias("match_rate"))

@@ -354,3 +354,13 @@ def snapshot_training_labels(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
     path = storage.new_folder(spark, "training_labels")
     return sinks.snapshot(spark, _narrow_final(t).select(*SAMPLE_COLUMNS), path, schemas.SAMPLE_SCHEMA)
+
+
+# ---------------------------------------------------------------- surveys
+
+def survey_feature_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Browsing features ranked by their correlation with the surveyed intention."""
+    t = _tables(spark, base)
+    samples = analysis.survey_samples(t.survey_answers)
+    feats = analysis.session_browsing_features(t.page_views, t.calendar, samples)
+    return analysis.survey_feature_correlations(samples, feats)

@@ -104,7 +104,7 @@ def bundle_distinct_counts(links: DataFrame, events: DataFrame, hotel_city: Data
 
     The placeholder goods id 0 counts as a value. A hotel in several areas contributes each area.
     """
-    ev = events.join(hotel_city, "poi_id", "left")
+    ev = events if "city" in events.columns else events.join(hotel_city, "poi_id", "left")
     vals = distinct_values(ev, {
         "checkin_day_cnt": F.col("checkin_day"), "goods_cnt": F.col("goods_id"), "poi_cnt": F.col("poi_id"),
         "city_cnt": F.col("city"), "session_cnt": F.col("session_id"), "event_cnt": F.col("event_id"),
@@ -124,8 +124,10 @@ DATE_TYPE_KINDS = ("holiday_checkin_cnt", "weekend_checkin_cnt", "vacation_check
 
 def bundle_date_type_counts(links: DataFrame, events: DataFrame, checkin_cal: DataFrame) -> DataFrame:
     """Per anchor: distinct check-in days on holidays, weekends, vacations, or any of these."""
-    cal = checkin_cal.withColumnRenamed("day", "checkin_day")
-    ev = events.where(F.col("checkin_day").isNotNull()).join(F.broadcast(cal), "checkin_day", "left")
+    ev = events.where(F.col("checkin_day").isNotNull())
+    if "is_holiday_weekend_vacation" not in ev.columns:
+        cal = checkin_cal.withColumnRenamed("day", "checkin_day")
+        ev = ev.join(F.broadcast(cal), "checkin_day", "left")
     c = F.col("checkin_day")
     vals = distinct_values(ev, {
         "holiday_checkin_cnt": F.when(F.col("is_holiday") == 1, c),

@@ -97,21 +97,25 @@ def text_mentions(texts: DataFrame, landmarks: DataFrame, text_col: str = "keywo
         text_col, F.coalesce(F.col("mentions"), F.lit(0)).alias("mentions"))
 
 
-def scenic_searches(searches: DataFrame, landmarks: DataFrame, day: date) -> DataFrame:
-    """Per query id of the day (5 or more characters): whether its text names a scenic landmark."""
-    s = searches.where((F.col("day") == F.lit(day)) & (F.char_length("query_id") >= spec.MIN_QUERY_ID_LENGTH))
-    s = s.select("query_id", "keywords")
+def scenic_searches(searches: DataFrame, landmarks: DataFrame, first: date, last: date) -> DataFrame:
+    """Per (day, query id) of 5 or more characters: whether its text names a scenic landmark.
+
+    Landmark matching runs once per distinct keyword text, then joins back to the queries.
+    """
+    s = searches.where(F.col("day").between(F.lit(first), F.lit(last))
+                       & (F.char_length("query_id") >= spec.MIN_QUERY_ID_LENGTH))
+    s = s.select("day", "query_id", "keywords")
     flags = text_mentions(s, landmarks)
-    return (s.join(flags, "keywords", "left")
-            .groupBy("query_id")
+    return (left_join_spread(s, flags, ["keywords"])
+            .groupBy("day", "query_id")
             .agg(F.max(F.coalesce(F.col("mentions"), F.lit(0))).alias("is_search_scenic")))
 
 
 def view_search_flags(views: DataFrame, scenic: DataFrame) -> DataFrame:
-    """Adds is_search (the view came from a logged search of the day) and is_search_scenic."""
-    s = scenic.select("query_id", F.lit(1).alias("found"), F.col("is_search_scenic").alias("scenic"))
+    """Adds is_search (the view came from a logged search of its day) and is_search_scenic."""
+    s = scenic.select("day", "query_id", F.lit(1).alias("found"), F.col("is_search_scenic").alias("scenic"))
     short = F.char_length("query_id") < spec.MIN_QUERY_ID_LENGTH
-    out = left_join_spread(views, s, ["query_id"], unmatched=short)
+    out = left_join_spread(views, s, ["day", "query_id"], unmatched=short)
     return out.select(
         *views.columns,
         F.coalesce(F.col("found"), F.lit(0)).alias("is_search"),
@@ -135,17 +139,17 @@ def view_order_flags(views: DataFrame, orders: DataFrame, hotel_city: DataFrame,
     """
     keys = ["day", "session_id", "poi_id", "goods_id"]
     o = orders.select(*keys, "order_key", F.lit(1).alias("matched"))
-    aoi = hotel_areas.where(F.col("aoi_id").isNotNull()).select("poi_id").distinct().withColumn("has_aoi", F.lit(1))
-    hotel = hotel_city.join(aoi, "poi_id", "full").select("poi_id", "city", "has_aoi")
+    aoi = hotel_areas.where(F.col("aoi_id").isNotNull()).select("poi_id").distinct().withColumn("order_has_aoi", F.lit(1))
+    hotel = hotel_city.join(aoi, "poi_id", "full").select("poi_id", F.col("city").alias("order_city"), "order_has_aoi")
     no_goods = F.coalesce(F.col("goods_id") <= 0, F.lit(True))
     out = left_join_spread(views, o, keys, unmatched=no_goods)
-    out = left_join_spread(out, hotel.withColumnRenamed("city", "order_city"), ["poi_id"])
+    out = left_join_spread(out, hotel, ["poi_id"])
     m = F.col("matched") == 1
     return out.select(
         *views.columns, "order_key",
         flag(m).alias("is_order"),
         flag(m & F.col("order_city").isNotNull()).alias("is_order_city"),
-        flag(m & (F.col("has_aoi") == 1)).alias("is_order_aoi"),
+        flag(m & (F.col("order_has_aoi") == 1)).alias("is_order_aoi"),
         flag(m).alias("is_order_poi"),
         flag(m).alias("is_order_goods"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripintent import spec
-from tripintent.operators import analysis, bundles, cleaning, dimensions, enrich, labels, linking, sampling
+from tripintent.operators import analysis, bundles, cleaning, dimensions, enrich, features, labels, linking, sampling
 from tripintent.plans import daily
 from tripintent.sources import schemas, sinks, storage
 from tripintent.sources.tables import Tables
@@ -197,15 +197,15 @@ def checkin_calendar_flags(spark: SparkSession, base: str) -> DataFrame:
 def scenic_searches(spark: SparkSession, base: str) -> DataFrame:
     """Searches of the run day whose text names a scenic landmark."""
     t = _tables(spark, base)
-    return enrich.scenic_searches(t.searches, dimensions.scenic_landmarks(t.hotel_areas), D)
+    return enrich.scenic_searches(t.searches, dimensions.scenic_landmarks(t.hotel_areas), D, D).drop("day")
 
 
 def view_search_flags(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned views of the run day that came from a logged (and possibly scenic) search."""
     t = _tables(spark, base)
-    views = _clean(t, D, D).select("session_id", "event_id", "query_id").distinct()
-    scenic = enrich.scenic_searches(t.searches, dimensions.scenic_landmarks(t.hotel_areas), D)
-    return enrich.view_search_flags(views, scenic)
+    views = _clean(t, D, D).select("day", "session_id", "event_id", "query_id").distinct()
+    scenic = enrich.scenic_searches(t.searches, dimensions.scenic_landmarks(t.hotel_areas), D, D)
+    return enrich.view_search_flags(views, scenic).drop("day")
 
 
 def view_order_flags(spark: SparkSession, base: str) -> DataFrame:
@@ -364,3 +364,75 @@ def survey_feature_correlations(spark: SparkSession, base: str) -> DataFrame:
     samples = analysis.survey_samples(t.survey_answers)
     feats = analysis.session_browsing_features(t.page_views, t.calendar, samples)
     return analysis.survey_feature_correlations(samples, feats)
+
+
+# ---------------------------------------------------------------- event and bundle features
+
+def _dims(t: Tables) -> features.Dimensions:
+    return features.Dimensions(
+        hotels=t.hotels, hotel_areas=t.hotel_areas, rooms=t.rooms, calendar=t.calendar, searches=t.searches,
+        channel_touches=t.channel_touches, order_events=t.order_events, stays=t.stays,
+        user_snapshots=t.user_snapshots, page_views=t.page_views)
+
+
+def _enriched(t: Tables, first, last) -> DataFrame:
+    return features.event_features(_clean(t, first, last), _dims(t), first, last)
+
+
+def build_event_features(spark: SparkSession, base: str) -> DataFrame:
+    """Daily job output: the run day's cleaned hotel views with every enrichment column."""
+    return _enriched(_tables(spark, base), D, D)
+
+
+def _bundle_rollup(t: Tables, fn) -> DataFrame:
+    links = _links(t)
+    events = _enriched(t, WINDOW_START, D)
+    return _anchor_rows(fn(links, events))
+
+
+def bundle_flag_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per anchor: sums of the hotel, city, area, room, search, channel, order and cross-business flags."""
+    t = _tables(spark, base)
+    measures = {f"{n}_cnt": ("sum", F.sum(n)) for n in features.COUNTED_FLAGS}
+    return _bundle_rollup(t, lambda links, ev: bundles.with_anchors(
+        links, bundles.rollup_measures(links, ev, measures).drop("session_cnt")))
+
+
+def bundle_user_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Per anchor: the maximum of each user profile, value, membership and persona flag."""
+    t = _tables(spark, base)
+    measures = {n: ("max", F.max(n)) for n in features.USER_FAMILY}
+    return _bundle_rollup(t, lambda links, ev: bundles.with_anchors(
+        links, bundles.rollup_measures(links, ev, measures).drop("session_cnt")))
+
+
+def bundle_order_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Per anchor: the maximum of calendar, hotel, city, area, room, search, channel and cross flags on order rows."""
+    t = _tables(spark, base)
+    o = F.col("is_order") == 1
+    measures = {f"order_{n}": ("max", F.max(F.when(o, F.col(n)).otherwise(F.lit(0)))) for n in features.ORDER_ROW_FLAGS}
+    names = list(measures)
+    return _bundle_rollup(t, lambda links, ev: bundles.with_anchors(
+        links, bundles.rollup_measures(links, ev, measures).drop("session_cnt"), zero=names))
+
+
+def bundle_order_measures(spark: SparkSession, base: str) -> DataFrame:
+    """Per anchor: mean lead and distance, holiday-night share, and lead and distance of ordered views."""
+    return _bundle_rollup(_tables(spark, base), features.bundle_order_measures)
+
+
+def _bundle_features(t: Tables, first, last) -> DataFrame:
+    links = daily.session_links(t, first, last)
+    events = _enriched(t, spec.days_before(first, spec.WINDOW_DAYS - 1), last)
+    return features.bundle_features(links, events, t.hotel_areas, dimensions.checkin_calendar(t.calendar),
+                                    dimensions.hotel_city(t.hotels))
+
+
+def build_bundle_features(spark: SparkSession, base: str) -> DataFrame:
+    """Daily job output: the 166 bundle features of each anchor session of the run day."""
+    return _bundle_features(_tables(spark, base), D, D)
+
+
+def derive_model_features(spark: SparkSession, base: str) -> DataFrame:
+    """The run day's bundle features with the 98 derived model features added."""
+    return features.derive_model_features(_bundle_features(_tables(spark, base), D, D))

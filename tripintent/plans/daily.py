@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripintent import spec
-from tripintent.operators import linking
+from tripintent.operators import cleaning, dimensions, features, linking
 from tripintent.sources import sinks
 from tripintent.sources.tables import Tables
 
@@ -36,3 +36,31 @@ def build_session_links(spark: SparkSession, tables: Tables, day: date, table_pa
     links = session_links(tables, day, day)
     sinks.overwrite_partitions(links, table_path, ["day"], SESSION_LINKS_SCHEMA)
     return sinks.read_table(spark, table_path, SESSION_LINKS_SCHEMA).where(F.col("day") == F.lit(day))
+
+
+def dimensions_of(tables: Tables) -> features.Dimensions:
+    """The inputs enrichment reads, taken from one table folder."""
+    t = tables
+    return features.Dimensions(
+        hotels=t.hotels, hotel_areas=t.hotel_areas, rooms=t.rooms, calendar=t.calendar, searches=t.searches,
+        channel_touches=t.channel_touches, order_events=t.order_events, stays=t.stays,
+        user_snapshots=t.user_snapshots, page_views=t.page_views)
+
+
+def event_features(tables: Tables, first: date, last: date) -> DataFrame:
+    """Cleaned, enriched hotel views of [first, last]."""
+    views = cleaning.clean_page_views(tables.window("page_views", first, last))
+    return features.event_features(views, dimensions_of(tables), first, last)
+
+
+def bundle_features(tables: Tables, first: date, last: date) -> DataFrame:
+    """The 166 bundle features of every anchor of the run days [first, last], computed in one job."""
+    links = session_links(tables, first, last)
+    events = event_features(tables, spec.days_before(first, spec.WINDOW_DAYS - 1), last)
+    return features.bundle_features(links, events, tables.hotel_areas, dimensions.checkin_calendar(tables.calendar),
+                                    dimensions.hotel_city(tables.hotels))
+
+
+def model_inputs(tables: Tables, first: date, last: date) -> DataFrame:
+    """Bundle features plus derived model features of the run days [first, last]."""
+    return features.derive_model_features(bundle_features(tables, first, last))

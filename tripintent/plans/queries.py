@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tripintent import spec
 from tripintent.operators import analysis, bundles, cleaning, dimensions, enrich, features, labels, linking, sampling
-from tripintent.plans import daily
+from tripintent.operators import model
+from tripintent.plans import daily, modelling
 from tripintent.sources import schemas, sinks, storage
 from tripintent.sources.tables import Tables
 
@@ -422,10 +423,7 @@ def bundle_order_measures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _bundle_features(t: Tables, first, last) -> DataFrame:
-    links = daily.session_links(t, first, last)
-    events = _enriched(t, spec.days_before(first, spec.WINDOW_DAYS - 1), last)
-    return features.bundle_features(links, events, t.hotel_areas, dimensions.checkin_calendar(t.calendar),
-                                    dimensions.hotel_city(t.hotels))
+    return daily.bundle_features(t, first, last)
 
 
 def build_bundle_features(spark: SparkSession, base: str) -> DataFrame:
@@ -436,3 +434,42 @@ def build_bundle_features(spark: SparkSession, base: str) -> DataFrame:
 def derive_model_features(spark: SparkSession, base: str) -> DataFrame:
     """The run day's bundle features with the 98 derived model features added."""
     return features.derive_model_features(_bundle_features(_tables(spark, base), D, D))
+
+
+# ---------------------------------------------------------------- model
+
+def train_intent_model(spark: SparkSession, base: str) -> DataFrame:
+    """Trains, calibrates and saves the main classifier; reports the tuning and test splits."""
+    _tables(spark, base)
+    return modelling.train_and_report(spark, base, D, model.MAIN)
+
+
+def train_challenger_model(spark: SparkSession, base: str) -> DataFrame:
+    """Trains, calibrates and saves the challenger classifier; reports the tuning and test splits."""
+    _tables(spark, base)
+    return modelling.train_and_report(spark, base, D, model.CHALLENGER)
+
+
+def feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Gain share of every input of the main classifier, ranked."""
+    _tables(spark, base)
+    return modelling.trained_model(spark, base, D, model.MAIN).importances(spark)
+
+
+def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Scores of the run day's anchors before and after saving and reloading the model."""
+    _tables(spark, base)
+    return modelling.model_roundtrip(spark, base, D)
+
+
+def score_day(spark: SparkSession, base: str) -> DataFrame:
+    """Daily job: scores the run day's bundles and stores one score per linked session."""
+    t = _tables(spark, base)
+    fitted = modelling.trained_model(spark, base, D, model.MAIN)
+    return modelling.score_day(spark, t, fitted, D, storage.new_folder(spark, "session_scores"))
+
+
+def survey_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Main model, challenger and blend checked against interview answers."""
+    _tables(spark, base)
+    return modelling.survey_validation(spark, base, D)

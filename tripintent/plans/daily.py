@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripintent import spec
-from tripintent.operators import cleaning, dimensions, features, linking
-from tripintent.sources import sinks
+from tripintent.operators import cleaning, dimensions, features, linking, scoring
+from tripintent.sources import schemas, sinks, storage
 from tripintent.sources.tables import Tables
 
 SESSION_LINKS_SCHEMA = T.StructType([
@@ -64,3 +64,79 @@ def bundle_features(tables: Tables, first: date, last: date) -> DataFrame:
 def model_inputs(tables: Tables, first: date, last: date) -> DataFrame:
     """Bundle features plus derived model features of the run days [first, last]."""
     return features.derive_model_features(bundle_features(tables, first, last))
+
+
+def _marker(warehouse: str, run_id: str, day: date, step: str) -> str:
+    return f"{warehouse}/_runs/{run_id}/day={day.isoformat()}/{step}"
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    spark.createDataFrame([(path,)], "done string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def _done(spark: SparkSession, path: str) -> bool:
+    return storage.exists(spark, f"{path}/_SUCCESS")
+
+
+def backfill_session_links(spark: SparkSession, tables: Tables, first: date, last: date, table_path: str,
+                           run_id: str, warehouse: str) -> DataFrame:
+    """Rebuilds the links of every run day in [first, last], each day as its own run.
+
+    Each finished day is marked under ``run_id``; running again with the same id resumes after the
+    last finished day. A day's partition is replaced, never appended, so the order of days and any
+    rerun give the same table.
+    """
+    n = (last - first).days
+    for i in range(n + 1):
+        day = spec.days_before(last, n - i)
+        marker = _marker(warehouse, run_id, day, "session_links")
+        if _done(spark, marker):
+            continue
+        build_session_links(spark, tables, day, table_path)
+        _mark(spark, marker)
+    return (sinks.read_table(spark, table_path, SESSION_LINKS_SCHEMA)
+            .where(F.col("day").between(F.lit(first), F.lit(last))))
+
+
+def run_daily_chain(spark: SparkSession, tables: Tables, day: date, warehouse: str, run_id: str,
+                    session_scores_for, traffic_scores_for) -> DataFrame:
+    """One run day: session links, session scores, then restated traffic labels, resumable by step.
+
+    ``session_scores_for(links)`` gives the day's per-session scores and ``traffic_scores_for()``
+    the day's per-session labels used for the restatement. A finished step is marked under
+    ``run_id`` and skipped when the day is run again; each step replaces its partitions, so a
+    stop at any point followed by a rerun gives the same tables as one clean run.
+    """
+    links_path = f"{warehouse}/session_links"
+    scores_path = f"{warehouse}/session_scores"
+    traffic_path = f"{warehouse}/labelled_traffic"
+    sinks.ensure_table(spark, links_path, SESSION_LINKS_SCHEMA, ["day"])
+    sinks.ensure_table(spark, scores_path, schemas.SESSION_SCORES_SCHEMA, ["score_day"])
+    sinks.ensure_table(spark, traffic_path, scoring.TRAFFIC_SCHEMA, ["day"])
+    steps = [
+        ("session_links", lambda: build_session_links(spark, tables, day, links_path)),
+        ("session_scores", lambda: scoring.write_session_scores(
+            spark, session_scores_for(sinks.read_table(spark, links_path, SESSION_LINKS_SCHEMA)
+                                      .where(F.col("day") == F.lit(day))), scores_path, day)),
+        ("labelled_traffic", lambda: scoring.restate(
+            spark, traffic_path, scoring.TRAFFIC_SCHEMA,
+            lambda stored: scoring.traffic_labels(tables.page_views, traffic_scores_for(), stored, day), day)),
+    ]
+    for name, run in steps:
+        marker = _marker(warehouse, run_id, day, name)
+        if not _done(spark, marker):
+            run()
+            _mark(spark, marker)
+    first = spec.days_before(day, spec.WINDOW_DAYS - 1)
+    counts = [
+        ("session_links", sinks.read_table(spark, links_path, SESSION_LINKS_SCHEMA).where(F.col("day") == F.lit(day))),
+        ("session_scores", sinks.read_table(spark, scores_path, schemas.SESSION_SCORES_SCHEMA)
+         .where(F.col("score_day") == F.lit(day))),
+        ("labelled_traffic", sinks.read_table(spark, traffic_path, scoring.TRAFFIC_SCHEMA)
+         .where(F.col("day").between(F.lit(first), F.lit(day)))),
+    ]
+    out = None
+    for name, df in counts:
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -473,3 +473,11 @@ def survey_validation(spark: SparkSession, base: str) -> DataFrame:
     """Main model, challenger and blend checked against interview answers."""
     _tables(spark, base)
     return modelling.survey_validation(spark, base, D)
+
+
+def backfill_session_links(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuilds the links of each run day of the last week, one resumable run per day."""
+    t = _tables(spark, base)
+    warehouse = storage.new_folder(spark, "warehouse")
+    out = daily.backfill_session_links(spark, t, WEEK_START, D, f"{warehouse}/session_links", "backfill", warehouse)
+    return out.select("day", "session_id", "related_session_id")

@@ -23,7 +23,8 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """Reads a table by its declared schema, columns in schema order (partition columns included)."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripintent import spec
+from tripintent.functions.columns import contains_any, valid_id
+from tripintent.functions.joins import left_join_spread
 from tripintent.operators.evaluation import pearson_by_feature
 
 
@@ -76,3 +78,74 @@ def survey_agreement(answers: DataFrame, model_labels: DataFrame) -> DataFrame:
         "survey_type", "survey_intention", "answers", "labelled",
         (F.col("answers") - F.col("labelled")).alias("unlabelled"), "agreeing",
         F.when(F.col("labelled") > 0, F.col("agreeing") / F.col("labelled")).alias("match_rate"))
+
+
+def ad_bounce_sessions(page_views: DataFrame, channel_touches: DataFrame, ad_channel: str = spec.PAID_AD_CHANNEL) -> DataFrame:
+    """Advertising-driven sessions whose hotel views never leave one page type (a noise filter).
+
+    A session is ad-driven when one of its hotel views carries an event id attributed to external
+    advertising; it bounces when all its hotel views have the same page type (NULL counts as one).
+    """
+    ads = (channel_touches.where(F.col("channel") == ad_channel).select("event_id").distinct()
+           .withColumn("is_ad", F.lit(1)))
+    rows = page_views.where((F.col("line") == "hotel") & valid_id("event_id")).select(
+        "session_id", "day", "event_id", "page_type")
+    rows = left_join_spread(rows, ads, ["event_id"])
+    per = rows.groupBy("session_id").agg(
+        F.min("day").alias("first_day"), F.count(F.lit(1)).alias("rows"),
+        F.max("is_ad").alias("is_ad"),
+        (F.count_distinct("page_type") + F.max(F.col("page_type").isNull().cast("int"))).alias("types"),
+        F.max("page_type").alias("page_type"))
+    return per.where((F.col("is_ad") == 1) & (F.col("types") == 1)).select("session_id", "first_day", "rows", "page_type")
+
+
+def merchant_like_users(page_views: DataFrame, order_events: DataFrame, first, last,
+                        min_views: int = 40, max_hotels: int = 3) -> DataFrame:
+    """Devices that view few hotels very often in the window without ordering (a noise filter)."""
+    window = F.col("day").between(F.lit(first), F.lit(last))
+    views = (page_views.where(window & (F.col("line") == "hotel") & F.col("poi_id").isNotNull()
+                              & F.col("device_id").isNotNull())
+             .groupBy("device_id").agg(F.count(F.lit(1)).alias("views"), F.count_distinct("poi_id").alias("hotels")))
+    views = views.where((F.col("views") >= min_views) & (F.col("hotels") <= max_hotels))
+    orders = (order_events.where(window & (F.col("is_order") == 1) & F.col("device_id").isNotNull())
+              .groupBy("device_id").agg(F.count_distinct("order_id").alias("orders")))
+    out = views.join(orders, "device_id", "left").fillna(0, subset=["orders"])
+    return out.where(F.col("orders") == 0).select("device_id", "views", "hotels", F.col("orders").cast("long"))
+
+
+def normalize_text(c: Column) -> Column:
+    """Lower-cased text with every run of white space collapsed to one space."""
+    return F.regexp_replace(F.lower(c), r"\s+", " ")
+
+
+def search_intent_terms(views: DataFrame, searches: DataFrame,
+                        leisure=spec.SEARCH_LEISURE_TERMS, duty=spec.SEARCH_DUTY_TERMS) -> DataFrame:
+    """Per session: its logged searches and how many name leisure or duty terms."""
+    sessions = views.select("session_id").distinct()
+    qids = views.where(F.col("query_id").isNotNull()).select("session_id", "query_id").distinct()
+    texts = searches.where(F.col("query_id").isNotNull()).select(
+        "query_id", normalize_text(F.col("keywords")).alias("kw")).distinct()
+    pairs = qids.join(texts, "query_id")
+    per = pairs.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.count(F.when(contains_any("kw", leisure), F.lit(1))).alias("leisure_terms"),
+        F.count(F.when(contains_any("kw", duty), F.lit(1))).alias("duty_terms"))
+    return left_join_spread(sessions, per, ["session_id"]).fillna(0, subset=["queries", "leisure_terms", "duty_terms"])
+
+
+def rule_baseline(distances: DataFrame, hotels: DataFrame, calendar: DataFrame, far_km: float = 50.0) -> DataFrame:
+    """The older rule classifier: far trips to touristic places or on off-days are leisure.
+
+    ``distances`` holds session_id, event_id, poi_id, checkin_day and distance_km.
+    """
+    tour = hotels.where(F.col("poi_type") == 1).groupBy("poi_id").agg(
+        F.max(F.coalesce(F.size("city_tourism") > 0, F.lit(False)).cast("int")).alias("touristic"))
+    off = calendar.groupBy(F.col("day").alias("checkin_day")).agg(
+        F.max(((F.col("is_weekend") == 1) | (F.col("is_holiday") == 1)).cast("int")).alias("off_day"))
+    d = left_join_spread(distances, tour, ["poi_id"]).join(F.broadcast(off), "checkin_day", "left")
+    far = F.col("distance_km") > far_km
+    leisure = far & ((F.col("touristic") == 1) | (F.col("off_day") == 1))
+    label = F.when(F.col("distance_km").isNull(), F.lit(None)).when(leisure, 1).when(far, 0).otherwise(0)
+    reason = (F.when(F.col("distance_km").isNull(), "unknown").when(leisure, "leisure")
+              .when(far, "intercity_necessary").otherwise("local_necessary"))
+    return d.select("session_id", "event_id", "distance_km", label.cast("int").alias("label"), reason.alias("reason"))

@@ -481,3 +481,32 @@ def backfill_session_links(spark: SparkSession, base: str) -> DataFrame:
     warehouse = storage.new_folder(spark, "warehouse")
     out = daily.backfill_session_links(spark, t, WEEK_START, D, f"{warehouse}/session_links", "backfill", warehouse)
     return out.select("day", "session_id", "related_session_id")
+
+
+# ---------------------------------------------------------------- analyses and noise filters
+
+def ad_bounce_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Advertising-driven sessions that never go past their landing page type."""
+    t = _tables(spark, base)
+    return analysis.ad_bounce_sessions(t.page_views, t.channel_touches)
+
+
+def merchant_like_users(spark: SparkSession, base: str) -> DataFrame:
+    """Devices viewing few hotels very often in the last week without ordering."""
+    t = _tables(spark, base)
+    return analysis.merchant_like_users(t.page_views, t.order_events, WEEK_START, D)
+
+
+def search_intent_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Leisure and duty words in the searches behind each session of the run day."""
+    t = _tables(spark, base)
+    return analysis.search_intent_terms(_clean(t, D, D), t.searches)
+
+
+def rule_baseline(spark: SparkSession, base: str) -> DataFrame:
+    """The older rule classifier applied to the run day's views."""
+    t = _tables(spark, base)
+    views = _clean(t, D, D).select("day", "session_id", "event_id", "user_key", "poi_id", "checkin_day").distinct()
+    homes = enrich.user_home(t.user_snapshots.where(F.col("day") == F.lit(D)))
+    dist = enrich.travel_distance(views, homes, enrich.hotel_location(t.hotels))
+    return analysis.rule_baseline(dist, t.hotels, t.calendar)

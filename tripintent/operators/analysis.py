@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripintent import spec
-from tripintent.functions.columns import contains_any, valid_id
+from tripintent.functions.columns import contains_any, page_group, valid_id
 from tripintent.functions.joins import left_join_spread
 from tripintent.operators.evaluation import pearson_by_feature
 
@@ -149,3 +149,20 @@ def rule_baseline(distances: DataFrame, hotels: DataFrame, calendar: DataFrame,
     reason = (F.when(F.col("distance_km").isNull(), "unknown").when(leisure, "leisure")
               .when(far, "intercity_necessary").otherwise("local_necessary"))
     return d.select("session_id", "event_id", "distance_km", label.cast("int").alias("label"), reason.alias("reason"))
+
+
+def approx_daily_devices(page_views: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per (day, destination city): exact hotel-view rows and an estimate of distinct devices."""
+    rows = page_views.where((F.col("line") == "hotel") & F.col("device_id").isNotNull()
+                            & F.col("checkin_city").isNotNull())
+    return rows.groupBy("day", "checkin_city").agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("device_id", rsd).alias("devices"))
+
+
+def approx_dwell_quantiles(views: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per page group: exact row count and approximate median and 90th percentile of dwell."""
+    rows = views.where(F.col("stay_ms").isNotNull()).withColumn("page_group", page_group("page_type"))
+    q = F.percentile_approx("stay_ms", [0.5, 0.9], accuracy)
+    out = rows.where(F.col("page_group").isNotNull()).groupBy("page_group").agg(
+        F.count(F.lit(1)).alias("rows"), q.alias("q"))
+    return out.select("page_group", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))

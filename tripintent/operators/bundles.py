@@ -184,3 +184,24 @@ def bundle_page_stats(links: DataFrame, events: DataFrame) -> DataFrame:
     """Per anchor: total dwell, and rows and dwell per page group, in seconds."""
     m = rollup_measures(links, events, page_stat_measures())
     return with_anchors(links, m).select("day", "session_id", *page_stat_outputs())
+
+
+def approx_bundle_distinct_counts(links: DataFrame, events: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per anchor: exact event count and sketch-based estimates of distinct hotels, goods and sessions.
+
+    Each (session, day) gets mergeable HyperLogLog sketches; anchors union the sketches of their
+    related sessions, so no value list is ever shipped or de-duplicated per anchor.
+    """
+    partial = events.groupBy("session_id", "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.hll_sketch_agg("poi_id", lg_k).alias("poi"),
+        F.hll_sketch_agg("goods_id", lg_k).alias("goods"),
+        F.hll_sketch_agg("session_id", lg_k).alias("sess"))
+    joined = _join_window(links, partial, spec.WINDOW_DAYS)
+    merged = joined.groupBy("day", "session_id").agg(
+        F.sum("n").alias("event_cnt"),
+        F.hll_sketch_estimate(F.hll_union_agg("poi", True)).alias("poi_cnt"),
+        F.hll_sketch_estimate(F.hll_union_agg("goods", True)).alias("goods_cnt"),
+        F.hll_sketch_estimate(F.hll_union_agg("sess", True)).alias("session_cnt"))
+    out = with_anchors(links, merged, zero=["event_cnt", "poi_cnt", "goods_cnt", "session_cnt"])
+    return out.select("day", "session_id", *[F.col(c).cast("long") for c in ("event_cnt", "poi_cnt", "goods_cnt", "session_cnt")])

@@ -13,8 +13,8 @@ from tripintent import spec
 from tripintent.operators import analysis, bundles, cleaning, dimensions, enrich, features, labels, linking, sampling
 from tripintent.operators import model
 from tripintent.plans import daily, modelling
-from tripintent.sources import schemas, sinks, storage
-from tripintent.sources.tables import Tables
+from tripintent.sources import ingest, schemas, sinks, storage
+from tripintent.sources.tables import Tables, table_path
 
 D = spec.RUN_DAY
 WINDOW_START = spec.days_before(D, spec.WINDOW_DAYS - 1)
@@ -510,3 +510,38 @@ def rule_baseline(spark: SparkSession, base: str) -> DataFrame:
     homes = enrich.user_home(t.user_snapshots.where(F.col("day") == F.lit(D)))
     dist = enrich.travel_distance(views, homes, enrich.hotel_location(t.hotels))
     return analysis.rule_baseline(dist, t.hotels, t.calendar)
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+def approx_daily_devices(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct devices browsing hotels per day and destination city."""
+    return analysis.approx_daily_devices(_tables(spark, base).page_views)
+
+
+def approx_dwell_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile dwell per page group."""
+    return analysis.approx_dwell_quantiles(cleaning.hotel_views(_tables(spark, base).page_views))
+
+
+def approx_bundle_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Sketch-based distinct hotel, goods and session counts per anchor of the run day."""
+    links, events = _bundle_inputs(_tables(spark, base))
+    return _anchor_rows(bundles.approx_bundle_distinct_counts(links, events))
+
+
+# ---------------------------------------------------------------- ingestion
+
+def ingest_page_views(spark: SparkSession, base: str) -> DataFrame:
+    """Loads the raw page views into a day-partitioned table with a quarantine; reports per day."""
+    configure(spark)
+    out = storage.new_folder(spark, "ingest")
+    return ingest.ingest_page_views(spark, table_path(base, "page_views"), f"{out}/page_views", f"{out}/quarantine")
+
+
+def ingest_order_events(spark: SparkSession, base: str) -> DataFrame:
+    """Loads the raw trade events into a day-partitioned table with a quarantine; reports per day."""
+    configure(spark)
+    out = storage.new_folder(spark, "ingest")
+    return ingest.ingest_order_events(spark, table_path(base, "order_events"), f"{out}/order_events",
+                                      f"{out}/quarantine")

@@ -15,6 +15,7 @@ from tripintent.operators import model
 from tripintent.plans import daily, modelling
 from tripintent.sources import ingest, schemas, sinks, storage
 from tripintent.sources.tables import Tables, table_path
+from tripintent.streaming import views
 
 D = spec.RUN_DAY
 WINDOW_START = spec.days_before(D, spec.WINDOW_DAYS - 1)
@@ -545,3 +546,34 @@ def ingest_order_events(spark: SparkSession, base: str) -> DataFrame:
     out = storage.new_folder(spark, "ingest")
     return ingest.ingest_order_events(spark, table_path(base, "order_events"), f"{out}/order_events",
                                       f"{out}/quarantine")
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    folder = storage.new_folder(spark, f"stream-{job}")
+    return f"{folder}/checkpoint", f"{folder}/sink"
+
+
+def stream_dedup_views(spark: SparkSession, base: str) -> DataFrame:
+    """Streaming de-duplication of page view deliveries: the earliest delivery per event id."""
+    configure(spark)
+    checkpoint, sink = _stream_folders(spark, "dedup")
+    views.dedup_views(views.page_view_stream(spark, base), checkpoint, sink)
+    return views.dedup_result(spark, sink)
+
+
+def stream_daily_hotel_views(spark: SparkSession, base: str) -> DataFrame:
+    """Streaming daily counts of distinct hotel views and devices per hotel, by event time."""
+    configure(spark)
+    checkpoint, sink = _stream_folders(spark, "daily-hotel")
+    views.daily_hotel_keys(views.page_view_stream(spark, base), checkpoint, sink)
+    return views.daily_hotel_counts(spark, sink)
+
+
+def sessionize_views(spark: SparkSession, base: str) -> DataFrame:
+    """Streaming session windows of each device's hotel browsing, split at gaps over 30 minutes."""
+    configure(spark)
+    checkpoint, sink = _stream_folders(spark, "sessions")
+    views.session_events(views.page_view_stream(spark, base), checkpoint, sink)
+    return views.sessions(spark, sink)

@@ -108,7 +108,8 @@ def threshold_accuracy(scored: DataFrame, score: str | Column = "score", label:
         F.count(F.when(F.col("y") == 0, F.lit(1))).alias("neg"))
     spark = scored.sparkSession
     ks = spark.range(lo - 1, hi + 1).select(F.col("id").cast("int").alias("k"))
-    keys = counts.select(*by).distinct().join(ks, how="cross") if by else ks
+    grid_bins = F.explode(F.sequence(F.lit(lo - 1), F.lit(hi))).alias("k")
+    keys = counts.select(*by).distinct().select(*by, grid_bins) if by else ks
     full = keys.join(counts, [*by, "k"], "left").fillna(0, subset=["pos", "neg"])
     w = Window.partitionBy(*by).orderBy("k")
     full = full.withColumn("pos_ge", F.sum("pos").over(w.rowsBetween(0, Window.unboundedFollowing))) \
@@ -116,7 +117,7 @@ def threshold_accuracy(scored: DataFrame, score: str | Column = "score", label:
                .withColumn("n", F.sum(F.col("pos") + F.col("neg")).over(Window.partitionBy(*by)))
     out = full.where(F.col("k").isin(*grid)).select(
         *by, (F.col("k").cast("double") / 100.0).alias("threshold"),
-        ((F.col("pos_ge") + F.col("neg_lt")) / F.col("n")).alias("accuracy"))
+        F.try_divide((F.col("pos_ge") + F.col("neg_lt")).cast("double"), F.col("n")).alias("accuracy"))
     best = Window.partitionBy(*by).orderBy(F.col("accuracy").desc(), F.col("threshold").asc())
     return out.withColumn("is_best", (F.row_number().over(best) == 1).cast("int"))
 
@@ -162,9 +163,10 @@ def class_report(scored: DataFrame, predicted: Column, label: str = "label", by:
                              F.col(f"sup{c}").cast("long").alias("support")))
     rows.append(m.select(*by, F.lit("accuracy").alias("class"), F.lit(None).cast("double").alias("precision"),
                          F.lit(None).cast("double").alias("recall"),
-                         ((F.col("tp0") + F.col("tp1")) / F.col("n")).alias("f1"), F.col("n").cast("long").alias("support")))
+                         F.try_divide((F.col("tp0") + F.col("tp1")).cast("double"), F.col("n")).alias("f1"), F.col("n").cast("long").alias("support")))
     for name, w0, w1 in (("macro avg", F.lit(0.5), F.lit(0.5)),
-                         ("weighted avg", F.col("sup0") / F.col("n"), F.col("sup1") / F.col("n"))):
+                         ("weighted avg", F.try_divide(F.col("sup0").cast("double"), F.col("n")),
+                          F.try_divide(F.col("sup1").cast("double"), F.col("n")))):
         rows.append(m.select(*by, F.lit(name).alias("class"),
                              *[(w0 * F.col(f"{k}0") + w1 * F.col(f"{k}1")).alias(k) for k in ("precision", "recall", "f1")],
                              F.col("n").cast("long").alias("support")))

@@ -22,6 +22,7 @@ from tripintent.sources.tables import Tables
 TRAINING_DAYS = 45
 
 _saved_models: dict[tuple[str, str, date], str] = {}
+_training_sets: dict[tuple[str, date], DataFrame] = {}
 
 
 def training_labels(tables: Tables) -> DataFrame:
@@ -32,10 +33,19 @@ def training_labels(tables: Tables) -> DataFrame:
 
 
 def training_data(tables: Tables, day: date) -> DataFrame:
-    """Model inputs of labelled anchors over the training days, split into train, tune and test."""
+    """Model inputs of labelled anchors over the training days, split into train, tune and test.
+
+    The matrix is checkpointed once per (tables, day) and reused by later jobs of the process.
+    """
+    key = (tables.base, day)
+    cached = _training_sets.get(key)
+    if cached is not None:
+        return cached
     inputs = daily.model_inputs(tables, spec.days_before(day, TRAINING_DAYS - 1), day)
     data = inputs.join(training_labels(tables), "session_id")
-    return materialize(model.split_sessions(data))
+    out = materialize(model.split_sessions(data))
+    _training_sets[key] = out
+    return out
 
 
 def fit(tables: Tables, day: date, preset: model.BoostedPreset) -> tuple[model.IntentModel, DataFrame]:

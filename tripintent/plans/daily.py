@@ -21,10 +21,14 @@ SESSION_LINKS_SCHEMA = T.StructType([
 
 
 def session_links(tables: Tables, first: date, last: date, rules: spec.LinkRules = spec.LinkRules()) -> DataFrame:
-    """Links of the run days [first, last], computed in one job (day = run day)."""
+    """Links of the run days [first, last], computed in one job (day = run day).
+
+    The candidates feed eight join inputs (anchor and related side of four rules) and the links
+    feed every roll-up, so both are checkpointed once instead of being recomputed from the scans.
+    """
     cand = linking.link_candidates(tables.page_views, tables.hotels, tables.calendar,
                                    spec.days_before(first, rules.window_days - 1), last)
-    return linking.link_sessions(cand, first, last, rules)
+    return storage.materialize(linking.link_sessions(storage.materialize(cand), first, last, rules))
 
 
 def build_session_links(spark: SparkSession, tables: Tables, day: date, table_path: str) -> DataFrame:

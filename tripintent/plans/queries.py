@@ -129,7 +129,7 @@ def build_session_links(spark: SparkSession, base: str) -> DataFrame:
 def link_rule_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Links of the run day, with the share each rule alone explains and what the look-back cut."""
     t = _tables(spark, base)
-    cand = linking.link_candidates(t.page_views, t.hotels, t.calendar, WINDOW_START, D)
+    cand = storage.materialize(linking.link_candidates(t.page_views, t.hotels, t.calendar, WINDOW_START, D))
     return linking.link_rule_breakdown(linking.link_pairs(cand, D, D))
 
 
@@ -142,7 +142,7 @@ def trip_components(spark: SparkSession, base: str) -> DataFrame:
 
 def _bundle_inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
     links = _links(t)
-    events = cleaning.clean_page_views(t.window("page_views", WINDOW_START, D))
+    events = storage.materialize(cleaning.clean_page_views(t.window("page_views", WINDOW_START, D)))
     return links, events
 
 

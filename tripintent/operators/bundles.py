@@ -98,12 +98,8 @@ def bundle_activity(links: DataFrame, events: DataFrame) -> DataFrame:
 DISTINCT_COUNT_KINDS = ("checkin_day_cnt", "goods_cnt", "poi_cnt", "aoi_cnt", "city_cnt", "session_cnt", "event_cnt")
 
 
-def bundle_distinct_counts(links: DataFrame, events: DataFrame, hotel_city: DataFrame,
-                           hotel_areas: DataFrame) -> DataFrame:
-    """Per anchor: distinct check-in days, goods, hotels, areas, cities, sessions and event ids.
-
-    The placeholder goods id 0 counts as a value. A hotel in several areas contributes each area.
-    """
+def distinct_count_values(events: DataFrame, hotel_city: DataFrame, hotel_areas: DataFrame) -> DataFrame:
+    """Value tuples for the seven distinct counts; a hotel in several areas contributes each area."""
     ev = events if "city" in events.columns else events.join(hotel_city, "poi_id", "left")
     vals = distinct_values(ev, {
         "checkin_day_cnt": F.col("checkin_day"), "goods_cnt": F.col("goods_id"), "poi_cnt": F.col("poi_id"),
@@ -114,45 +110,71 @@ def bundle_distinct_counts(links: DataFrame, events: DataFrame, hotel_city: Data
                 .join(areas, "poi_id")
                 .select("session_id", "day", F.lit("aoi_cnt").alias("kind"), F.col("aoi_id").alias("value"))
                 .distinct())
-    counts = rollup_distinct(links, vals.unionByName(aoi_vals), list(DISTINCT_COUNT_KINDS))
-    out = with_anchors(links, counts, zero=list(DISTINCT_COUNT_KINDS))
-    return out.select("day", "session_id", *[F.col(k).cast("long") for k in DISTINCT_COUNT_KINDS])
+    return vals.unionByName(aoi_vals)
+
+
+def _counts(links: DataFrame, values: DataFrame, kinds) -> DataFrame:
+    out = with_anchors(links, rollup_distinct(links, values, list(kinds)), zero=list(kinds))
+    return out.select("day", "session_id", *[F.col(k).cast("long") for k in kinds])
+
+
+def bundle_distinct_counts(links: DataFrame, events: DataFrame, hotel_city: DataFrame,
+                           hotel_areas: DataFrame) -> DataFrame:
+    """Per anchor: distinct check-in days, goods, hotels, areas, cities, sessions and event ids.
+
+    The placeholder goods id 0 counts as a value. A hotel in several areas contributes each area.
+    """
+    return _counts(links, distinct_count_values(events, hotel_city, hotel_areas), DISTINCT_COUNT_KINDS)
 
 
 DATE_TYPE_KINDS = ("holiday_checkin_cnt", "weekend_checkin_cnt", "vacation_checkin_cnt", "off_checkin_cnt")
 
 
-def bundle_date_type_counts(links: DataFrame, events: DataFrame, checkin_cal: DataFrame) -> DataFrame:
-    """Per anchor: distinct check-in days on holidays, weekends, vacations, or any of these."""
+def date_type_values(events: DataFrame, checkin_cal: DataFrame) -> DataFrame:
+    """Value tuples of check-in days under each calendar flag."""
     ev = events.where(F.col("checkin_day").isNotNull())
     if "is_holiday_weekend_vacation" not in ev.columns:
         cal = checkin_cal.withColumnRenamed("day", "checkin_day")
         ev = ev.join(F.broadcast(cal), "checkin_day", "left")
     c = F.col("checkin_day")
-    vals = distinct_values(ev, {
+    return distinct_values(ev, {
         "holiday_checkin_cnt": F.when(F.col("is_holiday") == 1, c),
         "weekend_checkin_cnt": F.when(F.col("is_weekend") == 1, c),
         "vacation_checkin_cnt": F.when(F.col("is_vacation") == 1, c),
         "off_checkin_cnt": F.when(F.col("is_holiday_weekend_vacation") == 1, c),
     })
-    out = with_anchors(links, rollup_distinct(links, vals, list(DATE_TYPE_KINDS)), zero=list(DATE_TYPE_KINDS))
-    return out.select("day", "session_id", *[F.col(k).cast("long") for k in DATE_TYPE_KINDS])
+
+
+def bundle_date_type_counts(links: DataFrame, events: DataFrame, checkin_cal: DataFrame) -> DataFrame:
+    """Per anchor: distinct check-in days on holidays, weekends, vacations, or any of these."""
+    return _counts(links, date_type_values(events, checkin_cal), DATE_TYPE_KINDS)
 
 
 LEAD_KINDS = ("ahead_checkin_cnt", "sameday_checkin_cnt", "past_checkin_cnt")
 
 
-def bundle_lead_counts(links: DataFrame, events: DataFrame) -> DataFrame:
-    """Per anchor: distinct check-in days browsed ahead of, on, and after the check-in."""
+def lead_values(events: DataFrame) -> DataFrame:
+    """Value tuples of check-in days by the sign of the lead time."""
     lead = lead_days("checkin_day", "day")
     c = F.col("checkin_day")
-    vals = distinct_values(events, {
+    return distinct_values(events, {
         "ahead_checkin_cnt": F.when(lead > 0, c),
         "sameday_checkin_cnt": F.when(lead == 0, c),
         "past_checkin_cnt": F.when(lead < 0, c),
     })
-    out = with_anchors(links, rollup_distinct(links, vals, list(LEAD_KINDS)), zero=list(LEAD_KINDS))
-    return out.select("day", "session_id", *[F.col(k).cast("long") for k in LEAD_KINDS])
+
+
+def bundle_lead_counts(links: DataFrame, events: DataFrame) -> DataFrame:
+    """Per anchor: distinct check-in days browsed ahead of, on, and after the check-in."""
+    return _counts(links, lead_values(events), LEAD_KINDS)
+
+
+def all_distinct_counts(links: DataFrame, events: DataFrame, hotel_city: DataFrame, hotel_areas: DataFrame,
+                        checkin_cal: DataFrame) -> DataFrame:
+    """The distinct, date-type and lead counts of each anchor in one join and one aggregation."""
+    values = (distinct_count_values(events, hotel_city, hotel_areas)
+              .unionByName(date_type_values(events, checkin_cal)).unionByName(lead_values(events)))
+    return _counts(links, values, DISTINCT_COUNT_KINDS + DATE_TYPE_KINDS + LEAD_KINDS)
 
 
 def page_stat_columns() -> list[str]:

@@ -124,12 +124,11 @@ def bundle_features(links: DataFrame, events: DataFrame, hotel_areas: DataFrame,
                     hotel_city: DataFrame) -> DataFrame:
     """The 166 features of each (run day, anchor) bundle.
 
-    The enriched events feed four roll-ups, so they are materialized once first.
+    The enriched events feed two roll-ups (distinct values and partial aggregates), so they are
+    materialized once first.
     """
     events = materialize(events)
-    distinct = bundles.bundle_distinct_counts(links, events, hotel_city, hotel_areas)
-    dates = bundles.bundle_date_type_counts(links, events, checkin_cal)
-    leads = bundles.bundle_lead_counts(links, events)
+    counts = bundles.all_distinct_counts(links, events, hotel_city, hotel_areas, checkin_cal)
     o = F.col("is_order") == 1
     measures = dict(bundles.page_stat_measures())
     measures.update({f"{n}_cnt": ("sum", F.sum(n)) for n in COUNTED_FLAGS})
@@ -144,7 +143,7 @@ def bundle_features(links: DataFrame, events: DataFrame, hotel_areas: DataFrame,
         "order_dist_max": ("max", F.max(F.when(o, F.col("distance_km")))),
     })
     m = bundles.rollup_measures(links, events, measures).drop("session_cnt")
-    out = bundles.with_anchors(links, distinct, dates, leads, m)
+    out = bundles.with_anchors(links, counts, m)
     return out.select(
         "day", "session_id",
         *[F.col(k) for k in bundles.DISTINCT_COUNT_KINDS], *[F.col(k) for k in bundles.DATE_TYPE_KINDS],

@@ -144,3 +144,20 @@ def run_daily_chain(spark: SparkSession, tables: Tables, day: date, warehouse: s
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _write_day(spark: SparkSession, df: DataFrame, table_path: str, day: date) -> DataFrame:
+    """Replaces one day partition of a feature table and returns the stored partition."""
+    schema = df.schema
+    sinks.overwrite_partitions(df, table_path, ["day"], schema)
+    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames()).where(F.col("day") == F.lit(day))
+
+
+def build_event_features(spark: SparkSession, tables: Tables, day: date, table_path: str) -> DataFrame:
+    """Daily job: writes the day's enriched hotel views into a day-partitioned table."""
+    return _write_day(spark, event_features(tables, day, day), table_path, day)
+
+
+def build_bundle_features(spark: SparkSession, tables: Tables, day: date, table_path: str) -> DataFrame:
+    """Daily job: writes the day's 166 bundle features per anchor into a day-partitioned table."""
+    return _write_day(spark, bundle_features(tables, day, day), table_path, day)

@@ -382,8 +382,9 @@ def _enriched(t: Tables, first, last) -> DataFrame:
 
 
 def build_event_features(spark: SparkSession, base: str) -> DataFrame:
-    """Daily job output: the run day's cleaned hotel views with every enrichment column."""
-    return _enriched(_tables(spark, base), D, D)
+    """Daily job: writes the run day's cleaned hotel views with every enrichment column; returns them."""
+    t = _tables(spark, base)
+    return daily.build_event_features(spark, t, D, storage.new_folder(spark, "event_features"))
 
 
 def _bundle_rollup(t: Tables, fn) -> DataFrame:
@@ -428,8 +429,9 @@ def _bundle_features(t: Tables, first, last) -> DataFrame:
 
 
 def build_bundle_features(spark: SparkSession, base: str) -> DataFrame:
-    """Daily job output: the 166 bundle features of each anchor session of the run day."""
-    return _bundle_features(_tables(spark, base), D, D)
+    """Daily job: writes the 166 bundle features of each anchor session of the run day; returns them."""
+    t = _tables(spark, base)
+    return daily.build_bundle_features(spark, t, D, storage.new_folder(spark, "bundle_features"))
 
 
 def derive_model_features(spark: SparkSession, base: str) -> DataFrame:

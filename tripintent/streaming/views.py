@@ -9,13 +9,13 @@ small batch read over its sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripintent.functions.columns import valid_id
 from tripintent.sources.tables import SCHEMAS, table_path
 
-SESSION_GAP = "30 minutes"
+SESSION_GAP_MINUTES = 30
 
 
 def page_view_stream(spark: SparkSession, base: str, max_files_per_trigger: int = 100) -> DataFrame:
@@ -98,11 +98,39 @@ def session_events(stream: DataFrame, checkpoint: str, sink: str) -> None:
          .outputMode("append").trigger(availableNow=True).start())
 
 
-def sessions(spark: SparkSession, sink: str, gap: str = SESSION_GAP) -> DataFrame:
-    """Session windows per device: a new window starts after a gap longer than ``gap``."""
-    ev = spark.read.parquet(sink)
-    out = ev.groupBy("device_id", F.session_window("event_time", gap).alias("w")).agg(
+def session_windows(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Gap-based windows per device, exact, without putting a busy device on one task.
+
+    Time is cut into buckets one gap wide. An event starts a window when the previous event of
+    its device is more than a gap earlier; that previous event is in the same bucket or in the
+    one before, so it is found with a window over (device, bucket) and a join to the previous
+    bucket's latest time. Each event's window starts at the latest start at or before it: inside
+    its bucket from a running maximum, otherwise from a running maximum over the device's bucket
+    summaries (one row per active bucket, not per event).
+    """
+    gap_us = gap_minutes * 60 * 1_000_000
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    us = F.timestamp_diff("MICROSECOND", epoch, F.col("event_time"))
+    ev = events.withColumn("us", us).withColumn("b", F.floor(F.col("us") / gap_us))
+    in_bucket = Window.partitionBy("device_id", "b").orderBy("us")
+    ev = ev.withColumn("prev_us", F.lag("us").over(in_bucket))
+    last_of_bucket = ev.groupBy("device_id", "b").agg(F.max("us").alias("prev_bucket_us"))
+    ev = ev.join(last_of_bucket.withColumn("b", F.col("b") + 1), ["device_id", "b"], "left")
+    prev = F.coalesce(F.col("prev_us"), F.col("prev_bucket_us"))
+    ev = ev.withColumn("start_us", F.when(prev.isNull() | (F.col("us") - prev > gap_us), F.col("us")))
+    ev = ev.withColumn("start_so_far", F.max("start_us").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    buckets = ev.groupBy("device_id", "b").agg(F.max("start_us").alias("last_start"))
+    # One row per active bucket of a device: the running maximum is over buckets, not events.
+    earlier = Window.partitionBy("device_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("inherited", F.max("last_start").over(earlier)).select("device_id", "b", "inherited")
+    ev = ev.join(buckets, ["device_id", "b"]).withColumn(
+        "window_us", F.coalesce(F.col("start_so_far"), F.col("inherited")))
+    out = ev.groupBy("device_id", "window_us").agg(
         F.min("event_time").alias("window_start"), F.max("event_time").alias("window_end"),
         F.count(F.lit(1)).alias("events"), F.count_distinct("session_id").alias("source_sessions"))
     return out.select("device_id", "window_start", "window_end", "events", "source_sessions")
 
+
+def sessions(spark: SparkSession, sink: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Session windows per device from the streamed events: a gap over ``gap_minutes`` starts a new one."""
+    return session_windows(spark.read.parquet(sink), gap_minutes)

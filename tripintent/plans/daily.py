@@ -57,14 +57,33 @@ def event_features(tables: Tables, first: date, last: date) -> DataFrame:
     return features.event_features(views, dimensions_of(tables), first, last)
 
 
-def bundle_features(tables: Tables, first: date, last: date) -> DataFrame:
-    """The 166 bundle features of every anchor of the run days [first, last], computed in one job."""
+def bundle_features(tables: Tables, first: date, last: date, event_table: str | None = None) -> DataFrame:
+    """The 166 bundle features of every anchor of the run days [first, last], computed in one job.
+
+    With ``event_table`` the enriched events of the window are read from that day-partitioned
+    table (as the daily event feature job writes it) instead of being enriched again.
+    """
     links = session_links(tables, first, last)
-    events = event_features(tables, spec.days_before(first, spec.WINDOW_DAYS - 1), last)
+    start = spec.days_before(first, spec.WINDOW_DAYS - 1)
+    if event_table is None:
+        events = event_features(tables, start, last)
+    else:
+        events = spark_read_days(tables.spark, event_table, start, last)
     return features.bundle_features(links, events, tables.hotel_areas, dimensions.checkin_calendar(tables.calendar),
                                     dimensions.hotel_city(tables.hotels))
 
 
+def spark_read_days(spark: SparkSession, table_path: str, first: date, last: date) -> DataFrame:
+    """Days [first, last] of a day-partitioned table; the filter prunes partitions."""
+    return spark.read.parquet(table_path).where(F.col("day").between(F.lit(first), F.lit(last)))
+
+
+def write_event_features(spark: SparkSession, tables: Tables, first: date, last: date, table_path: str) -> None:
+    """Writes the enriched views of every day of [first, last] in one job, replacing those partitions."""
+    df = event_features(tables, first, last)
+    sinks.overwrite_partitions(df, table_path, ["day"], df.schema)
+
+
 def model_inputs(tables: Tables, first: date, last: date) -> DataFrame:
     """Bundle features plus derived model features of the run days [first, last]."""
     return features.derive_model_features(bundle_features(tables, first, last))
@@ -158,6 +177,10 @@ def build_event_features(spark: SparkSession, tables: Tables, day: date, table_p
     return _write_day(spark, event_features(tables, day, day), table_path, day)
 
 
-def build_bundle_features(spark: SparkSession, tables: Tables, day: date, table_path: str) -> DataFrame:
-    """Daily job: writes the day's 166 bundle features per anchor into a day-partitioned table."""
-    return _write_day(spark, bundle_features(tables, day, day), table_path, day)
+def build_bundle_features(spark: SparkSession, tables: Tables, day: date, table_path: str,
+                          event_table: str | None = None) -> DataFrame:
+    """Daily job: writes the day's 166 bundle features per anchor into a day-partitioned table.
+
+    ``event_table`` names the stored event feature table to read the 31-day window from.
+    """
+    return _write_day(spark, bundle_features(tables, day, day, event_table), table_path, day)

@@ -429,9 +429,15 @@ def _bundle_features(t: Tables, first, last) -> DataFrame:
 
 
 def build_bundle_features(spark: SparkSession, base: str) -> DataFrame:
-    """Daily job: writes the 166 bundle features of each anchor session of the run day; returns them."""
+    """Daily job: writes the 166 bundle features of each anchor session of the run day; returns them.
+
+    The window's event features are first stored by day, as the daily event feature job keeps
+    them, and the roll-up reads that table.
+    """
     t = _tables(spark, base)
-    return daily.build_bundle_features(spark, t, D, storage.new_folder(spark, "bundle_features"))
+    warehouse = storage.new_folder(spark, "warehouse")
+    daily.write_event_features(spark, t, WINDOW_START, D, f"{warehouse}/event_features")
+    return daily.build_bundle_features(spark, t, D, f"{warehouse}/bundle_features", f"{warehouse}/event_features")
 
 
 def derive_model_features(spark: SparkSession, base: str) -> DataFrame:

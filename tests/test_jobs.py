@@ -87,3 +87,21 @@ def test_dedup_stream_restart_emits_no_event_twice(spark):
     views.dedup_views(views.page_view_stream(spark, base), checkpoint, sink)
     out = views.dedup_result(spark, sink)
     assert out.count() == out.select("event_id").distinct().count()
+
+
+def test_ingest_writes_accepted_and_quarantined_rows(spark):
+    base = data_dir("odd")
+    out = storage.new_folder(spark, "test-ingest")
+    report = ingest.ingest_page_views(spark, table_path(base, "page_views"), f"{out}/views", f"{out}/bad")
+    rep = {r["day"]: r for r in report.collect()}
+    raw = spark.read.parquet(table_path(base, "page_views"))
+    assert sum(r["rows_in"] for r in rep.values()) == raw.count()
+    stored = spark.read.parquet(f"{out}/views").groupBy("day").count().collect()
+    assert {r["day"]: r["count"] for r in stored} == {d: r["accepted"] for d, r in rep.items() if r["accepted"]}
+    bad = spark.read.parquet(f"{out}/bad")
+    assert bad.count() == sum(r["quarantined"] for r in rep.values())
+    assert {r[0] for r in bad.select("reason").distinct().collect()} <= {
+        "null_event_id", "empty_event_id", "null_text_event_id"}
+    again = {r["day"]: r for r in ingest.ingest_page_views(
+        spark, table_path(base, "page_views"), f"{out}/views", f"{out}/bad").collect()}
+    assert again == rep

@@ -105,3 +105,17 @@ def test_ingest_writes_accepted_and_quarantined_rows(spark):
     again = {r["day"]: r for r in ingest.ingest_page_views(
         spark, table_path(base, "page_views"), f"{out}/views", f"{out}/bad").collect()}
     assert again == rep
+
+
+def test_backfill_resumes_and_reruns_identically(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    warehouse = storage.new_folder(spark, "test-backfill")
+    path = f"{warehouse}/session_links"
+    first, last = spec.days_before(D, 1), D
+    # A stop after the first day: only that day has run under this id.
+    daily.backfill_session_links(spark, t, first, first, path, "run", warehouse)
+    resumed = _rows(daily.backfill_session_links(spark, t, first, last, path, "run", warehouse))
+    fresh = _rows(daily.backfill_session_links(spark, t, first, last, path, "other", warehouse))
+    assert resumed == fresh
+    one_by_one = _rows(daily.build_session_links(spark, t, first, storage.new_folder(spark, "test-one")))
+    assert sorted(r for r in fresh if r[2] == first) == one_by_one

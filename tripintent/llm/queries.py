@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripintent.llm.contamination import contaminated, find_passages
 from tripintent.llm.encode import tokenizer_path
 from tripintent.llm.packing import pack
 from tripintent.llm.token_counts import count_tokens as count
@@ -32,3 +33,11 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = pack(_table(spark, base, "documents"), tokenizer_path("word_bpe_49k.json"), window=4096)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Words of each document inside 13-word benchmark passages, and whether they make it contaminated."""
+    found = find_passages(_table(spark, base, "documents").select("doc_id", "text"), _table(spark, base, "benchmark"))
+    names = F.array_join(F.array_sort("items"), ",")
+    return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), contaminated().alias("contaminated"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripintent.llm.contamination import contaminated, find_passages
 from tripintent.llm.encode import tokenizer_path
 from tripintent.llm.packing import pack
+from tripintent.llm.quality import COUNTS, fit_quality, judge_quality
 from tripintent.llm.token_counts import count_tokens as count
 from tripintent.llm.token_files import read_documents, write_token_files
 from tripintent.sources.storage import new_folder
@@ -41,3 +42,10 @@ def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
     names = F.array_join(F.array_sort("items"), ",")
     return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), contaminated().alias("contaminated"))
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document and whether the quality rules keep it."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    found = judge_quality(docs, fit_quality(docs, _table(spark, base, "labels")))
+    return found.select("row.doc_id", *COUNTS, "base_failed", "kept", "low_quality")

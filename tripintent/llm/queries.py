@@ -9,6 +9,7 @@ from tripintent.llm.contamination import contaminated, find_passages
 from tripintent.llm.encode import tokenizer_path
 from tripintent.llm.packing import pack
 from tripintent.llm.quality import COUNTS, fit_quality, judge_quality
+from tripintent.llm.simhash import hex_fingerprint, near_duplicates
 from tripintent.llm.token_counts import count_tokens as count
 from tripintent.llm.token_files import read_documents, write_token_files
 from tripintent.sources.storage import new_folder
@@ -49,3 +50,9 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     docs = _table(spark, base, "documents").select("doc_id", "text")
     found = judge_quality(docs, fit_quality(docs, _table(spark, base, "labels")))
     return found.select("row.doc_id", *COUNTS, "base_failed", "kept", "low_quality")
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
+    found = near_duplicates(_table(spark, base, "documents").select("doc_id", "text"), shingle=3, distance=2)
+    return found.select("row.doc_id", hex_fingerprint(F.col("fingerprint")).alias("fingerprint"), "component_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripintent.llm.contamination import contaminated, find_passages
 from tripintent.llm.encode import tokenizer_path
+from tripintent.llm.line_runs import drop_repeated_lines
 from tripintent.llm.packing import pack
 from tripintent.llm.quality import COUNTS, fit_quality, judge_quality
 from tripintent.llm.simhash import hex_fingerprint, near_duplicates
@@ -56,3 +57,9 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     found = near_duplicates(_table(spark, base, "documents").select("doc_id", "text"), shingle=3, distance=2)
     return found.select("row.doc_id", hex_fingerprint(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the runs of at least 50 words in whole lines that an earlier document has too."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs, min_words=50).select("doc_id", "lines_removed", F.length("text").cast("long").alias("n_chars"), "text")

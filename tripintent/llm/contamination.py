@@ -28,6 +28,13 @@ def fold(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(_FOLD).split()
 
 
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte offset (exclusive) of each word in the UTF-8 text."""
+    inside = np.frombuffer(text.encode("utf-8", "surrogatepass").translate(_FOLD), np.uint8) != 32
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def patterns(items: list[tuple[str, str]], window: int) -> dict[bytes, set[str]]:
     """Each window of the items' words, with a space around every word, and the items that hold it."""
     out = defaultdict(set)

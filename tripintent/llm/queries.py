@@ -13,6 +13,7 @@ from tripintent.llm.quality import COUNTS, fit_quality, judge_quality
 from tripintent.llm.simhash import hex_fingerprint, near_duplicates
 from tripintent.llm.token_counts import count_tokens as count
 from tripintent.llm.token_files import read_documents, write_token_files
+from tripintent.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from tripintent.sources.storage import new_folder
 
 
@@ -55,7 +56,7 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
-    found = near_duplicates(_table(spark, base, "documents").select("doc_id", "text"), shingle=3, distance=2)
+    found = near_duplicates(_table(spark, base, "documents").select("doc_id", "text"), shingle=3, distance=2, columns=["doc_id"])
     return found.select("row.doc_id", hex_fingerprint(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
@@ -63,3 +64,11 @@ def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the runs of at least 50 words in whole lines that an earlier document has too."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     return drop_repeated_lines(docs, min_words=50).select("doc_id", "lines_removed", F.length("text").cast("long").alias("n_chars"), "text")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of every document, learned from labelled documents that aren't held out."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    found = score_toxicity(docs, fit_toxicity(docs, _table(spark, base, "labels")))
+    return found.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score",
+                        (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")

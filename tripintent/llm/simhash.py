@@ -193,16 +193,17 @@ def links(prints: DataFrame, distance: int = 2, parts: int = 3) -> DataFrame:
     return small.unionByName(_by_neighbours(large, distance))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, columns: list[str] | None = None) -> DataFrame:
     """Groups documents whose fingerprints are linked within ``distance`` bits, directly or over others.
 
-    Returns row (all of a document's columns), row_id, fingerprint (signed long), component_id (smallest
+    Returns row (the document's ``columns``, which must include doc_id; by default all), row_id, fingerprint (signed long), component_id (smallest
     doc_id of the group; null if it has none) and first (true for one document of each group: that with
     the smallest doc_id and, among equal ones, row_id). Documents without words, null ones included,
     form a group with fingerprint 0. The fingerprints are written to the shared folder once.
     """
     folder = new_folder(docs.sparkSession, "fingerprints")
-    fingerprints(docs, shingle).write.parquet(folder)
+    kept = F.struct(*[F.col("row").getField(c).alias(c) for c in columns or docs.columns])
+    fingerprints(docs, shingle).withColumn("row", kept).write.parquet(folder)
     rows = docs.sparkSession.read.parquet(folder)
     order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "row_id")
     prints = materialize(rows.groupBy("fingerprint").agg(F.min(order).alias("least")))

@@ -10,6 +10,7 @@ from tripintent.llm.encode import tokenizer_path
 from tripintent.llm.line_runs import drop_repeated_lines
 from tripintent.llm.packing import pack
 from tripintent.llm.quality import COUNTS, fit_quality, judge_quality
+from tripintent.llm.repeated_strings import remove_repeats
 from tripintent.llm.simhash import hex_fingerprint, near_duplicates
 from tripintent.llm.token_counts import count_tokens as count
 from tripintent.llm.token_files import read_documents, write_token_files
@@ -72,3 +73,10 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     found = score_toxicity(docs, fit_toxicity(docs, _table(spark, base, "labels")))
     return found.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score",
                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
+
+
+def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur more than once, and what is left."""
+    found = remove_repeats(_table(spark, base, "documents").select("doc_id", "text"), length=400)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -106,7 +106,8 @@ def session_windows(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
     one before, so it is found with a window over (device, bucket) and a join to the previous
     bucket's latest time. Each event's window starts at the latest start at or before it: inside
     its bucket from a running maximum, otherwise from a running maximum over the device's bucket
-    summaries (one row per active bucket, not per event).
+    summaries (one row per active bucket, not per event). Running maxima go by time, not by row, so
+    events at the same moment always share a window.
     """
     gap_us = gap_minutes * 60 * 1_000_000
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -118,7 +119,7 @@ def session_windows(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
     ev = ev.join(last_of_bucket.withColumn("b", F.col("b") + 1), ["device_id", "b"], "left")
     prev = F.coalesce(F.col("prev_us"), F.col("prev_bucket_us"))
     ev = ev.withColumn("start_us", F.when(prev.isNull() | (F.col("us") - prev > gap_us), F.col("us")))
-    ev = ev.withColumn("start_so_far", F.max("start_us").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    ev = ev.withColumn("start_so_far", F.max("start_us").over(in_bucket.rangeBetween(Window.unboundedPreceding, 0)))
     buckets = ev.groupBy("device_id", "b").agg(F.max("start_us").alias("last_start"))
     # One row per active bucket of a device: the running maximum is over buckets, not events.
     earlier = Window.partitionBy("device_id").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)

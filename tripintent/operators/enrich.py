@@ -12,7 +12,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripintent import spec
 from tripintent.functions.columns import (
@@ -21,10 +20,6 @@ from tripintent.functions.columns import (
 from tripintent.functions.joins import left_join_spread
 from tripintent.operators import dimensions
 
-# Upper bounds for shipping the landmark list to every task; beyond them matching runs as a join.
-MAX_BROADCAST_LANDMARKS = 200_000
-MAX_BROADCAST_LANDMARK_BYTES = 64 << 20
-
 
 def checkin_calendar_flags(views: DataFrame, calendar: DataFrame) -> DataFrame:
     """Adds check-in holiday, weekend, vacation and off-day flags, weekend browsing and lead time."""
@@ -38,55 +33,13 @@ def checkin_calendar_flags(views: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def _landmark_matcher(names: list[str]):
-    """A function that tells, for a pandas Series of texts, which contain any of the names."""
-    import ahocorasick
-
-    automaton = ahocorasick.Automaton()
-    for i, name in enumerate(names):
-        automaton.add_word(name, i)
-    if names:
-        automaton.make_automaton()
-
-    def matches(texts):
-        out = []
-        for t in texts:
-            if t is None or not names:
-                out.append(0)
-                continue
-            hit = 0
-            for _ in automaton.iter(t):
-                hit = 1
-                break
-            out.append(hit)
-        return out
-
-    return matches
-
-
 def text_mentions(texts: DataFrame, landmarks: DataFrame, text_col: str = "keywords") -> DataFrame:
     """Flags each distinct text that contains any landmark name as a literal, case-sensitive substring.
 
-    When the landmark list is within the broadcast bounds (checked with one small aggregate), each
-    task matches its texts with an Aho-Corasick automaton, in time linear in the text length.
-    Otherwise every text is cut into its substrings of each distinct landmark length (a short
-    list) and equi-joined with the names, which is exact and ships no name list.
+    Every text is cut into its substrings of each landmark length (a short list) and equi-joined
+    with the names, so work is linear in the texts and no name list is shipped.
     """
     distinct_texts = texts.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    stats = landmarks.agg(F.count(F.lit(1)).alias("n"),
-                          F.coalesce(F.sum(F.octet_length("landmark_name")), F.lit(0)).alias("bytes")).first()
-    if stats["n"] <= MAX_BROADCAST_LANDMARKS and stats["bytes"] <= MAX_BROADCAST_LANDMARK_BYTES:
-        names = [r[0] for r in landmarks.select("landmark_name").collect()]
-        bc = texts.sparkSession.sparkContext.broadcast(names)
-        schema = T.StructType([T.StructField(text_col, T.StringType()), T.StructField("mentions", T.IntegerType())])
-
-        def scan(batches):
-            matches = _landmark_matcher(bc.value)
-            for pdf in batches:
-                pdf["mentions"] = matches(pdf[text_col])
-                yield pdf[[text_col, "mentions"]]
-
-        return distinct_texts.mapInPandas(scan, schema)
     lengths = sorted(r[0] for r in landmarks.select(F.char_length("landmark_name")).distinct().collect())
     n = F.explode(F.filter(F.array(*[F.lit(x) for x in lengths]), lambda x: x <= F.char_length(text_col)))
     pieces = distinct_texts.select(text_col, n.alias("n"))

@@ -45,14 +45,13 @@ AOI_FAMILY = list(spec.AOI_FLAG_NAMES)
 ROOM_FAMILY = list(spec.ROOM_FLAG_NAMES)
 SEARCH_FAMILY = list(spec.SEARCH_FLAG_NAMES)
 CHANNEL_FAMILY = list(spec.CHANNEL_FLAG_NAMES)
-ORDER_FAMILY = list(spec.ORDER_FLAG_NAMES)
 CROSS_FAMILY = list(spec.CROSS_FLAG_NAMES)
 CHECKIN_FAMILY = list(spec.CHECKIN_FLAG_NAMES)
 USER_FAMILY = list(spec.USER_FLAG_NAMES)
 
 # Flags summed per bundle as <name>_cnt.
 COUNTED_FLAGS = HOTEL_FAMILY + CITY_FAMILY + AOI_FAMILY + ROOM_FAMILY + SEARCH_FAMILY + CHANNEL_FAMILY \
-    + ORDER_FAMILY + CROSS_FAMILY
+    + ["is_order"] + CROSS_FAMILY
 # Flags whose maximum over ordered views becomes order_<name>.
 ORDER_ROW_FLAGS = CHECKIN_FAMILY + HOTEL_FAMILY + CITY_FAMILY + AOI_FAMILY + ROOM_FAMILY + SEARCH_FAMILY \
     + CHANNEL_FAMILY + CROSS_FAMILY
@@ -187,10 +186,11 @@ HIGH_STARS = ("is_star3", "is_star4", "is_star5")
 LOW_STAR_NUMERATOR = ("is_star3",)
 
 
-def _band(c: Column, lo, hi, upper_open: bool) -> Column:
+def _band(c: Column, lo, hi) -> Column:
+    """Above ``lo`` and up to ``hi``."""
     cond = F.lit(True)
     if lo is not None:
-        cond = cond & ((c > lo) if upper_open else (c >= lo))
+        cond = cond & (c > lo)
     if hi is not None:
         cond = cond & (c <= hi)
     return flag(c.isNotNull() & cond)
@@ -205,7 +205,7 @@ def derive_model_features(b: DataFrame) -> DataFrame:
     workday = c("checkin_day_cnt") - c("off_checkin_cnt")
     layer1 = {
         "workday_checkin_cnt": workday,
-        "is_workday": flag(workday > 0),
+        "is_workday": F.lit(1) - c("order_is_holiday_weekend_vacation"),
         "is_order_advance": flag(c("order_avg_lead") > 0),
         "is_order_sameday": flag(c("order_avg_lead") == 0),
         "is_order_overnight": flag(c("order_avg_lead") < 0),
@@ -227,7 +227,7 @@ def derive_model_features(b: DataFrame) -> DataFrame:
             layer2[f"order_{d}_{t}"] = flag(dc & tc)
     for src in ("avg_distance", "order_max_distance"):
         for name, lo, hi in DISTANCE_BANDS:
-            layer2[f"{src}_{name}"] = _band(c(src), lo, hi, upper_open=(name == "long"))
+            layer2[f"{src}_{name}"] = _band(c(src), lo, hi)
     high = sum((c(f"{n}_cnt") for n in HIGH_TIERS[1:]), c(f"{HIGH_TIERS[0]}_cnt"))
     low = sum((c(f"{n}_cnt") for n in LOW_TIERS[1:]), c(f"{LOW_TIERS[0]}_cnt"))
     layer2.update({
@@ -243,7 +243,7 @@ def derive_model_features(b: DataFrame) -> DataFrame:
     high_star = sum((c(f"{n}_cnt") for n in HIGH_STARS[1:]), c(f"{HIGH_STARS[0]}_cnt"))
     low_star = sum((c(f"{n}_cnt") for n in LOW_STAR_NUMERATOR[1:]), c(f"{LOW_STAR_NUMERATOR[0]}_cnt"))
     layer2.update({
-        "high_star_cnt": high_star, "is_high_star": flag(high_star > 0),
+        "high_star_cnt": high_star, "is_high_star": flag(F.greatest(*[c(f"order_{n}") for n in HIGH_STARS]) == 1),
         "high_star_ratio": safe_ratio(high_star, c("poi_cnt")), "low_star_ratio": safe_ratio(low_star, c("poi_cnt")),
     })
     for n in list(spec.HOTEL_TYPE_FLAGS) + list(spec.TAG_FLAGS) + list(spec.VALUE_FLAGS) + list(spec.QUALITY_FLAGS):

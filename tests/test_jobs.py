@@ -119,3 +119,15 @@ def test_backfill_resumes_and_reruns_identically(spark):
     assert resumed == fresh
     one_by_one = _rows(daily.build_session_links(spark, t, first, storage.new_folder(spark, "test-one")))
     assert sorted(r for r in fresh if r[2] == first) == one_by_one
+
+
+def test_a_day_without_new_rows_is_emptied_and_others_stay(spark):
+    path = storage.new_folder(spark, "test")
+    days = [date(2026, 5, 1), date(2026, 5, 2)]
+    rows = spark.createDataFrame([(k, d) for k, d in enumerate(days)], "n int, day date")
+    for d in days:
+        sinks.overwrite_day(rows, path, "day", d, rows.schema)
+    sinks.overwrite_day(rows.limit(0), path, "day", days[0], rows.schema)
+    assert [tuple(r) for r in sinks.read_table(spark, path, rows.schema).collect()] == [(1, days[1])]
+    sinks.staged_overwrite(spark, rows.where("n = 0"), path, ["day"], rows.schema, days)
+    assert [tuple(r) for r in sinks.read_table(spark, path, rows.schema).collect()] == [(0, days[0])]

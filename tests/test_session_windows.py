@@ -28,3 +28,15 @@ def test_long_window_spans_many_buckets(spark):
     assert got["busy"]["events"] == 144 and got["busy"]["source_sessions"] == 7
     assert got["busy"]["window_end"] == T0 + timedelta(minutes=20 * 143)
     assert got["quiet"]["events"] == 1 and got["quiet"]["source_sessions"] == 0
+
+
+def test_equal_times_share_a_window_when_sorts_spill(spark):
+    # Five events at each of many moments an hour apart, with sorts forced to disk.
+    rows = [("d", f"{i}-{k}", T0 + timedelta(hours=i), "s") for i in range(60) for k in range(5)]
+    setting = "spark.sql.windowExec.buffer.spill.threshold"
+    spark.conf.set(setting, "3")
+    try:
+        got = session_windows(_events(spark, rows)).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len(got) == 60 and {r["events"] for r in got} == {5}

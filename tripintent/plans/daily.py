@@ -38,7 +38,7 @@ def build_session_links(spark: SparkSession, tables: Tables, day: date, table_pa
     """
     sinks.ensure_table(spark, table_path, SESSION_LINKS_SCHEMA, ["day"])
     links = session_links(tables, day, day)
-    sinks.overwrite_partitions(links, table_path, ["day"], SESSION_LINKS_SCHEMA)
+    sinks.overwrite_day(links, table_path, "day", day, SESSION_LINKS_SCHEMA)
     return sinks.read_table(spark, table_path, SESSION_LINKS_SCHEMA).where(F.col("day") == F.lit(day))
 
 
@@ -168,7 +168,7 @@ def run_daily_chain(spark: SparkSession, tables: Tables, day: date, warehouse: s
 def _write_day(spark: SparkSession, df: DataFrame, table_path: str, day: date) -> DataFrame:
     """Replaces one day partition of a feature table and returns the stored partition."""
     schema = df.schema
-    sinks.overwrite_partitions(df, table_path, ["day"], schema)
+    sinks.overwrite_day(df, table_path, "day", day, schema)
     return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames()).where(F.col("day") == F.lit(day))
 
 

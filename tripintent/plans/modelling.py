@@ -115,14 +115,21 @@ def model_roundtrip(spark: SparkSession, base: str, day: date) -> DataFrame:
 
 
 def survey_validation(spark: SparkSession, base: str, day: date) -> DataFrame:
-    """Checks the main model, the challenger and their best blend against interview answers."""
+    """Checks the main model, the challenger and their best blend against interview answers.
+
+    Every answered session counts, however old, and is scored once, on its last day of browsing.
+    """
     tables = Tables(spark, base)
     main = trained_model(spark, base, day, model.MAIN)
     challenger = trained_model(spark, base, day, model.CHALLENGER)
     answers = (tables.survey_answers.where((F.col("survey_type") == "interview") & F.col("survey_intention").isNotNull())
                .select("session_id", F.col("survey_intention").alias("label")).distinct())
-    inputs = daily.model_inputs(tables, spec.days_before(day, TRAINING_DAYS - 1), day)
-    answered = materialize(inputs.join(answers, "session_id"))
+    browsed = tables.page_views.join(answers.select("session_id").distinct(), "session_id", "left_semi")
+    span = browsed.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    inputs = daily.model_inputs(tables, span["first"] or day, span["last"] or day)
+    found = materialize(inputs.join(answers, "session_id"))
+    last = found.groupBy("session_id", "label").agg(F.max("day").alias("day"))
+    answered = materialize(found.join(last, ["session_id", "label", "day"]))
     a = main.score(answered).select("day", "session_id", "label", F.col("intention_prob").alias("a"),
                                      F.col("intention").alias("main"))
     b = challenger.score(answered).select("day", "session_id", F.col("intention_prob").alias("b"),

@@ -6,9 +6,11 @@ partitions a run produces are replaced (dynamic partition overwrite), so reruns
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripintent.sources import storage
@@ -43,17 +45,30 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
      .parquet(path))
 
 
+def overwrite_day(df: DataFrame, path: str, column: str, day: date, schema: T.StructType) -> None:
+    """Replaces one day's partition with that day's rows of ``df``, also when there are none."""
+    rows = df.to(schema).where(F.col(column) == F.lit(day)).drop(column)
+    rows.write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
+
+
 def staged_overwrite(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str],
-                     schema: T.StructType) -> None:
+                     schema: T.StructType, replaces: Iterable[date] = ()) -> None:
     """Overwrites partitions of a table that ``df`` itself reads.
 
     The result is first written to a staging folder, which cuts the lineage to the target; only
-    then are the target's partitions replaced from the staged copy.
+    then are the target's partitions replaced from the staged copy. Days in ``replaces`` for which the
+    result has no rows are emptied too.
     """
     staging = storage.new_folder(spark, "staging")
     df.to(schema).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
     overwrite_partitions(staged, path, partition_by, schema)
+    if days := list(replaces):
+        column = partition_by[0]
+        left = set(days) - {r[0] for r in staged.select(column).distinct().collect()}
+        for day in sorted(left):
+            if storage.exists(spark, f"{path}/{column}={day.isoformat()}"):
+                overwrite_day(spark.createDataFrame([], schema), path, column, day, schema)
     storage.remove_own_folder(spark, staging)
 
 

@@ -82,8 +82,12 @@ def telling_words(texts: list[list[bytes]], toxic: np.ndarray, share: float = 0.
     standard deviations above what the share of toxic texts leads one to expect.
     """
     inside, around, usual = Counter(), Counter(), float(np.mean(toxic)) if len(toxic) else 0.0
-    for words, bad in zip(texts, toxic):
-        (inside if bad else around).update({f for w in set(words) for f in forms(w)})
+    for words in (t for t, bad in zip(texts, toxic) if bad):
+        inside.update({f for w in set(words) for f in forms(w)})
+    # One or two texts never tell, and other texts matter only for what toxic ones hold.
+    inside = Counter({f: n for f, n in inside.items() if n > 2})
+    for words in (t for t, bad in zip(texts, toxic) if not bad):
+        around.update({f for w in set(words) for f in forms(w) if f in inside})
     out = set()
     for w, n in inside.items():
         total = n + around[w]
@@ -106,7 +110,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, tagged: int = 2000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, tagged: int = 1500) -> ToxicityModel:
     """Learns from at most ``sample`` labelled documents that aren't held out, taken by a hash of doc_id.
 
     ``tagged`` of them train the field. Without labels of both kinds every document scores the share of 1s.
@@ -115,8 +119,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, tagged:
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(sample).select("toxic", "text").collect()
     # Copies would make any rare word of a toxic text look telling; they share their longest word.
-    apart = {max(words, key=lambda w: (len(w), w), default=b""): (words, float(r.toxic)) for r in rows for words in [fold(r.text or "")]}
-    texts, y = [words for words, _ in apart.values()], np.array([toxic for _, toxic in apart.values()])
+    apart = {max(fold(r.text or ""), key=lambda w: (len(w), w), default=b""): r for r in rows}
+    one: dict[bytes, bytes] = {}  # equal words share one object, which keeps the sample small in memory
+    texts, y = [[one.setdefault(w, w) for w in fold(r.text or "")] for r in apart.values()], np.array([float(r.toxic) for r in apart.values()])
     marks = telling_words(texts, y > 0)
     # Words with a telling beginning are one word to the field, so it knows endings it never saw.
     stem = {w: next((f for f in reversed(forms(w)) if f in marks), w) for t in texts[:tagged] for w in t}
@@ -124,7 +129,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, tagged:
     tags = [np.fromiter((bad and w in marks for w in t), bool, len(t)) for t, bad in zip(stemmed, y > 0)]
     field = fit_chain(stemmed, tags) if marks else ChainField()
     model = ToxicityModel(field, np.zeros(4))
-    return ToxicityModel(field, _logistic(summary(model.tag(texts, model.scorer())), y)) if len(y) else model
+    known = model.scorer()
+    found = [summary(model.tag(texts[k:k + 500], known)) for k in range(0, len(texts), 500)]
+    return ToxicityModel(field, _logistic(np.concatenate(found), y)) if len(y) else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

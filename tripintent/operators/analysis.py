@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripintent import spec
-from tripintent.functions.columns import contains_any, page_group, valid_id
+from tripintent.functions.columns import contains_any, flag, page_group, valid_id
 from tripintent.functions.joins import left_join_spread
 from tripintent.operators.evaluation import pearson_by_feature
 
@@ -64,6 +67,24 @@ def survey_feature_correlations(samples: DataFrame, features: DataFrame,
     return pearson_by_feature(long)
 
 
+def label_correlations(labelled: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Signed Pearson correlation of each named column with the label, over its non-NULL rows.
+
+    Every name gets a row; the correlation is NULL below two pairs or when a side is constant. Ranks follow
+    the correlation rounded to 6 decimals, highest first and NULLs last, then the name.
+    """
+    label = F.col("label").cast("double")
+    long = labelled.select(label.alias("y"), *[F.col(n).cast("double").alias(n) for n in names]).unpivot(
+        "y", list(names), "feature", "value")
+    found = pearson_by_feature(long).drop("rank")
+    wanted = labelled.sparkSession.createDataFrame([(n,) for n in names], "feature string")
+    # One row per feature: the ranking window sees a short list.
+    order = Window.orderBy((F.round("correlation", 6) + 0.0).desc_nulls_last(), "feature")
+    return wanted.join(found, "feature", "left").select(
+        "feature", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"), "correlation",
+        F.row_number().over(order).alias("rank"))
+
+
 def survey_agreement(answers: DataFrame, model_labels: DataFrame) -> DataFrame:
     """How many survey answers got a model label and how often the two agree, per method and class."""
     a = (answers.where(F.col("session_id").isNotNull() & F.col("survey_type").isNotNull()
@@ -166,3 +187,28 @@ def approx_dwell_quantiles(views: DataFrame, accuracy: int = 10000) -> DataFrame
     out = rows.where(F.col("page_group").isNotNull()).groupBy("page_group").agg(
         F.count(F.lit(1)).alias("rows"), q.alias("q"))
     return out.select("page_group", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def intent_funnel(traffic: DataFrame, orders: DataFrame, first: date, last: date) -> DataFrame:
+    """Per day of [first, last] and label of the traffic: sessions, devices, and how far their orders got.
+
+    A session counts as ordered, paid or stayed when any of its labelled order rows, of any day, says so.
+    ``amount`` takes each distinct order once, at its largest amount. Unlabelled traffic is a group of its own.
+    """
+    none = -1
+    rows = traffic.where(F.col("day").between(F.lit(first), F.lit(last))) \
+        .withColumn("intention", F.coalesce("intention", F.lit(none)))
+    devices = rows.groupBy("day", "intention").agg(F.count_distinct("device_id").alias("devices"))
+    sessions = rows.select("day", "intention", "session_id").distinct()
+    reached = orders.groupBy("session_id").agg(
+        *[F.max(flag(F.col(c) == 1)).alias(c) for c in ("is_order", "is_pay", "is_consume")])
+    counts = sessions.join(reached, "session_id", "left").groupBy("day", "intention").agg(
+        F.count(F.lit(1)).alias("sessions"), *[
+            F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(out)
+            for c, out in (("is_order", "ordered"), ("is_pay", "paid"), ("is_consume", "stayed"))])
+    placed = orders.where("is_order = 1").groupBy("session_id", "order_id").agg(F.max("order_amt").alias("amt"))
+    amounts = (sessions.join(placed, "session_id").groupBy("day", "intention", "order_id").agg(F.max("amt").alias("amt"))
+               .groupBy("day", "intention").agg(F.sum("amt").alias("amount")))
+    out = counts.join(devices, ["day", "intention"]).join(amounts, ["day", "intention"], "left")
+    return out.select("day", F.nullif("intention", F.lit(none)).alias("intention"), "sessions", "devices", "ordered",
+                      "paid", "stayed", F.coalesce("amount", F.lit(0)).cast("decimal(30,4)").alias("amount"))

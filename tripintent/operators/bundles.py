@@ -31,7 +31,13 @@ def anchors_of(links: DataFrame) -> DataFrame:
     return links.select("day", "session_id").distinct()
 
 
-def _join_window(links: DataFrame, per_session: DataFrame, window_days: int) -> DataFrame:
+def linked_only(events: DataFrame, links: DataFrame) -> DataFrame:
+    """Events of sessions that some anchor links to; the others never reach a roll-up."""
+    linked = links.select(F.col("related_session_id").alias("session_id")).distinct()
+    return events.join(linked, "session_id", "left_semi")
+
+
+def join_window(links: DataFrame, per_session: DataFrame, window_days: int = spec.WINDOW_DAYS) -> DataFrame:
     """Links joined to per-(session, day) rows of the related session inside the run day's window."""
     rows = per_session.withColumnRenamed("session_id", "related_session_id").withColumnRenamed("day", "event_day")
     return links.join(rows, "related_session_id").where(
@@ -49,7 +55,7 @@ def rollup_measures(links: DataFrame, events: DataFrame, measures: Mapping[str,
     """
     partial = events.groupBy("session_id", "day").agg(
         *[expr.alias(name) for name, (_, expr) in measures.items()])
-    joined = _join_window(links, partial, window_days)
+    joined = join_window(links, partial, window_days)
     per_related = joined.groupBy("day", "session_id", "related_session_id").agg(
         *[_AGG[kind](name).alias(name) for name, (kind, _) in measures.items()])
     return per_related.groupBy("day", "session_id").agg(
@@ -69,7 +75,7 @@ def distinct_values(events: DataFrame, kinds: Mapping[str, Column]) -> DataFrame
 def rollup_distinct(links: DataFrame, values: DataFrame, kinds: list[str],
                     window_days: int = spec.WINDOW_DAYS) -> DataFrame:
     """Exact distinct counts per (day, anchor) for each kind of value."""
-    joined = _join_window(links, values, window_days)
+    joined = join_window(links, values, window_days)
     uniq = joined.select("day", "session_id", "kind", "value").distinct()
     return uniq.groupBy("day", "session_id").agg(
         *[F.count(F.when(F.col("kind") == k, F.lit(1))).alias(k) for k in kinds])
@@ -169,12 +175,15 @@ def bundle_lead_counts(links: DataFrame, events: DataFrame) -> DataFrame:
     return _counts(links, lead_values(events), LEAD_KINDS)
 
 
+COUNT_KINDS = DISTINCT_COUNT_KINDS + DATE_TYPE_KINDS + LEAD_KINDS
+
+
 def all_distinct_counts(links: DataFrame, events: DataFrame, hotel_city: DataFrame, hotel_areas: DataFrame,
                         checkin_cal: DataFrame) -> DataFrame:
     """The distinct, date-type and lead counts of each anchor in one join and one aggregation."""
     values = (distinct_count_values(events, hotel_city, hotel_areas)
               .unionByName(date_type_values(events, checkin_cal)).unionByName(lead_values(events)))
-    return _counts(links, values, DISTINCT_COUNT_KINDS + DATE_TYPE_KINDS + LEAD_KINDS)
+    return _counts(links, values, COUNT_KINDS)
 
 
 def page_stat_columns() -> list[str]:
@@ -219,7 +228,7 @@ def approx_bundle_distinct_counts(links: DataFrame, events: DataFrame, lg_k: int
         F.hll_sketch_agg("poi_id", lg_k).alias("poi"),
         F.hll_sketch_agg("goods_id", lg_k).alias("goods"),
         F.hll_sketch_agg("session_id", lg_k).alias("sess"))
-    joined = _join_window(links, partial, spec.WINDOW_DAYS)
+    joined = join_window(links, partial, spec.WINDOW_DAYS)
     merged = joined.groupBy("day", "session_id").agg(
         F.sum("n").alias("event_cnt"),
         F.hll_sketch_estimate(F.hll_union_agg("poi", True)).alias("poi_cnt"),

@@ -123,16 +123,25 @@ def user_profile_flags(user_snapshots: DataFrame) -> DataFrame:
     )
 
 
-def stay_history(stays: DataFrame, calendar: DataFrame, day: date, days: int = 365) -> DataFrame:
-    """Room nights each user stayed in the year up to ``day``, in total and on holiday check-ins."""
-    start = spec.days_before(day, days - 1)
-    orders = order_scope(stays.where(F.col("day").between(F.lit(start), F.lit(day)))).distinct()
+def stay_history_by_day(stays: DataFrame, calendar: DataFrame, first: date, last: date, days: int = 365) -> DataFrame:
+    """For each day of [first, last] and user: room nights of the year up to that day, in total and on holidays.
+
+    An order counts from its own day on for ``days`` days, so no day ever sees later stays.
+    """
+    start = spec.days_before(first, days - 1)
+    orders = order_scope(stays.where(F.col("day").between(F.lit(start), F.lit(last)))).distinct()
     hol = calendar_holidays(calendar).select(F.col("day").alias("checkin_day"), "is_holiday")
     orders = orders.where(F.col("user_key").isNotNull()).join(F.broadcast(hol), "checkin_day", "left")
-    return orders.groupBy("user_key").agg(
-        F.sum("room_nights").alias("nights"),
-        F.coalesce(F.sum(F.when(F.col("is_holiday") == 1, F.col("room_nights"))), F.lit(0.0)).alias("holiday_nights"),
-    )
+    counts_on = F.sequence(F.greatest("day", F.lit(first)), F.least(F.date_add("day", days - 1), F.lit(last)))
+    return orders.select("user_key", "room_nights", "is_holiday", F.explode(counts_on).alias("day")) \
+        .groupBy("day", "user_key").agg(
+            F.sum("room_nights").alias("nights"),
+            F.coalesce(F.sum(F.when(F.col("is_holiday") == 1, F.col("room_nights"))), F.lit(0.0)).alias("holiday_nights"))
+
+
+def stay_history(stays: DataFrame, calendar: DataFrame, day: date) -> DataFrame:
+    """Room nights each user stayed in the year up to ``day``, in total and on holiday check-ins."""
+    return stay_history_by_day(stays, calendar, day, day).drop("day")
 
 
 LANDMARK_SCHEMA = T.StructType([

@@ -218,8 +218,9 @@ def pearson_by_feature(long: DataFrame, feature: str = "feature", x: str = "valu
     pairs = long.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     agg = pairs.groupBy(feature).agg(
         F.count(F.lit(1)).alias("pairs"), F.covar_samp(x, y).alias("cov"),
-        F.stddev_samp(x).alias("sx"), F.stddev_samp(y).alias("sy"))
-    corr = F.when((F.col("sx") > 0) & (F.col("sy") > 0), F.col("cov") / (F.col("sx") * F.col("sy")))
+        F.stddev_samp(x).alias("sx"), F.stddev_samp(y).alias("sy"),
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varies"))
+    corr = F.when(F.col("varies"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cov") / (F.col("sx") * F.col("sy")))))
     out = agg.select(feature, F.col("pairs").cast("long"), corr.alias("correlation"))
     order = Window.orderBy(F.abs("correlation").desc_nulls_last(), F.col(feature).asc())
     return out.withColumn("rank", F.row_number().over(order))

@@ -1,13 +1,19 @@
 """The enriched event table, the 166 bundle features per anchor, and the derived model features.
 
 ``event_features`` is one row per cleaned view with calendar, hotel, city, area, room, search,
-channel, order, user, distance and stay-history columns. ``bundle_features`` rolls those rows up
-per (run day, anchor) with the two-level roll-up of ``bundles``; ``derive_model_features`` adds
-ratios, bands and crosses that the model reads.
+channel, order, user, distance and stay-history columns. Every value depends only on the view's own
+day, so a table written day by day equals one written for a range in one job. ``bundle_features``
+rolls those rows up per (run day, anchor) with the two-level roll-up of ``bundles``;
+``derive_model_features`` adds ratios, bands and crosses that the model reads.
+
+In a bundle, ``star5_cnt`` sums the event flag ``is_star5`` and ``is_star5`` is its maximum over
+ordered views. The page group of search pages is ``search_page``, as ``search_cnt`` counts the views
+that came from a search.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,11 +22,10 @@ from pyspark.sql import functions as F
 
 from tripintent import spec
 from tripintent.functions.columns import (
-    code_flags, flag, lead_days, parse_point, safe_ratio, travel_distance_km,
+    code_flags, flag, lead_days, safe_ratio,
 )
 from tripintent.functions.joins import left_join_spread
 from tripintent.operators import bundles, dimensions, enrich
-from tripintent.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -58,9 +63,9 @@ ORDER_ROW_FLAGS = CHECKIN_FAMILY + HOTEL_FAMILY + CITY_FAMILY + AOI_FAMILY + ROO
 
 
 def hotel_enrichment(hotels: DataFrame, hotel_areas: DataFrame) -> DataFrame:
-    """One row per hotel: city, coordinates, hotel flags, city flags and any-area flags."""
+    """One row per hotel: city, hotel flags, city flags and any-area flags."""
     prof = dimensions.hotel_profile(hotels).groupBy("poi_id").agg(
-        F.max("city").alias("city"), F.max("lat_e6").alias("lat_e6"), F.max("lon_e6").alias("lon_e6"),
+        F.max("city").alias("city"),
         *[F.max(n).alias(n) for n in HOTEL_FAMILY])
     city = dimensions.city_profile(hotels)
     prof = prof.join(city, "city", "left").fillna(0, subset=CITY_FAMILY)
@@ -71,11 +76,10 @@ def hotel_enrichment(hotels: DataFrame, hotel_areas: DataFrame) -> DataFrame:
 def user_day_flags(user_snapshots: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Same-day profile and value flags by user key; floored membership by user id and segment by key."""
     same_day = user_snapshots.select(
-        "day", "user_key", "home_location",
+        "day", "user_key",
         *code_flags("life_stage", spec.LIFE_STAGE_FLAGS), *code_flags("age_range", spec.AGE_FLAGS),
         *code_flags("value_level", spec.USER_VALUE_FLAGS),
     ).groupBy("day", "user_key").agg(
-        F.max("home_location").alias("home_location"),
         *[F.max(n).alias(n) for n in list(spec.LIFE_STAGE_FLAGS) + list(spec.AGE_FLAGS) + list(spec.USER_VALUE_FLAGS)])
     members = user_snapshots.select(
         F.col("day").alias("floor_day"), "user_id", *code_flags("member_level", spec.MEMBERSHIP_FLAGS)
@@ -87,70 +91,124 @@ def user_day_flags(user_snapshots: DataFrame) -> tuple[DataFrame, DataFrame, Dat
     return same_day, members, segments
 
 
+# What event_features can add to a view; a job that needs few columns names only those parts.
+EVENT_PARTS = ("calendar", "hotel", "room", "search", "channel", "order", "cross", "user", "distance", "history")
+# The roll-up takes each user's stay history as of the run day, not of the view's day.
+BUNDLE_PARTS = EVENT_PARTS[:-1]
+
+
 def event_features(views: DataFrame, dims: Dimensions, first: date, last: date,
-                   member_floor: date | None = None) -> DataFrame:
-    """Cleaned views of [first, last] with every enrichment column; one row per view.
+                   parts: Sequence[str] = EVENT_PARTS, member_floor: date = spec.MEMBER_FLOOR) -> DataFrame:
+    """Cleaned views of [first, last] with the columns of the chosen ``parts``; one row per view.
 
     ``member_floor`` is the first day from which membership and persona snapshots exist; earlier
     views read that day's snapshot.
     """
-    member_floor = member_floor or spec.days_before(last, 3)
-    ev = enrich.checkin_calendar_flags(views, dims.calendar)
-    ev = left_join_spread(ev, hotel_enrichment(dims.hotels, dims.hotel_areas), ["poi_id"])
-    ev = left_join_spread(ev, dimensions.room_profile(dims.rooms), ["goods_id"],
-                          unmatched=F.coalesce(F.col("goods_id") <= 0, F.lit(True)))
-    ev = ev.fillna(0, subset=ROOM_FAMILY)
-    scenic = enrich.scenic_searches(dims.searches, dimensions.scenic_landmarks(dims.hotel_areas), first, last)
-    ev = enrich.view_search_flags(ev, scenic)
-    ev = enrich.attach_channel(ev, enrich.channel_flags(dims.channel_touches))
-    hotel_city = dimensions.hotel_city(dims.hotels)
-    ev = enrich.view_order_flags(ev, enrich.day_orders(dims.order_events, first, last), hotel_city, dims.hotel_areas)
-    ev = enrich.cross_business_views(ev, dims.page_views, first, last)
-    same_day, members, segments = user_day_flags(dims.user_snapshots)
-    ev = left_join_spread(ev, same_day, ["day", "user_key"])
-    ev = ev.withColumn("floor_day", F.greatest(F.col("day"), F.lit(member_floor)))
-    ev = left_join_spread(ev, members, ["floor_day", "user_id"])
-    ev = left_join_spread(ev, segments, ["floor_day", "user_key"]).drop("floor_day")
-    home = parse_point("home_location")
-    ev = ev.withColumn("distance_km", travel_distance_km(
-        home["lat"], home["lon"], F.col("lat_e6") / 1e6, F.col("lon_e6") / 1e6))
-    history = dimensions.stay_history(dims.stays, dims.calendar, last)
-    ev = left_join_spread(ev, history, ["user_key"])
+    ev = views
+    if "calendar" in parts:
+        ev = enrich.checkin_calendar_flags(ev, dims.calendar)
+    if "hotel" in parts:
+        ev = left_join_spread(ev, hotel_enrichment(dims.hotels, dims.hotel_areas), ["poi_id"])
+    if "room" in parts:
+        ev = left_join_spread(ev, dimensions.room_profile(dims.rooms), ["goods_id"],
+                              unmatched=F.coalesce(F.col("goods_id") <= 0, F.lit(True)))
+        ev = ev.fillna(0, subset=ROOM_FAMILY)
+    if "search" in parts:
+        landmarks = dimensions.scenic_landmarks(dims.hotel_areas)
+        ev = enrich.view_search_flags(ev, enrich.scenic_searches(dims.searches, landmarks, first, last))
+    if "channel" in parts:
+        ev = enrich.attach_channel(ev, enrich.channel_flags(dims.channel_touches))
+    if "order" in parts:
+        orders = enrich.day_orders(dims.order_events, first, last)
+        ev = enrich.view_order_flags(ev, orders, dimensions.hotel_city(dims.hotels), dims.hotel_areas)
+    if "cross" in parts:
+        ev = enrich.cross_business_views(ev, dims.page_views, first, last)
+    if "user" in parts:
+        same_day, members, segments = user_day_flags(dims.user_snapshots)
+        ev = left_join_spread(ev, same_day, ["day", "user_key"])
+        ev = ev.withColumn("floor_day", F.greatest(F.col("day"), F.lit(member_floor)))
+        ev = left_join_spread(ev, members, ["floor_day", "user_id"])
+        ev = left_join_spread(ev, segments, ["floor_day", "user_key"]).drop("floor_day")
+    if "distance" in parts:
+        ev = enrich.travel_distance(ev, enrich.user_home(dims.user_snapshots), enrich.hotel_location(dims.hotels))
+    if "history" in parts:
+        history = dimensions.stay_history_by_day(dims.stays, dims.calendar, first, last)
+        ev = left_join_spread(ev, history, ["day", "user_key"])
     return ev
 
 
-def bundle_features(links: DataFrame, events: DataFrame, hotel_areas: DataFrame, checkin_cal: DataFrame,
-                    hotel_city: DataFrame) -> DataFrame:
-    """The 166 features of each (run day, anchor) bundle.
+def counted(flag_name: str) -> str:
+    """Bundle column that sums an event flag."""
+    return f"{flag_name.removeprefix('is_')}_cnt"
 
-    The enriched events feed two roll-ups (distinct values and partial aggregates), so they are
-    materialized once first.
-    """
-    events = materialize(events)
-    counts = bundles.all_distinct_counts(links, events, hotel_city, hotel_areas, checkin_cal)
-    o = F.col("is_order") == 1
-    measures = dict(bundles.page_stat_measures())
-    measures.update({f"{n}_cnt": ("sum", F.sum(n)) for n in COUNTED_FLAGS})
-    measures.update({n: ("max", F.max(n)) for n in USER_FAMILY})
-    measures.update({f"order_{n}": ("max", F.max(F.when(o, F.col(n)).otherwise(F.lit(0)))) for n in ORDER_ROW_FLAGS})
+
+def page_column(group: str, what: str) -> str:
+    """Bundle column with the views ('cnt') or dwell ('time') of a page group."""
+    return f"{'search_page' if group == 'search' else group}_{what}"
+
+
+def flag_counts() -> dict[str, tuple[str, Column]]:
+    return {counted(n): ("sum", F.sum(n)) for n in COUNTED_FLAGS}
+
+
+def user_flags() -> dict[str, tuple[str, Column]]:
+    return {n: ("max", F.max(n)) for n in USER_FAMILY}
+
+
+def order_flags() -> dict[str, tuple[str, Column]]:
+    ordered = F.col("is_order") == 1
+    return {n: ("max", F.max(F.when(ordered, F.coalesce(n, F.lit(0))).otherwise(F.lit(0)))) for n in ORDER_ROW_FLAGS}
+
+
+def travel_measures() -> dict[str, tuple[str, Column]]:
+    """Partial sums behind the mean lead and distance, over all views and over ordered ones."""
+    ordered = F.col("is_order") == 1
     lead = lead_days("checkin_day", "day")
-    measures.update({
+    return {
         "lead_sum": ("sum", F.sum(lead)), "lead_n": ("sum", F.count(lead)),
         "dist_sum": ("sum", F.sum("distance_km")), "dist_n": ("sum", F.count("distance_km")),
-        "hol_nights": ("sum", F.sum("holiday_nights")), "nights": ("sum", F.sum("nights")),
-        "order_lead_sum": ("sum", F.sum(F.when(o, lead))), "order_lead_n": ("sum", F.count(F.when(o, lead))),
-        "order_dist_max": ("max", F.max(F.when(o, F.col("distance_km")))),
-    })
-    m = bundles.rollup_measures(links, events, measures).drop("session_cnt")
-    out = bundles.with_anchors(links, counts, m)
-    return out.select(
-        "day", "session_id",
-        *[F.col(k) for k in bundles.DISTINCT_COUNT_KINDS], *[F.col(k) for k in bundles.DATE_TYPE_KINDS],
-        *[F.col(k) for k in bundles.LEAD_KINDS], *bundles.page_stat_outputs(),
-        *[F.col(f"{n}_cnt") for n in COUNTED_FLAGS], *[F.col(n) for n in USER_FAMILY],
-        *measure_outputs(),
-        *[F.coalesce(F.col(f"order_{n}"), F.lit(0)).alias(f"order_{n}") for n in ORDER_ROW_FLAGS],
-    )
+        "order_lead_sum": ("sum", F.sum(F.when(ordered, lead))), "order_lead_n": ("sum", F.count(F.when(ordered, lead))),
+        "order_dist_max": ("max", F.max(F.when(ordered, F.col("distance_km")))),
+    }
+
+
+def bundle_nights(links: DataFrame, events: DataFrame, history: DataFrame) -> DataFrame:
+    """Per anchor: stay nights of the viewers as of the run day, summed over the bundle's events.
+
+    ``history`` comes from ``dimensions.stay_history_by_day`` for the run days. Events are counted per
+    viewer first, so the history joins one row per anchor and viewer.
+    """
+    views = (events.where(F.col("user_key").isNotNull())
+             .groupBy("session_id", "day", "user_key").agg(F.count(F.lit(1)).alias("views")))
+    viewers = bundles.join_window(links, views).groupBy("day", "session_id", "user_key").agg(F.sum("views").alias("views"))
+    return viewers.join(history, ["day", "user_key"]).groupBy("day", "session_id").agg(
+        F.sum(F.col("views") * F.col("holiday_nights")).alias("hol_nights"),
+        F.sum(F.col("views") * F.col("nights")).alias("nights"))
+
+
+def bundle_features(links: DataFrame, events: DataFrame, history: DataFrame, hotel_areas: DataFrame,
+                    checkin_cal: DataFrame, hotel_city: DataFrame) -> DataFrame:
+    """The 166 features of each (run day, anchor) bundle.
+
+    Three roll-ups read ``events``, so pass a stored or checkpointed table.
+    """
+    counts = bundles.all_distinct_counts(links, events, hotel_city, hotel_areas, checkin_cal)
+    pages = {f"page_{k}": v for k, v in bundles.page_stat_measures().items()}
+    m = bundles.rollup_measures(links, events, pages | flag_counts() | user_flags() | order_flags() | travel_measures())
+    out = bundles.with_anchors(links, counts, m.drop("session_cnt"), bundle_nights(links, events, history))
+    return out.select("day", "session_id", *bundles.COUNT_KINDS, *page_outputs(), *flag_counts(), *user_flags(),
+                      *measure_outputs(), *[F.coalesce(n, F.lit(0)).alias(n) for n in order_flags()])
+
+
+def page_outputs() -> list[Column]:
+    def seconds(ms: str) -> Column:
+        return F.coalesce(F.col(ms), F.lit(0.0)) / 1000.0
+
+    out = [seconds("page_stay_ms_all").alias("stay_time")]
+    for g in spec.PAGE_GROUPS:
+        out.append(F.coalesce(F.col(f"page_{g}_cnt"), F.lit(0)).cast("long").alias(page_column(g, "cnt")))
+        out.append(seconds(f"page_{g}_ms").alias(page_column(g, "time")))
+    return out
 
 
 def measure_outputs() -> list[Column]:
@@ -163,18 +221,11 @@ def measure_outputs() -> list[Column]:
     ]
 
 
-def bundle_order_measures(links: DataFrame, events: DataFrame) -> DataFrame:
+def bundle_order_measures(links: DataFrame, events: DataFrame, history: DataFrame) -> DataFrame:
     """Per anchor: mean lead and distance, holiday-night share, and lead and distance of ordered views."""
-    o = F.col("is_order") == 1
-    lead = lead_days("checkin_day", "day")
-    m = bundles.rollup_measures(links, events, {
-        "lead_sum": ("sum", F.sum(lead)), "lead_n": ("sum", F.count(lead)),
-        "dist_sum": ("sum", F.sum("distance_km")), "dist_n": ("sum", F.count("distance_km")),
-        "hol_nights": ("sum", F.sum("holiday_nights")), "nights": ("sum", F.sum("nights")),
-        "order_lead_sum": ("sum", F.sum(F.when(o, lead))), "order_lead_n": ("sum", F.count(F.when(o, lead))),
-        "order_dist_max": ("max", F.max(F.when(o, F.col("distance_km")))),
-    })
-    return bundles.with_anchors(links, m).select("day", "session_id", *measure_outputs())
+    m = bundles.rollup_measures(links, events, travel_measures())
+    nights = bundle_nights(links, events, history)
+    return bundles.with_anchors(links, m, nights).select("day", "session_id", *measure_outputs())
 
 
 # ---------------------------------------------------------------- derived model features
@@ -205,7 +256,7 @@ def derive_model_features(b: DataFrame) -> DataFrame:
     workday = c("checkin_day_cnt") - c("off_checkin_cnt")
     layer1 = {
         "workday_checkin_cnt": workday,
-        "is_workday": F.lit(1) - c("order_is_holiday_weekend_vacation"),
+        "is_workday": F.lit(1) - c("is_holiday_weekend_vacation"),
         "is_order_advance": flag(c("order_avg_lead") > 0),
         "is_order_sameday": flag(c("order_avg_lead") == 0),
         "is_order_overnight": flag(c("order_avg_lead") < 0),
@@ -217,8 +268,8 @@ def derive_model_features(b: DataFrame) -> DataFrame:
     order_timing = {"advance": c("is_order_advance") == 1, "sameday": c("is_order_sameday") == 1,
                     "overnight": c("is_order_overnight") == 1}
     browse_day = {"offday": c("off_checkin_cnt") > 0, "workday": c("workday_checkin_cnt") > 0}
-    order_day = {"offday": c("order_is_holiday_weekend_vacation") == 1,
-                 "workday": c("order_is_holiday_weekend_vacation") != 1}
+    order_day = {"offday": c("is_holiday_weekend_vacation") == 1,
+                 "workday": c("is_holiday_weekend_vacation") != 1}
     for d, dc in browse_day.items():
         for t, tc in browse_timing.items():
             layer2[f"browse_{d}_{t}"] = flag(dc & tc)
@@ -228,39 +279,39 @@ def derive_model_features(b: DataFrame) -> DataFrame:
     for src in ("avg_distance", "order_max_distance"):
         for name, lo, hi in DISTANCE_BANDS:
             layer2[f"{src}_{name}"] = _band(c(src), lo, hi)
-    high = sum((c(f"{n}_cnt") for n in HIGH_TIERS[1:]), c(f"{HIGH_TIERS[0]}_cnt"))
-    low = sum((c(f"{n}_cnt") for n in LOW_TIERS[1:]), c(f"{LOW_TIERS[0]}_cnt"))
+    high = sum((c(counted(n)) for n in HIGH_TIERS[1:]), c(counted(HIGH_TIERS[0])))
+    low = sum((c(counted(n)) for n in LOW_TIERS[1:]), c(counted(LOW_TIERS[0])))
     layer2.update({
         "high_tier_city_cnt": high, "high_tier_city_ratio": safe_ratio(high, c("city_cnt")),
-        "order_high_tier_city": F.greatest(*[c(f"order_{n}") for n in HIGH_TIERS]),
+        "order_high_tier_city": F.greatest(*[c(n) for n in HIGH_TIERS]),
         "low_tier_city_cnt": low, "low_tier_city_ratio": safe_ratio(low, c("city_cnt")),
-        "order_low_tier_city": F.greatest(*[c(f"order_{n}") for n in LOW_TIERS]),
+        "order_low_tier_city": F.greatest(*[c(n) for n in LOW_TIERS]),
     })
     for n in spec.CITY_TOURISM_FLAGS:
-        layer2[f"{n}_ratio"] = safe_ratio(c(f"{n}_cnt"), c("city_cnt"))
+        layer2[f"{n}_ratio"] = safe_ratio(c(counted(n)), c("city_cnt"))
     for n in AOI_FAMILY:
-        layer2[f"{n}_ratio"] = safe_ratio(c(f"{n}_cnt"), c("aoi_cnt"))
-    high_star = sum((c(f"{n}_cnt") for n in HIGH_STARS[1:]), c(f"{HIGH_STARS[0]}_cnt"))
-    low_star = sum((c(f"{n}_cnt") for n in LOW_STAR_NUMERATOR[1:]), c(f"{LOW_STAR_NUMERATOR[0]}_cnt"))
+        layer2[f"{n}_ratio"] = safe_ratio(c(counted(n)), c("aoi_cnt"))
+    high_star = sum((c(counted(n)) for n in HIGH_STARS[1:]), c(counted(HIGH_STARS[0])))
+    low_star = sum((c(counted(n)) for n in LOW_STAR_NUMERATOR[1:]), c(counted(LOW_STAR_NUMERATOR[0])))
     layer2.update({
-        "high_star_cnt": high_star, "is_high_star": flag(F.greatest(*[c(f"order_{n}") for n in HIGH_STARS]) == 1),
+        "high_star_cnt": high_star, "is_high_star": flag(F.greatest(*[c(n) for n in HIGH_STARS]) == 1),
         "high_star_ratio": safe_ratio(high_star, c("poi_cnt")), "low_star_ratio": safe_ratio(low_star, c("poi_cnt")),
     })
     for n in list(spec.HOTEL_TYPE_FLAGS) + list(spec.TAG_FLAGS) + list(spec.VALUE_FLAGS) + list(spec.QUALITY_FLAGS):
-        layer2[f"{n}_ratio"] = safe_ratio(c(f"{n}_cnt"), c("poi_cnt"))
+        layer2[f"{n}_ratio"] = safe_ratio(c(counted(n)), c("poi_cnt"))
     for n in ROOM_FAMILY:
-        layer2[f"{n}_ratio"] = safe_ratio(c(f"{n}_cnt"), c("goods_cnt"))
+        layer2[f"{n}_ratio"] = safe_ratio(c(counted(n)), c("goods_cnt"))
     for n in ("checkin_day_cnt", "city_cnt", "aoi_cnt", "poi_cnt", "goods_cnt", "stay_time",
-              "is_order_cnt", "is_search_cnt", "is_travel_session_cnt"):
+              "order_cnt", "search_cnt", "travel_session_cnt"):
         layer2[f"{n}_per_session"] = safe_ratio(c(n), c("session_cnt"))
     for g in spec.PAGE_GROUPS:
-        layer2[f"{g}_time_share"] = safe_ratio(c(f"{g}_time"), c("stay_time"))
-        layer2[f"{g}_cnt_share"] = safe_ratio(c(f"{g}_cnt"), c("event_cnt"))
-    plain = c("is_search_cnt") - c("is_search_scenic_cnt")
+        layer2[f"{g}_time_share"] = safe_ratio(c(page_column(g, "time")), c("stay_time"))
+        layer2[f"{g}_cnt_share"] = safe_ratio(c(page_column(g, "cnt")), c("event_cnt"))
+    plain = c("search_cnt") - c("search_scenic_cnt")
     layer2.update({
         "plain_search_cnt": plain,
-        "scenic_search_share": safe_ratio(c("is_search_scenic_cnt"), c("is_search_cnt")),
-        "plain_search_share": safe_ratio(plain, c("is_search_cnt")),
+        "scenic_search_share": safe_ratio(c("search_scenic_cnt"), c("search_cnt")),
+        "plain_search_share": safe_ratio(plain, c("search_cnt")),
     })
     return b.withColumns(layer2)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripintent import spec
-from tripintent.operators import cleaning, dimensions, features, linking, scoring
+from tripintent.operators import bundles, cleaning, dimensions, features, linking, published, scoring
 from tripintent.sources import schemas, sinks, storage
 from tripintent.sources.tables import Tables
 
@@ -51,29 +52,43 @@ def dimensions_of(tables: Tables) -> features.Dimensions:
         user_snapshots=t.user_snapshots, page_views=t.page_views)
 
 
-def event_features(tables: Tables, first: date, last: date) -> DataFrame:
-    """Cleaned, enriched hotel views of [first, last]."""
-    views = cleaning.clean_page_views(tables.window("page_views", first, last))
-    return features.event_features(views, dimensions_of(tables), first, last)
+def event_features(tables: Tables, first: date, last: date, parts: Sequence[str] = features.EVENT_PARTS,
+                   links: DataFrame | None = None) -> DataFrame:
+    """Cleaned hotel views of [first, last] with the chosen parts of the enrichment.
+
+    With ``links`` only views of linked sessions are cleaned and enriched.
+    """
+    views = tables.window("page_views", first, last)
+    if links is not None:
+        views = bundles.linked_only(views, links)
+    return features.event_features(cleaning.clean_page_views(views), dimensions_of(tables), first, last, parts)
+
+
+def stay_nights(tables: Tables, first: date, last: date) -> DataFrame:
+    """Stay history of every user as of each day of [first, last]."""
+    return dimensions.stay_history_by_day(tables.stays, tables.calendar, first, last)
 
 
-def bundle_features(tables: Tables, first: date, last: date, event_table: str | None = None) -> DataFrame:
+def bundle_features(tables: Tables, first: date, last: date, event_table: str | None = None,
+                    links: DataFrame | None = None) -> DataFrame:
     """The 166 bundle features of every anchor of the run days [first, last], computed in one job.
 
     With ``event_table`` the enriched events of the window are read from that day-partitioned
-    table (as the daily event feature job writes it) instead of being enriched again.
+    table (as the daily event feature job writes it) instead of being enriched again. ``links`` are
+    the run days' session links, when the caller already has them.
     """
-    links = session_links(tables, first, last)
+    if links is None:
+        links = session_links(tables, first, last)
     start = spec.days_before(first, spec.WINDOW_DAYS - 1)
     if event_table is None:
-        events = event_features(tables, start, last)
+        events = storage.materialize(event_features(tables, start, last, features.BUNDLE_PARTS, links))
     else:
-        events = spark_read_days(tables.spark, event_table, start, last)
-    return features.bundle_features(links, events, tables.hotel_areas, dimensions.checkin_calendar(tables.calendar),
-                                    dimensions.hotel_city(tables.hotels))
+        events = bundles.linked_only(read_days(tables.spark, event_table, start, last), links)
+    return features.bundle_features(links, events, stay_nights(tables, first, last), tables.hotel_areas,
+                                    dimensions.checkin_calendar(tables.calendar), dimensions.hotel_city(tables.hotels))
 
 
-def spark_read_days(spark: SparkSession, table_path: str, first: date, last: date) -> DataFrame:
+def read_days(spark: SparkSession, table_path: str, first: date, last: date) -> DataFrame:
     """Days [first, last] of a day-partitioned table; the filter prunes partitions."""
     return spark.read.parquet(table_path).where(F.col("day").between(F.lit(first), F.lit(last)))
 
@@ -84,9 +99,9 @@ def write_event_features(spark: SparkSession, tables: Tables, first: date, last:
     sinks.overwrite_partitions(df, table_path, ["day"], df.schema)
 
 
-def model_inputs(tables: Tables, first: date, last: date) -> DataFrame:
+def model_inputs(tables: Tables, first: date, last: date, links: DataFrame | None = None) -> DataFrame:
     """Bundle features plus derived model features of the run days [first, last]."""
-    return features.derive_model_features(bundle_features(tables, first, last))
+    return features.derive_model_features(bundle_features(tables, first, last, links=links))
 
 
 def _marker(warehouse: str, run_id: str, day: date, step: str) -> str:
@@ -145,11 +160,7 @@ def run_daily_chain(spark: SparkSession, tables: Tables, day: date, warehouse: s
             spark, traffic_path, scoring.TRAFFIC_SCHEMA,
             lambda stored: scoring.traffic_labels(tables.page_views, traffic_scores_for(), stored, day), day)),
     ]
-    for name, run in steps:
-        marker = _marker(warehouse, run_id, day, name)
-        if not _done(spark, marker):
-            run()
-            _mark(spark, marker)
+    _run_steps(spark, warehouse, run_id, day, steps)
     first = spec.days_before(day, spec.WINDOW_DAYS - 1)
     counts = [
         ("session_links", sinks.read_table(spark, links_path, SESSION_LINKS_SCHEMA).where(F.col("day") == F.lit(day))),
@@ -178,9 +189,83 @@ def build_event_features(spark: SparkSession, tables: Tables, day: date, table_p
 
 
 def build_bundle_features(spark: SparkSession, tables: Tables, day: date, table_path: str,
-                          event_table: str | None = None) -> DataFrame:
+                          event_table: str | None = None, links: DataFrame | None = None) -> DataFrame:
     """Daily job: writes the day's 166 bundle features per anchor into a day-partitioned table.
 
     ``event_table`` names the stored event feature table to read the 31-day window from.
     """
-    return _write_day(spark, bundle_features(tables, day, day, event_table), table_path, day)
+    return _write_day(spark, bundle_features(tables, day, day, event_table, links), table_path, day)
+
+
+def score_stored_day(spark: SparkSession, rules: DataFrame, day: date, warehouse: str) -> DataFrame:
+    """Scores the stored bundles of ``day`` with a published model and stores one score per linked session."""
+    anchors = published.score_bundles(read_days(spark, f"{warehouse}/bundle_features", day, day), rules)
+    links = sinks.read_table(spark, f"{warehouse}/session_links", SESSION_LINKS_SCHEMA).where(F.col("day") == F.lit(day))
+    scores = scoring.propagate_scores(links, anchors, published.THRESHOLD, day)
+    return scoring.write_session_scores(spark, scores, f"{warehouse}/session_scores", day)
+
+
+def _run_steps(spark: SparkSession, warehouse: str, run_id: str, day: date, steps: Sequence[tuple]) -> None:
+    """Runs the named steps of a day that are not marked as finished yet, and marks each."""
+    for name, run in steps:
+        marker = _marker(warehouse, run_id, day, name)
+        if not _done(spark, marker):
+            run()
+            _mark(spark, marker)
+
+
+def score_days(spark: SparkSession, tables: Tables, rules: DataFrame, first: date, last: date, warehouse: str,
+               run_id: str, restate: bool = False) -> None:
+    """Runs the production chain for each day of [first, last] in order, resumable by step.
+
+    A day writes its event features, session links, bundle features and session scores, each as one
+    partition, and with ``restate`` then rewrites the last 31 days of the labelled traffic and orders.
+    The event features that the first day's window needs besides its own are written once, up front.
+    """
+    events, links = f"{warehouse}/event_features", f"{warehouse}/session_links"
+    before = spec.days_before(first, 1)
+    start = spec.days_before(first, spec.WINDOW_DAYS - 1)
+    _run_steps(spark, warehouse, run_id, before, [
+        ("event_features", lambda: write_event_features(spark, tables, start, before, events))])
+    for back in range((last - first).days, -1, -1):
+        day = spec.days_before(last, back)
+        steps = [
+            ("event_features", lambda: build_event_features(spark, tables, day, events)),
+            ("session_links", lambda: build_session_links(spark, tables, day, links)),
+            ("bundle_features", lambda: build_bundle_features(
+                spark, tables, day, f"{warehouse}/bundle_features", events,
+                sinks.read_table(spark, links, SESSION_LINKS_SCHEMA).where(F.col("day") == F.lit(day)))),
+            ("session_scores", lambda: score_stored_day(spark, rules, day, warehouse)),
+        ]
+        if restate:
+            steps += [("labelled_traffic", lambda: restate_traffic(spark, tables, day, warehouse)),
+                      ("labelled_orders", lambda: restate_orders(spark, tables, day, warehouse))]
+        _run_steps(spark, warehouse, run_id, day, steps)
+
+
+def restate_traffic(spark: SparkSession, tables: Tables, day: date, warehouse: str) -> None:
+    """Rewrites the window's labelled traffic: the day's score of a session, else its stored label."""
+    scores = (sinks.read_table(spark, f"{warehouse}/session_scores", schemas.SESSION_SCORES_SCHEMA)
+              .where(F.col("score_day") == F.lit(day)).select("session_id", F.col("intention").alias("label")))
+    scoring.restate(spark, f"{warehouse}/labelled_traffic", scoring.TRAFFIC_SCHEMA,
+                    lambda stored: scoring.traffic_labels(tables.page_views, scores, stored, day), day)
+
+
+def restate_orders(spark: SparkSession, tables: Tables, day: date, warehouse: str) -> None:
+    """Rewrites the window's labelled orders: each session's newest score up to the day, else no label."""
+    scores = sinks.read_table(spark, f"{warehouse}/session_scores", schemas.SESSION_SCORES_SCHEMA)
+    scoring.restate(spark, f"{warehouse}/labelled_orders", scoring.ORDER_SCHEMA,
+                    lambda stored: scoring.order_labels(tables.order_events, scores, stored.where(F.lit(False)), day), day)
+
+
+def label_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows per labelled table and stored day, in total and by label."""
+    out = None
+    for name, schema in (("labelled_traffic", scoring.TRAFFIC_SCHEMA), ("labelled_orders", scoring.ORDER_SCHEMA)):
+        label = F.col("intention")
+        part = sinks.read_table(spark, f"{warehouse}/{name}", schema).groupBy("day").agg(
+            F.count(F.lit(1)).alias("rows"), F.count(F.when(label == 1, 1)).alias("leisure"),
+            F.count(F.when(label == 0, 1)).alias("necessary"), F.count(F.when(label.isNull(), 1)).alias("unlabelled"))
+        part = part.select(F.lit(name).alias("table_name"), "day", "rows", "leisure", "necessary", "unlabelled")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -1,94 +1,117 @@
 """Model jobs: build the training matrix, train and save models, score a day and check them.
 
 Training reads the bundle features of every anchor day in the 45 days up to the run day, built in
-one multi-day job, joined to weak labels from reviews. Fitted models are saved under the shared
-checkpoint folder and reused by later jobs of the same process.
+one multi-day job, joined to weak labels from reviews. The training matrix and fitted models are
+stored under the shared checkpoint folder and reused by later jobs of the same application, as long as
+the input files stay the same.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripintent import spec
-from tripintent.operators import evaluation, labels, model, scoring
+from tripintent.operators import evaluation, features, labels, model, scoring
 from tripintent.plans import daily
 from tripintent.sources import storage
 from tripintent.sources.storage import materialize
-from tripintent.sources.tables import Tables
+from tripintent.sources.tables import SCHEMAS, Tables, table_path
 
 TRAINING_DAYS = 45
 
-_saved_models: dict[tuple[str, str, date], str] = {}
-_training_sets: dict[tuple[str, date], DataFrame] = {}
+log = logging.getLogger(__name__)
+
+_stored: dict[tuple, str] = {}
+
+
+def _key(spark: SparkSession, base: str, day: date, what: str) -> tuple:
+    """Names something derived from the tables under ``base`` as they are now."""
+    paths = [table_path(base, name) for name in sorted(SCHEMAS)]
+    versions = tuple(storage.version(spark, p) for p in paths if storage.exists(spark, p))
+    return spark.sparkContext.applicationId, base, day, what, versions
 
 
 def training_labels(tables: Tables) -> DataFrame:
-    """One label per session from the broad tag rules; sessions with both labels are dropped."""
-    rows = labels.label_from_tags(labels.reviews_to_sessions(tables.reviews, tables.stays, tables.order_events))
+    """One label per session from the tag and text rules; sessions with both labels are dropped."""
+    reviews = labels.reviews_to_sessions(tables.reviews, tables.stays, tables.order_events)
+    rows = labels.label_from_tags(reviews).unionByName(labels.label_from_text(reviews))
     conflicts = labels.label_conflicts(rows).select("session_id")
     return rows.join(conflicts, "session_id", "left_anti").select("session_id", "label").distinct()
 
 
-def training_data(tables: Tables, day: date) -> DataFrame:
-    """Model inputs of labelled anchors over the training days, split into train, tune and test.
+def training_bundles(tables: Tables, day: date) -> DataFrame:
+    """The 166 bundle features of labelled anchors over the training days, with their label.
 
-    The matrix is checkpointed once per (tables, day) and reused by later jobs of the process.
+    Stored once per state of the input tables and read again by later jobs.
     """
-    key = (tables.base, day)
-    cached = _training_sets.get(key)
-    if cached is not None:
-        return cached
-    inputs = daily.model_inputs(tables, spec.days_before(day, TRAINING_DAYS - 1), day)
-    data = inputs.join(training_labels(tables), "session_id")
-    out = materialize(model.split_sessions(data))
-    _training_sets[key] = out
-    return out
+    spark = tables.spark
+    key = _key(spark, tables.base, day, "training bundles")
+    if key not in _stored:
+        links = daily.session_links(tables, spec.days_before(day, TRAINING_DAYS - 1), day)
+        label = materialize(training_labels(tables))
+        # Only labelled anchors are trained on, so only their links and bundles are built.
+        links = materialize(links.join(label, "session_id", "left_semi"))
+        path = storage.new_folder(spark, "training-bundles")
+        daily.bundle_features(tables, spec.days_before(day, TRAINING_DAYS - 1), day, links=links) \
+            .join(label, "session_id").write.parquet(path)
+        _stored[key] = path
+    return spark.read.parquet(_stored[key])
 
 
-def fit(tables: Tables, day: date, preset: model.BoostedPreset) -> tuple[model.IntentModel, DataFrame]:
-    data = training_data(tables, day)
-    return model.train(data, preset), data
+def training_data(tables: Tables, day: date) -> DataFrame:
+    """Model inputs of labelled anchors over the training days, split into train, tune and test."""
+    key = _key(tables.spark, tables.base, day, "training data")
+    if key not in _stored:
+        path = storage.new_folder(tables.spark, "training-data")
+        model.split_sessions(features.derive_model_features(training_bundles(tables, day))).write.parquet(path)
+        _stored[key] = path
+    return tables.spark.read.parquet(_stored[key])
+
+
+def train_and_save(spark: SparkSession, base: str, day: date, preset: model.BoostedPreset) -> model.IntentModel:
+    """Trains and saves a model, after logging how many rows each class has."""
+    data = training_data(Tables(spark, base), day)
+    for r in model.class_counts(data).orderBy("split", "label").collect():
+        log.info("training %s: split %s, label %s: %s rows", preset.name, r["split"], r["label"], r["rows"])
+    fitted = model.train(data, preset)
+    path = storage.new_folder(spark, f"model-{preset.name}")
+    fitted.save(path)
+    _stored[_key(spark, base, day, preset.name)] = path
+    return fitted
 
 
 def trained_model(spark: SparkSession, base: str, day: date, preset: model.BoostedPreset) -> model.IntentModel:
     """The saved model for these inputs, trained and saved on first use."""
-    key = (base, preset.name, day)
-    path = _saved_models.get(key)
-    if path is None or not storage.exists(spark, path):
-        fitted, _ = fit(Tables(spark, base), day, preset)
-        path = storage.new_folder(spark, f"model-{preset.name}")
-        fitted.save(path)
-        _saved_models[key] = path
-    return model.IntentModel.load(spark, path)
+    key = _key(spark, base, day, preset.name)
+    if key not in _stored:
+        train_and_save(spark, base, day, preset)
+    return model.IntentModel.load(spark, _stored[key])
 
 
 def train_and_report(spark: SparkSession, base: str, day: date, preset: model.BoostedPreset) -> DataFrame:
     """Trains, saves and reports a model: per evaluated split, rows, AUC, log loss, accuracy and threshold."""
-    tables = Tables(spark, base)
-    data = training_data(tables, day)
-    counts = model.class_counts(data).orderBy("split", "label").collect()
-    spark.sparkContext.setJobDescription(
-        "class counts before training: " + ", ".join(f"{r['split']}/{r['label']}={r['rows']}" for r in counts))
-    fitted = model.train(data, preset)
-    path = storage.new_folder(spark, f"model-{preset.name}")
-    fitted.save(path)
-    _saved_models[(base, preset.name, day)] = path
-    return model.split_report(fitted, data)
+    fitted = train_and_save(spark, base, day, preset)
+    return model.split_report(fitted, training_data(Tables(spark, base), day))
 
 
-def score_anchors(spark: SparkSession, tables: Tables, fitted: model.IntentModel, day: date) -> DataFrame:
-    """Calibrated probability of every anchor of the day."""
-    inputs = daily.model_inputs(tables, day, day)
-    return fitted.score(inputs).select("session_id", "intention_prob", "intention")
+def publish_blend(spark: SparkSession, base: str, day: date, path: str) -> model.BlendedModel:
+    """Chooses the blend of main model and challenger on the tuning split, saves it and loads the copy."""
+    tune = training_data(Tables(spark, base), day).where("split = 'tune'")
+    blend = model.BlendedModel.choose(trained_model(spark, base, day, model.MAIN),
+                                      trained_model(spark, base, day, model.CHALLENGER), tune)
+    blend.save(path)
+    return model.BlendedModel.load(spark, path)
 
 
 def score_day(spark: SparkSession, tables: Tables, fitted: model.IntentModel, day: date, table_path: str) -> DataFrame:
     """Daily job: scores the day's anchors, spreads each probability to its linked sessions and stores them."""
-    anchors = score_anchors(spark, tables, fitted, day)
     links = daily.session_links(tables, day, day)
+    anchors = fitted.score(daily.model_inputs(tables, day, day, links))
     scores = scoring.propagate_scores(links, anchors.select("session_id", F.col("intention_prob").alias("p")),
                                       fitted.threshold, day)
     return scoring.write_session_scores(spark, scores, table_path, day)
@@ -120,8 +143,7 @@ def survey_validation(spark: SparkSession, base: str, day: date) -> DataFrame:
     Every answered session counts, however old, and is scored once, on its last day of browsing.
     """
     tables = Tables(spark, base)
-    main = trained_model(spark, base, day, model.MAIN)
-    challenger = trained_model(spark, base, day, model.CHALLENGER)
+    blend = publish_blend(spark, base, day, storage.new_folder(spark, "blend"))
     answers = (tables.survey_answers.where((F.col("survey_type") == "interview") & F.col("survey_intention").isNotNull())
                .select("session_id", F.col("survey_intention").alias("label")).distinct())
     browsed = tables.page_views.join(answers.select("session_id").distinct(), "session_id", "left_semi")
@@ -130,21 +152,11 @@ def survey_validation(spark: SparkSession, base: str, day: date) -> DataFrame:
     found = materialize(inputs.join(answers, "session_id"))
     last = found.groupBy("session_id", "label").agg(F.max("day").alias("day"))
     answered = materialize(found.join(last, ["session_id", "label", "day"]))
-    a = main.score(answered).select("day", "session_id", "label", F.col("intention_prob").alias("a"),
-                                     F.col("intention").alias("main"))
-    b = challenger.score(answered).select("day", "session_id", F.col("intention_prob").alias("b"),
-                                           F.col("intention").alias("challenger"))
-    both = materialize(a.join(b, ["day", "session_id"]))
-    tune = training_data(tables, day).where(F.col("split") == "tune")
-    ta = main.score(tune).select("day", "session_id", "label", F.col("intention_prob").alias("a"))
-    tb = challenger.score(tune).select("day", "session_id", F.col("intention_prob").alias("b"))
-    best = evaluation.best_blend(ta.join(tb, ["day", "session_id"]), "a", "b").where("is_best = 1").first()
-    weight, threshold = (best["weight"], best["threshold"]) if best else (0.5, 0.5)
-    blended = evaluation.blend_scores(both, weight, threshold)
-    out = None
-    for name, pred in (("main", F.col("main")), ("challenger", F.col("challenger")), ("blend", F.col("predicted"))):
-        rep = evaluation.class_report(blended, pred).where(F.col("class").isin("0", "1"))
-        rep = rep.select(F.lit(name).alias("model"), "class", "precision", "recall", "f1", "support")
-        out = rep if out is None else out.unionByName(rep)
-    return out
-
+    scored = materialize(blend.score(answered))
+    classes = {"main": (F.col("main") >= blend.main.threshold).cast("int"),
+               "challenger": (F.col("challenger") >= blend.challenger.threshold).cast("int"),
+               "blend": F.col("predicted")}
+    reports = [evaluation.class_report(scored, pred).where(F.col("class").isin("0", "1"))
+               .select(F.lit(name).alias("model"), "class", "precision", "recall", "f1", "support")
+               for name, pred in classes.items()]
+    return reduce(DataFrame.unionByName, reports)

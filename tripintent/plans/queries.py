@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripintent import spec
 from tripintent.operators import analysis, bundles, cleaning, dimensions, enrich, features, labels, linking, sampling
-from tripintent.operators import model
+from tripintent.operators import model, scoring
 from tripintent.plans import daily, modelling
 from tripintent.sources import ingest, schemas, sinks, storage
 from tripintent.sources.tables import Tables, table_path
@@ -235,7 +235,7 @@ def attach_user_flags(spark: SparkSession, base: str) -> DataFrame:
     """Value tiers and membership bands of each cleaned view of the last seven days."""
     t = _tables(spark, base)
     views = _clean(t, WEEK_START, D).select("session_id", "event_id", "day", "user_key", "user_id").distinct()
-    return enrich.attach_user_flags(views, t.user_snapshots, spec.days_before(D, 3))
+    return enrich.attach_user_flags(views, t.user_snapshots, spec.MEMBER_FLOOR)
 
 
 def travel_distance(spark: SparkSession, base: str) -> DataFrame:
@@ -370,79 +370,108 @@ def survey_feature_correlations(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- event and bundle features
 
-def _dims(t: Tables) -> features.Dimensions:
-    return features.Dimensions(
-        hotels=t.hotels, hotel_areas=t.hotel_areas, rooms=t.rooms, calendar=t.calendar, searches=t.searches,
-        channel_touches=t.channel_touches, order_events=t.order_events, stays=t.stays,
-        user_snapshots=t.user_snapshots, page_views=t.page_views)
-
-
-def _enriched(t: Tables, first, last) -> DataFrame:
-    return features.event_features(_clean(t, first, last), _dims(t), first, last)
-
-
 def build_event_features(spark: SparkSession, base: str) -> DataFrame:
     """Daily job: writes the run day's cleaned hotel views with every enrichment column; returns them."""
     t = _tables(spark, base)
     return daily.build_event_features(spark, t, D, storage.new_folder(spark, "event_features"))
 
 
-def _bundle_rollup(t: Tables, fn) -> DataFrame:
+def _linked_events(t: Tables, parts: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """The run day's links and the linked sessions' views with the parts of the enrichment a roll-up needs."""
     links = _links(t)
-    events = _enriched(t, WINDOW_START, D)
-    return _anchor_rows(fn(links, events))
+    return links, daily.event_features(t, WINDOW_START, D, parts, links)
+
+
+def _bundle_maxima_and_sums(t: Tables, parts: tuple[str, ...], measures: dict) -> DataFrame:
+    links, events = _linked_events(t, parts)
+    rolled = bundles.rollup_measures(links, events, measures).select("day", "session_id", *measures)
+    return _anchor_rows(bundles.with_anchors(links, rolled))
 
 
 def bundle_flag_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per anchor: sums of the hotel, city, area, room, search, channel, order and cross-business flags."""
-    t = _tables(spark, base)
-    measures = {f"{n}_cnt": ("sum", F.sum(n)) for n in features.COUNTED_FLAGS}
-    return _bundle_rollup(t, lambda links, ev: bundles.with_anchors(
-        links, bundles.rollup_measures(links, ev, measures).drop("session_cnt")))
+    parts = ("hotel", "room", "search", "channel", "order", "cross")
+    return _bundle_maxima_and_sums(_tables(spark, base), parts, features.flag_counts())
 
 
 def bundle_user_flags(spark: SparkSession, base: str) -> DataFrame:
     """Per anchor: the maximum of each user profile, value, membership and persona flag."""
-    t = _tables(spark, base)
-    measures = {n: ("max", F.max(n)) for n in features.USER_FAMILY}
-    return _bundle_rollup(t, lambda links, ev: bundles.with_anchors(
-        links, bundles.rollup_measures(links, ev, measures).drop("session_cnt")))
+    return _bundle_maxima_and_sums(_tables(spark, base), ("user",), features.user_flags())
 
 
 def bundle_order_flags(spark: SparkSession, base: str) -> DataFrame:
     """Per anchor: the maximum of calendar, hotel, city, area, room, search, channel and cross flags on order rows."""
-    t = _tables(spark, base)
-    o = F.col("is_order") == 1
-    measures = {f"order_{n}": ("max", F.max(F.when(o, F.col(n)).otherwise(F.lit(0)))) for n in features.ORDER_ROW_FLAGS}
-    names = list(measures)
-    return _bundle_rollup(t, lambda links, ev: bundles.with_anchors(
-        links, bundles.rollup_measures(links, ev, measures).drop("session_cnt"), zero=names))
+    parts = ("calendar", "hotel", "room", "search", "channel", "order", "cross")
+    flags = features.order_flags()
+    return _bundle_maxima_and_sums(_tables(spark, base), parts, flags).fillna(0, subset=list(flags))
 
 
 def bundle_order_measures(spark: SparkSession, base: str) -> DataFrame:
     """Per anchor: mean lead and distance, holiday-night share, and lead and distance of ordered views."""
-    return _bundle_rollup(_tables(spark, base), features.bundle_order_measures)
+    t = _tables(spark, base)
+    links, events = _linked_events(t, ("order", "distance"))
+    return _anchor_rows(features.bundle_order_measures(links, storage.materialize(events), daily.stay_nights(t, D, D)))
 
 
-def _bundle_features(t: Tables, first, last) -> DataFrame:
-    return daily.bundle_features(t, first, last)
+def build_bundle_features(spark: SparkSession, base: str) -> DataFrame:
+    """Daily job: writes the 166 bundle features of each anchor session of the run day; returns them."""
+    t = _tables(spark, base)
+    return daily.build_bundle_features(spark, t, D, storage.new_folder(spark, "bundle_features"))
 
 
-def build_bundle_features(spark: SparkSession, base: str) -> DataFrame:
-    """Daily job: writes the 166 bundle features of each anchor session of the run day; returns them.
+def bundle_features_multiday(spark: SparkSession, base: str) -> DataFrame:
+    """The 166 bundle features of every anchor of the last week, computed in one job from stored events.
 
-    The window's event features are first stored by day, as the daily event feature job keeps
-    them, and the roll-up reads that table.
+    Each day's rows equal those of the daily job.
     """
     t = _tables(spark, base)
-    warehouse = storage.new_folder(spark, "warehouse")
-    daily.write_event_features(spark, t, WINDOW_START, D, f"{warehouse}/event_features")
-    return daily.build_bundle_features(spark, t, D, f"{warehouse}/bundle_features", f"{warehouse}/event_features")
+    stored = storage.new_folder(spark, "event_features")
+    daily.write_event_features(spark, t, spec.days_before(WEEK_START, spec.WINDOW_DAYS - 1), D, stored)
+    return daily.bundle_features(t, WEEK_START, D, stored)
 
 
 def derive_model_features(spark: SparkSession, base: str) -> DataFrame:
     """The run day's bundle features with the 98 derived model features added."""
-    return features.derive_model_features(_bundle_features(_tables(spark, base), D, D))
+    return daily.model_inputs(_tables(spark, base), D, D)
+
+
+def training_feature_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Every bundle feature's correlation with the training label, to find useless and leaking inputs."""
+    rows = modelling.training_bundles(_tables(spark, base), D)
+    names = [c for c in rows.columns if c not in model.ID_COLUMNS]
+    return analysis.label_correlations(rows, names)
+
+
+# ---------------------------------------------------------------- production chain
+
+def score_day_table(spark: SparkSession, base: str) -> DataFrame:
+    """Daily job: scores the run day's stored bundles with the published model; returns the stored scores.
+
+    The scoring step runs twice, as after a repeated start, and leaves one set of rows.
+    """
+    t = _tables(spark, base)
+    warehouse = storage.new_folder(spark, "warehouse")
+    daily.score_days(spark, t, t.published_model, D, D, warehouse, "daily")
+    return daily.score_stored_day(spark, t.published_model, D, warehouse)
+
+
+def _labelled_week(t: Tables) -> str:
+    warehouse = storage.new_folder(t.spark, "warehouse")
+    daily.score_days(t.spark, t, t.published_model, WEEK_START, D, warehouse, "week", restate=True)
+    return warehouse
+
+
+def run_week_chain(spark: SparkSession, base: str) -> DataFrame:
+    """Runs features, links, scores and both restatements for seven days in order; reports the stored labels."""
+    return daily.label_summary(spark, _labelled_week(_tables(spark, base)))
+
+
+def intent_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Daily funnel from visit to stay for leisure, necessary and unlabelled traffic of the last week."""
+    warehouse = _labelled_week(_tables(spark, base))
+    traffic = sinks.read_table(spark, f"{warehouse}/labelled_traffic", scoring.TRAFFIC_SCHEMA)
+    orders = sinks.read_table(spark, f"{warehouse}/labelled_orders", scoring.ORDER_SCHEMA)
+    return analysis.intent_funnel(traffic, orders, WEEK_START, D)
 
 
 # ---------------------------------------------------------------- model
@@ -459,6 +488,15 @@ def train_challenger_model(spark: SparkSession, base: str) -> DataFrame:
     return modelling.train_and_report(spark, base, D, model.CHALLENGER)
 
 
+def publish_blend(spark: SparkSession, base: str) -> DataFrame:
+    """Blends the main model and the challenger, saves the blend and scores the tuning and test rows with the copy."""
+    blend = modelling.publish_blend(spark, base, D, storage.new_folder(spark, "blend"))
+    rows = modelling.training_data(_tables(spark, base), D).where(F.col("split").isin("tune", "test"))
+    return blend.score(rows).select(
+        "session_id", "day", "split", "label", "main", "challenger", F.lit(blend.weight).alias("weight"),
+        F.lit(blend.threshold).alias("threshold"), "blended", "predicted")
+
+
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     """Gain share of every input of the main classifier, ranked."""
     _tables(spark, base)

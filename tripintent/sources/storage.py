@@ -52,6 +52,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Length and latest change of the files at ``path``: differs once its data is replaced."""
+    fs, hpath = _fs_path(spark, path)
+    files = list(fs.listStatus(hpath))
+    return sum(f.getLen() for f in files), max((f.getModificationTime() for f in files), default=0)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder this run created itself (staging output); never called on caller paths."""
     fs, hpath = _fs_path(spark, path)

@@ -76,6 +76,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "survey_answers": _schema(
         ("session_id", S), ("survey_type", S), ("survey_intention", I), ("answered_at", TS),
     ),
+    "published_model": _schema(
+        ("feature", S), ("cut", DBL), ("below", DBL), ("above", DBL), ("missing", DBL),
+    ),
 }
 
 

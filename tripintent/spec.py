@@ -15,6 +15,9 @@ RUN_DAY = date(2026, 5, 31)
 # Length of the linking, roll-up and restatement window in days (the run day and the 30 before it).
 WINDOW_DAYS = 31
 
+# First day whose user snapshots carry membership and persona; earlier views read this day's snapshot.
+MEMBER_FLOOR = date(2026, 5, 28)
+
 
 def days_before(day: date, n: int) -> date:
     return day - timedelta(days=n)

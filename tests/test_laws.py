@@ -107,12 +107,41 @@ def test_bundle_features_agree_with_parts(spark, base):
         for r in part(spark, base).collect():
             row = b[r["session_id"]]
             for k, v in r.asDict().items():
+                if part is q.bundle_page_stats and k.startswith("search_"):
+                    k = k.replace("search_", "search_page_")  # search_cnt counts views that came from a search
                 if isinstance(v, float):
                     assert math.isclose(row[k], v, rel_tol=1e-9, abs_tol=1e-9)
                 else:
                     assert row[k] == v, (k, row[k], v)
 
 
+def test_flag_roll_ups_agree_with_reference_sums(spark, base):
+    con = compare.duck(base)
+    con.execute(f"CREATE TABLE links AS {oracles.reference_sql('build_session_links')}")
+    sql = """
+        WITH ev AS (
+            SELECT DISTINCT session_id, day, user_key, user_id, goods_id, poi_id, checkin_day, device_id, checkin_city,
+                page_type, stay_ms, event_id, attrs['query_id'] AS query_id, event_time
+            FROM page_views WHERE line = 'hotel' AND location_type = 1 AND event_id NOT IN ('', 'NULL')
+                AND day BETWEEN DATE '2026-05-01' AND DATE '2026-05-31'),
+        star AS (SELECT poi_id, max((star_level = 5)::int) AS is_star5 FROM hotels WHERE poi_type = 1 GROUP BY 1),
+        age AS (SELECT day, user_key, max(coalesce((age_range IN (5, 6, 7))::int, 0)) AS is_young
+                FROM user_snapshots GROUP BY ALL),
+        placed AS (SELECT DISTINCT day, session_id, poi_id, goods_id, 1 AS is_order FROM order_events
+                   WHERE is_order = 1 AND event_id NOT IN ('', 'NULL') AND goods_id > 0),
+        rich AS (SELECT ev.session_id, is_star5, is_young, coalesce(is_order, 0) AS is_order FROM ev
+                 LEFT JOIN star USING (poi_id) LEFT JOIN age USING (day, user_key)
+                 LEFT JOIN placed USING (day, session_id, poi_id, goods_id))
+        SELECT l.session_id, sum(is_star5)::bigint, max(is_young), coalesce(max(is_star5 * is_order), 0), sum(is_order)::bigint
+        FROM links l LEFT JOIN rich r ON r.session_id = l.related_session_id GROUP BY 1"""
+    want = {r[0]: r[1:] for r in con.execute(sql).fetchall()}
+    counts = {r["session_id"]: r for r in q.bundle_flag_counts(spark, base).collect()}
+    users = {r["session_id"]: r["is_young"] for r in q.bundle_user_flags(spark, base).collect()}
+    ordered = {r["session_id"]: r["is_star5"] for r in q.bundle_order_flags(spark, base).collect()}
+    got = {s: (c["star5_cnt"], users[s], ordered[s], c["order_cnt"]) for s, c in counts.items()}
+    assert got == want and any(v[2] for v in want.values())
+
+
 def test_derived_features_add_98_columns(spark, base):
     b = q.build_bundle_features(spark, base)
     d = q.derive_model_features(spark, base)

@@ -159,3 +159,13 @@ def test_trip_tag_takes_first_value(spark):
 def test_days_before():
     from tripintent import spec
     assert spec.days_before(date(2026, 5, 31), 30) == date(2026, 5, 1)
+
+
+def test_landmark_names_are_text_and_may_hold_braces(spark):
+    from tripintent.operators.dimensions import scenic_landmarks
+    scenic = "'landmark_type':'scenic'"
+    # Made-up lists: a name with braces, one with an apostrophe (no valid JSON), a number and an empty name.
+    lists = [f"[{{'landmark_name':'Gate {{East}}',{scenic}}}, {{'landmark_name':'King's Hill',{scenic}}}]",
+             f"[{{'landmark_name':5,{scenic}}}, {{'landmark_name':'',{scenic}}}, {{'landmark_name':' 50% Hill',{scenic}}}]", None]
+    areas = spark.createDataFrame([(1, x) for x in lists], "is_scenic_area int, landmarks string")
+    assert {r[0] for r in scenic_landmarks(areas).collect()} == {"Gate {East}", " 50% Hill"}

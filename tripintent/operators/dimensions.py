@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripintent import spec
 from tripintent.functions.columns import flag
@@ -144,23 +143,22 @@ def stay_history(stays: DataFrame, calendar: DataFrame, day: date) -> DataFrame:
     return stay_history_by_day(stays, calendar, day, day).drop("day")
 
 
-LANDMARK_SCHEMA = T.StructType([
-    T.StructField("landmark_name", T.StringType()),
-    T.StructField("landmark_type", T.StringType()),
-])
-
-
 def scenic_landmarks(hotel_areas: DataFrame) -> DataFrame:
     """Distinct scenic landmark names listed for scenic areas.
 
     The landmark list is written with single quotes. Each object is cut out, its quotes are
     turned into double quotes and it is parsed as JSON on its own; an object that is not valid
-    JSON is skipped. Names are kept exactly as written.
+    JSON with text fields is skipped. Names are kept exactly as written, braces included.
     """
-    objects = F.regexp_extract_all(F.col("landmarks"), F.lit(r"(\{[^{}]*\})"), 1)
+    # An object ends at the brace before the next object or the end of the list.
+    objects = F.regexp_extract_all(F.col("landmarks"), F.lit(r"(?s)(\{.*?\})\s*(?=,\s*\{|\]|$)"), 1)
     parsed = (hotel_areas.where(F.col("is_scenic_area") == 1)
               .select(F.explode(objects).alias("obj"))
-              .select(F.from_json(F.regexp_replace("obj", "'", '"'), LANDMARK_SCHEMA,
-                                  {"mode": "PERMISSIVE"}).alias("lm")))
-    return (parsed.where((F.col("lm.landmark_type") == "scenic") & (F.col("lm.landmark_name") != ""))
-            .select(F.col("lm.landmark_name").alias("landmark_name")).distinct())
+              .select(F.try_parse_json(F.regexp_replace("obj", "'", '"')).alias("lm")))
+
+    def text(field: str) -> Column:
+        value = F.try_variant_get("lm", f"$.{field}", "variant")
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get("lm", f"$.{field}", "string"))
+
+    names = parsed.select(text("landmark_name").alias("landmark_name"), text("landmark_type").alias("landmark_type"))
+    return names.where("landmark_type = 'scenic' AND landmark_name <> ''").select("landmark_name").distinct()

@@ -50,7 +50,7 @@ def test_a_chain_stopped_at_any_step_resumes_to_the_same_labels(spark, monkeypat
     def stop(*_):
         raise RuntimeError("stopped")
 
-    for step in ("build_session_links", "build_bundle_features", "score_stored_day", "restate_traffic", "restate_orders"):
+    for step in ("write_session_links", "write_bundle_features", "score_stored_day", "restate_traffic", "restate_orders"):
         with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
             m.setattr(daily, step, stop)
             daily.score_days(spark, t, t.published_model, first, D, stopped, "run", restate=True)

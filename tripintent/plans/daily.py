@@ -214,29 +214,37 @@ def _run_steps(spark: SparkSession, warehouse: str, run_id: str, day: date, step
             _mark(spark, marker)
 
 
+def write_session_links(spark: SparkSession, tables: Tables, first: date, last: date, table_path: str) -> None:
+    """Writes the links of every run day of [first, last] in one job, replacing those days."""
+    days = [spec.days_before(last, k) for k in range((last - first).days + 1)]
+    sinks.staged_overwrite(spark, session_links(tables, first, last), table_path, ["day"], SESSION_LINKS_SCHEMA, days)
+
+
+def write_bundle_features(spark: SparkSession, tables: Tables, first: date, last: date, warehouse: str) -> None:
+    """Writes the bundle features of every run day of [first, last] in one job from the stored events and links."""
+    links = sinks.read_table(spark, f"{warehouse}/session_links", SESSION_LINKS_SCHEMA)
+    links = links.where(F.col("day").between(F.lit(first), F.lit(last)))
+    df = bundle_features(tables, first, last, f"{warehouse}/event_features", links)
+    sinks.overwrite_partitions(df, f"{warehouse}/bundle_features", ["day"])
+
+
 def score_days(spark: SparkSession, tables: Tables, rules: DataFrame, first: date, last: date, warehouse: str,
                run_id: str, restate: bool = False) -> None:
     """Runs the production chain for each day of [first, last] in order, resumable by step.
 
-    A day writes its event features, session links, bundle features and session scores, each as one
-    partition, and with ``restate`` then rewrites the last 31 days of the labelled traffic and orders.
-    The event features that the first day's window needs besides its own are written once, up front.
+    Event features, session links and bundle features don't depend on earlier scores, so one job each
+    writes them for all days. Every day then stores its session scores and, with ``restate``, rewrites the
+    last 31 days of the labelled traffic and orders.
     """
-    events, links = f"{warehouse}/event_features", f"{warehouse}/session_links"
-    before = spec.days_before(first, 1)
     start = spec.days_before(first, spec.WINDOW_DAYS - 1)
-    _run_steps(spark, warehouse, run_id, before, [
-        ("event_features", lambda: write_event_features(spark, tables, start, before, events))])
+    _run_steps(spark, warehouse, run_id, last, [
+        ("event_features", lambda: write_event_features(spark, tables, start, last, f"{warehouse}/event_features")),
+        ("session_links", lambda: write_session_links(spark, tables, first, last, f"{warehouse}/session_links")),
+        ("bundle_features", lambda: write_bundle_features(spark, tables, first, last, warehouse)),
+    ])
     for back in range((last - first).days, -1, -1):
         day = spec.days_before(last, back)
-        steps = [
-            ("event_features", lambda: build_event_features(spark, tables, day, events)),
-            ("session_links", lambda: build_session_links(spark, tables, day, links)),
-            ("bundle_features", lambda: build_bundle_features(
-                spark, tables, day, f"{warehouse}/bundle_features", events,
-                sinks.read_table(spark, links, SESSION_LINKS_SCHEMA).where(F.col("day") == F.lit(day)))),
-            ("session_scores", lambda: score_stored_day(spark, rules, day, warehouse)),
-        ]
+        steps = [("session_scores", lambda: score_stored_day(spark, rules, day, warehouse))]
         if restate:
             steps += [("labelled_traffic", lambda: restate_traffic(spark, tables, day, warehouse)),
                       ("labelled_orders", lambda: restate_orders(spark, tables, day, warehouse))]

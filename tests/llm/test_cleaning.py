@@ -35,7 +35,7 @@ def test_repeated_strings(spark, monkeypatch, group):
 
 @pytest.mark.parametrize("least", [1, 4])
 def test_repeated_lines(spark, least):
-    rng, lines = random.Random(3), ["a", "b b", "c c c", "d d d d", "", " "]
+    rng, lines = random.Random(3), ["a", "b b", "c c c", "d d d d", "", " ", "e\te\te\te", "    }", "f  f\u00a0\r", "\t\u3000"]
     rows = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randint(0, 12)))) for i in range(40)] + [(50, None)]
     first, runs = {}, []
     texts = [[(k, x) for k, x in enumerate((t or "").split("\n")) if x.strip()] for _, t in rows]
@@ -43,7 +43,7 @@ def test_repeated_lines(spark, least):
         for i in range(len(text)):
             for j in range(i + 1, len(text) + 1):
                 run = tuple(x for _, x in text[i:j])
-                if sum(x.count(" ") + 1 for x in run) >= least:
+                if sum(len(x.split()) for x in run) >= least:
                     runs.append((d, text[i:j], first.setdefault(run, (d, i)) != (d, i)))
     gone = {(d, k) for d, run, later in runs if later for k, _ in run}
     expected = {i: None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if (d, k) not in gone) for d, (i, t) in enumerate(rows)}

@@ -18,19 +18,26 @@ from tripintent.sources.storage import materialize
 
 #: A document is known by hashes of its id and its text.
 DOC = ("doc_hash", "text_hash")
+#: Unicode white space, inside a regular expression's brackets.
+SPACE = r"\s\x85\p{Z}"
 
 
 def _doc_hashes() -> list[Column]:
     return [F.xxhash64(F.lit("doc"), "doc_id").alias(DOC[0]), F.xxhash64("text").alias(DOC[1])]
 
 
+def _words(line: str) -> Column:
+    """Runs of anything but white space in a line that has one: each becomes one character, without an array of them."""
+    return F.length(F.regexp_replace(line, rf"(?:^[{SPACE}]+)?[^{SPACE}]+[{SPACE}]*", "w"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines with a word that occur at least twice: the document, at (place among its lines with a word),
-    line_no (place among all), words (parts between single spaces) and rank (equal for equal lines)."""
+    line_no (place among all), words (parts between white space) and rank (equal for equal lines)."""
     parts = F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(i.alias("line_no"), x.alias("line")))
-    lines = (docs.select("doc_id", *_doc_hashes(), F.posexplode(F.filter(parts, lambda p: F.trim(p["line"]) != "")).alias("at", "p"))
+    lines = (docs.select("doc_id", *_doc_hashes(), F.posexplode(F.filter(parts, lambda p: p["line"].rlike(f"[^{SPACE}]"))).alias("at", "p"))
              .select("doc_id", *DOC, "at", "p.line_no",
-                     (F.length("p.line") - F.length(F.replace("p.line", F.lit(" "), F.lit(""))) + 1).alias("words"),
+                     _words("p.line").alias("words"),
                      F.xxhash64("p.line").alias("line_a"), F.hash("p.line").alias("line_b")))
     twice = lines.groupBy("line_a", "line_b").count().where("count > 1").drop("count")
     return materialize(_numbered(twice, ["line_a", "line_b"]).join(lines, ["line_a", "line_b"])

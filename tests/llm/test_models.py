@@ -10,7 +10,7 @@ from tripintent.llm.boosting import fit
 from tripintent.llm.chain_field import ChainField
 from tripintent.llm.chats import ChatTemplate, chat_digests, escape, format_chats, unescape
 from tripintent.llm.quality import fit_quality, judge_quality
-from tripintent.llm.toxicity import fit_toxicity, score_toxicity
+from tripintent.llm.toxicity import fit_toxicity, score_toxicity, without_copies
 
 
 @given(st.text(alphabet="<\\|im_\na>"), st.text(alphabet="<\\|im_\na>"))
@@ -69,3 +69,16 @@ def test_held_out_documents_are_judged_right(spark):
     assert kept == {i: i < 800 and i % 5 != 1 for i in kept} and len(kept) == 802
     assert fit_quality(docs, labels.limit(0)) is None
     assert score_toxicity(docs, fit_toxicity(docs, labels.limit(0))).count() == 802
+
+
+def test_only_copies_are_left_out_of_the_toxicity_sample(spark):
+    rng = np.random.default_rng(4)
+    # Made-up texts that end in the same long word; "vile" stands for insults.
+    words = lambda n, odd: ["vile" if odd and k % 9 == 0 else "".join(rng.choice(list("aeionrst"), 6)) for k in range(n)]
+    texts = [" ".join([*words(60, i % 4 == 0), "allrightsreserved"]) for i in range(400)]
+    folded = [t.encode().split() for t in texts]
+    near = [[*t[:30], b"changed", *t[31:]] for t in folded[:50]]
+    assert [i for i, _ in without_copies([*folded, *folded[:50], *near, [], [b"one"], []])] == [*range(400), 500, 501]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    assert all((r.score >= 0.5) == (r.row.doc_id % 4 == 0) for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect())

@@ -8,10 +8,12 @@ small logistic model turns a document's tags into its score.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from tripintent.llm.encode import in_slices
 
 #: Lengths in bytes of word beginnings that may tell as much as whole words do, whatever ending follows.
 STEMS = (8, 7, 6, 5, 4)
+#: Odd factors that put hashes in a different order each.
+_ORDERS = np.random.default_rng(1).integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def forms(word: bytes) -> list[bytes]:
@@ -96,6 +100,28 @@ def telling_words(texts: list[list[bytes]], toxic: np.ndarray, share: float = 0.
     return out
 
 
+def sketch(words: list[bytes]) -> np.ndarray:
+    """MinHash over all runs of three words: the share of equal places is about the share of runs two texts have in common."""
+    if not words:
+        return np.zeros(len(_ORDERS), np.uint32)
+    x = np.pad(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), (0, 2))
+    runs = x[:-2] * _ORDERS[0] + x[1:-1] * _ORDERS[1] + x[2:]
+    return np.array([(runs * k).min() >> np.uint64(16) for k in _ORDERS]).astype(np.uint32)
+
+
+def without_copies(texts: Iterable[list[bytes]], alike: float = 0.5) -> Iterator[tuple[int, list[bytes]]]:
+    """Number and words of each text that shares less than ``alike`` of its runs of words with every one before it."""
+    seen, n = np.empty((256, len(_ORDERS)), np.uint32), 0
+    for i, words in enumerate(texts):
+        own = sketch(words)
+        if n and np.count_nonzero(seen[:n] == own, axis=1).max() >= alike * len(own):
+            continue
+        if n == len(seen):
+            seen = np.concatenate([seen, np.empty_like(seen)])
+        seen[n], n = own, n + 1
+        yield i, words
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 25, ridge: float = 1.0) -> np.ndarray:
     """Newton's method; the constant isn't held back."""
     w, hold = np.zeros(x.shape[1]), ridge * np.diag([1e-6, *[1.0] * (x.shape[1] - 1)])
@@ -118,10 +144,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, tagged:
     known = labels.where("toxic is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(sample).select("toxic", "text").collect()
-    # Copies would make any rare word of a toxic text look telling; they share their longest word.
-    apart = {max(fold(r.text or ""), key=lambda w: (len(w), w), default=b""): r for r in rows}
+    # Copies, changed a little or not, would make any rare word of a toxic text look telling.
     one: dict[bytes, bytes] = {}  # equal words share one object, which keeps the sample small in memory
-    texts, y = [[one.setdefault(w, w) for w in fold(r.text or "")] for r in apart.values()], np.array([float(r.toxic) for r in apart.values()])
+    apart = {i: [one.setdefault(w, w) for w in words] for i, words in without_copies(fold(r.text or "") for r in rows)}
+    texts, y = list(apart.values()), np.array([float(rows[i].toxic) for i in apart])
     marks = telling_words(texts, y > 0)
     # Words with a telling beginning are one word to the field, so it knows endings it never saw.
     stem = {w: next((f for f in reversed(forms(w)) if f in marks), w) for t in texts[:tagged] for w in t}

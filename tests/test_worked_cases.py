@@ -169,3 +169,16 @@ def test_landmark_names_are_text_and_may_hold_braces(spark):
              f"[{{'landmark_name':5,{scenic}}}, {{'landmark_name':'',{scenic}}}, {{'landmark_name':' 50% Hill',{scenic}}}]", None]
     areas = spark.createDataFrame([(1, x) for x in lists], "is_scenic_area int, landmarks string")
     assert {r[0] for r in scenic_landmarks(areas).collect()} == {"Gate {East}", " 50% Hill"}
+
+
+def test_broad_labels_use_the_broad_text_rules(spark, monkeypatch):
+    from tripintent.plans import queries
+    # Made-up reviews.
+    bodies = ["Here for the written test.", "Rested after the exam.", "Close to the exam.", "Near the hospital."]
+    rows = spark.createDataFrame([(i, i, f"s{i}", date(2026, 5, 1), date(2026, 5, 2), b, None) for i, b in enumerate(bodies)],
+                                 "review_id long, order_id long, session_id string, order_day date, checkin_day date, body string, tags string")
+    calendar = spark.createDataFrame([], "day date, is_holiday int, is_festival int, day_of_week int")
+    monkeypatch.setattr(queries, "_tables", lambda *_: type("Made", (), {"calendar": calendar}))
+    monkeypatch.setattr(queries, "_review_rows", lambda _: rows)
+    got = {r["session_id"]: r["scene"] for r in queries.build_training_labels_broad(spark, "").collect()}
+    assert got == {"s0": "exam", "s2": "exam", "s3": "medical"}

@@ -343,10 +343,11 @@ def build_training_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_training_labels_broad(spark: SparkSession, base: str) -> DataFrame:
-    """The broad training label set: looser tag rules and share-based sampling in both rounds."""
+    """The broad training label set: looser tag and text rules and share-based sampling in both rounds."""
     t = _tables(spark, base)
     rows = _review_rows(t)
-    typed = labels.sample_date_types(labels.label_from_tags(rows), labels.label_from_text(rows), t.calendar)
+    texts = labels.label_from_text(rows, spec.BROAD_TEXT_RULES)
+    typed = labels.sample_date_types(labels.label_from_tags(rows), texts, t.calendar)
     return sampling.cap_share(sampling.sample_to_share(typed)).select(
         "session_id", "label", "scene", "source", "order_id", "review_id", "checkin_date_type", "order_date_type")
 

@@ -194,6 +194,15 @@ TEXT_RULES = (
     ("medical", 0, ("hospital", "clinic", "checkup", "medical"), ()),
     ("concert", 1, ("concert", "live show"), ()),
 )
+# Broad text rules: more kinds of exams; stays after an exam don't count as exam trips.
+BROAD_TEXT_RULES = (
+    ("exam", 0,
+     ("exam", "graduate admission", "civil service test", "provincial test", "college entrance", "test taker",
+      "test center", "written test", "test admission", "interview"),
+     ("college entrance is over", "finished the college entrance", "exam is over", "finished the exam",
+      "done with the exam", "after the exam", "sightseeing", "vacation", "getaway")),
+    *TEXT_RULES[1:],
+)
 TEXT_MIN_CHARS = 10
 TEXT_MAX_CHARS = 500
 

@@ -182,3 +182,14 @@ def test_broad_labels_use_the_broad_text_rules(spark, monkeypatch):
     monkeypatch.setattr(queries, "_review_rows", lambda _: rows)
     got = {r["session_id"]: r["scene"] for r in queries.build_training_labels_broad(spark, "").collect()}
     assert got == {"s0": "exam", "s2": "exam", "s3": "medical"}
+
+
+def test_bundles_of_many_days_cover_the_training_days(monkeypatch):
+    from tripintent.plans import queries
+    asked = {}
+    monkeypatch.setattr(queries, "_tables", lambda *_: None)
+    monkeypatch.setattr(queries.storage, "new_folder", lambda *_: "made")
+    monkeypatch.setattr(queries.daily, "write_event_features", lambda _, t, first, last, path: asked.update(events=(last - first).days + 1))
+    monkeypatch.setattr(queries.daily, "bundle_features", lambda t, first, last, path: asked.update(anchors=(last - first).days + 1))
+    queries.bundle_features_multiday(None, "")
+    assert asked == {"events": 75, "anchors": 45}

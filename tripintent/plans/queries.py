@@ -421,14 +421,15 @@ def build_bundle_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bundle_features_multiday(spark: SparkSession, base: str) -> DataFrame:
-    """The 166 bundle features of every anchor of the last week, computed in one job from stored events.
+    """The 166 bundle features of every anchor of the training days, computed in one job from stored events.
 
     Each day's rows equal those of the daily job.
     """
     t = _tables(spark, base)
     stored = storage.new_folder(spark, "event_features")
-    daily.write_event_features(spark, t, spec.days_before(WEEK_START, spec.WINDOW_DAYS - 1), D, stored)
-    return daily.bundle_features(t, WEEK_START, D, stored)
+    first = spec.days_before(D, modelling.TRAINING_DAYS - 1)
+    daily.write_event_features(spark, t, spec.days_before(first, spec.WINDOW_DAYS - 1), D, stored)
+    return daily.bundle_features(t, first, D, stored)
 
 
 def derive_model_features(spark: SparkSession, base: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from tripintent import spec
 from tripintent.operators import analysis, model, published
 from tripintent.plans import daily

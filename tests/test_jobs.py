@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from tripintent import spec
 from tripintent.operators import scoring
 from tripintent.plans import daily

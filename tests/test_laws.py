@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
-from conftest import data_dir
+from table_folders import data_dir
 from tripintent.plans import oracles
 from tripintent.plans import queries as q
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripintent.llm.archives import captures, page_of, read_records, write_archives
 from tripintent.llm.contamination import contaminated, find_passages
 from tripintent.llm.encode import tokenizer_path
+from tripintent.llm.fill_middle import fill_in_middle, restored
 from tripintent.llm.line_runs import drop_repeated_lines
 from tripintent.llm.packing import pack
+from tripintent.llm.phrases import collocations
 from tripintent.llm.quality import COUNTS, fit_quality, judge_quality
 from tripintent.llm.repeated_strings import remove_repeats
 from tripintent.llm.simhash import hex_fingerprint, near_duplicates
@@ -80,3 +83,24 @@ def repeated_strings(spark: SparkSession, base: str) -> DataFrame:
     found = remove_repeats(_table(spark, base, "documents").select("doc_id", "text"), length=400)
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filled_middles(spark: SparkSession, base: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with digests of the output and the restored text."""
+    found = fill_in_middle(_table(spark, base, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Writes all pages to web archives and reports each capture as read back and joined from its records."""
+    files = write_archives(_table(spark, base, "pages"), new_folder(spark, "archives"))
+    found = captures(read_records(spark, files, payloads=False))
+    page = F.url_decode(F.regexp_extract("metadata.text", r"(?m)^page: (\S+)", 1)).cast("long")
+    return found.select(page.alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+                        page_of(F.col("refers_to")).cast("long").alias("refers_to"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words in each language of the documents."""
+    return collocations(_table(spark, base, "documents"))

@@ -50,7 +50,7 @@ class Words:
         self.names = coded.dictionary
         self.known = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.names.to_pylist()], np.uint64)
         self.hashes = self.known[self.index]
-        breaks = np.cumsum(kinds == 2, dtype=np.int64)[edges[::2]]
+        breaks = np.cumsum(kinds == 2, dtype=np.int32)[edges[::2]]
         same = breaks[1:] == breaks[:-1]
         self.follow = np.zeros(count, np.int8)
         self.follow[:-1] = same
@@ -130,7 +130,7 @@ def _languages(batch: pa.RecordBatch) -> Iterator[Words]:
     langs = batch["lang"].dictionary_encode()
     for k, lang in enumerate(langs.dictionary.to_pylist()):
         mine = batch["text"].filter(pc.equal(langs.indices, k)).to_pylist()
-        for _, texts in in_slices(mine, 8_000_000):
+        for _, texts in in_slices(mine):
             words = Words(lang, texts)
             if len(words.index):
                 yield words
@@ -197,7 +197,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             langs = batch["lang"].dictionary_encode()
             for k, lang in enumerate(langs.dictionary.to_pylist()):
-                for _, texts in in_slices(batch["text"].filter(pc.equal(langs.indices, k)).to_pylist(), 8_000_000):
+                for _, texts in in_slices(batch["text"].filter(pc.equal(langs.indices, k)).to_pylist()):
                     names, hashes, n = Words(lang, texts).counts()
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), names.cast(pa.string()),
                                                       pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int64))], ["lang", "word", "hash", "n"])

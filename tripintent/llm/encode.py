@@ -2,8 +2,9 @@
 
 Two families of tokenizers never merge anything across a word gap: byte-level ones, which glue a
 space to the word behind it, and those that drop white space and mark word ends. Their encoding of
-a text is the encoding of its words one after another, so each distinct word has to go through the
-library once per worker and is looked up afterwards. Any other tokenizer gets whole texts.
+a text is the encoding of its words one after another. Arrow splits many texts into words and finds the
+distinct ones, a table that outlives the task has the ids of those that keep coming up, only the others
+go through the library, and numpy puts the ids of all words together. Any other tokenizer gets whole texts.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: White space that more of it or the end follows; the last space before a word belongs to that word.
 _LOOSE_SPACE = re.compile(r"\s(?:\s|\Z)")
@@ -21,6 +24,8 @@ _WORD_GAP = re.compile(r" (?=\S)")
 #: Parts two words that are encoded together where the tokenizer drops white space.
 _MARK = "\x01"
 _JOINED = 256
+#: A full stop or comma after a Latin letter is always a token of its own.
+_TAIL = r"[A-Za-zÀ-ÖØ-öø-ɏ][,.]\z"
 
 _ready: dict[int, "WordEncoder"] = {}
 
@@ -45,24 +50,52 @@ def encoder(definition: str) -> "WordEncoder":
     return _ready[key]
 
 
+def _spread(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Indices of all items of many runs, one run after another."""
+    ends = np.cumsum(size)
+    return np.repeat(begin - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+
+
+class IdTable:
+    """Ids of words, side by side in one array. Once ``limit`` words are there, ``shrink`` keeps those used most."""
+
+    def __init__(self, dtype: np.dtype, limit: int):
+        self.limit, self.places = limit, {}
+        self.ids, self.begin, self.size, self.uses = np.empty(0, dtype), *(np.empty(0, np.int64) for _ in range(3))
+
+    def add(self, words: list[str], ids: np.ndarray, size: np.ndarray) -> None:
+        self.places.update(zip(words, range(len(self.begin), len(self.begin) + len(words))))
+        self.begin = np.append(self.begin, len(self.ids) + np.cumsum(size) - size)
+        self.ids, self.size = np.append(self.ids, ids), np.append(self.size, size)
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
+
+    def shrink(self) -> None:
+        keep = np.sort(np.argsort(-self.uses, kind="stable")[:self.limit // 2])
+        keep = keep[self.uses[keep] > 1]
+        self.ids, self.size, self.uses = self.ids[_spread(self.begin[keep], self.size[keep])], self.size[keep], self.uses[keep] // 2
+        self.begin = np.cumsum(self.size) - self.size
+        names = list(self.places)
+        self.places = {names[k]: i for i, k in enumerate(keep.tolist())}
+
+
 class WordEncoder:
     """Encodes texts to little-endian ids, as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    ``limit`` bounds the words that are remembered in each of two generations: a full one becomes the
-    older one, from which words that come up again move on, so frequent words stay.
+    ``limit`` bounds the words whose ids are remembered.
     """
 
-    def __init__(self, definition: str, limit: int = 250_000):
+    def __init__(self, definition: str, limit: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.limit = limit
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.table = IdTable(self.dtype, limit)
         self.kind = self._kind(json.loads(definition))
-        self.tails = {x: self._library([x])[0].tobytes() for x in ("", ",", ".")}
+        tails = self._library(["", ",", "."])
+        self.tail_ids, self.tail_size = np.concatenate(tails), np.array([len(x) for x in tails])
+        self.tail_begin = np.cumsum(self.tail_size) - self.tail_size
         if self.kind == "glued":
             self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
             self.opens[[i for s, i in self.tokenizer.get_vocab().items() if s[0] in "ĠĊ"]] = True
@@ -95,56 +128,84 @@ class WordEncoder:
             return text.replace("\n", " ").split(" ")
         return _WORD_GAP.split(text) if _LOOSE_SPACE.search(text) else text.replace("\n", " \n").split(" ")
 
-    def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
-        """Ids of words that aren't first in their text, many of them in one call of the library."""
+    def encode_words(self, words: Iterable[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Words that aren't first in their text, in the order they were encoded in, all their ids, and how many each has."""
         plain, odd = [], []
         for w in words:
             alone = not w or (" " in w or "\n" in w[1:] if self.kind == "glued" else _MARK in w)
             (odd if alone else plain).append(w)
         groups = [plain[i:i + _JOINED] for i in range(0, len(plain), _JOINED)]
         if self.kind == "glued":
-            spaced = [[w if w[0] == "\n" else " " + w for w in g] for g in groups]
-            texts, odd_texts = ["".join(g) for g in spaced], [" " + w for w in odd]
+            texts = ["".join([w if w[0] == "\n" else " " + w for w in g]) for g in groups]
+            odd_texts = [" " + w for w in odd]
         else:
             texts, odd_texts = [f" {_MARK} ".join(["", *g]) for g in groups], odd
-        for group, ids in zip(groups, self._library(texts)):
-            at = np.flatnonzero(self.opens[ids] if self.kind == "glued" else ids == self.mark)
-            width, flat = self.dtype.itemsize, ids.tobytes()
-            begin = ((at if self.kind == "glued" else at + 1) * width).tolist()
-            end = (np.append(at[1:], len(ids)) * width).tolist()
-            yield from ((w, flat[a:b]) for w, a, b in zip(group, begin, end, strict=True))
-        yield from ((w, ids.tobytes()) for w, ids in zip(odd, self._library(odd_texts)))
-
-    def merge(self, words: set[str]) -> Iterator[tuple[str, bytes]]:
-        """Ids of words by the tokenizer's merges; a word with a last comma or full stop is made of its parts."""
-        stem = {}
-        for w in words:
-            core = w[:-1] if w[-1:] in (",", ".") and w[-2:-1].isalpha() else w
-            stem[w] = core.lower() if self.kind == "dropped" and core.isascii() else core
-        cores = set(stem.values())
-        known = {c: x for c in cores if (x := self.words.get(c) or self.older.get(c)) is not None}
-        known.update(self.encode_words(cores.difference(known)))
-        self.words.update(known)
-        for w, core in stem.items():
-            yield w, known[core] + self.tails[w[-1:] if len(core) < len(w) else ""]
+        ids = np.concatenate([np.empty(0, self.dtype), *self._library(texts)])
+        at = np.flatnonzero(self.opens[ids] if self.kind == "glued" else ids == self.mark)
+        size = np.diff(at, append=len(ids))
+        if self.kind == "dropped":
+            ids, size = ids[ids != self.mark], size - 1
+        if len(at) != len(plain):
+            raise ValueError("the tokenizer joins or splits words in a way that isn't known")
+        alone = self._library(odd_texts)
+        return plain + odd, np.concatenate([ids, *alone]), np.append(size, [len(x) for x in alone]).astype(np.int64)
+
+    def split_words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray, list[str]]:
+        """All words of the texts, how many each text has, and the texts' beginnings that have no space before them."""
+        loose = np.array([self.kind == "glued" and _LOOSE_SPACE.search(t) is not None for t in texts], bool)
+        tidy = pa.array([t for t, x in zip(texts, loose) if not x], pa.large_string())
+        tidy = pc.replace_substring(tidy, "\n", " \n" if self.kind == "glued" else " ")
+        lists = pc.split_pattern(tidy, " ")
+        slow = [self.split(t) for t, x in zip(texts, loose) if x]
+        flat = pa.concat_arrays([lists.flatten(), pa.array([w for s in slow for w in s], pa.large_string())])
+        size = np.zeros(len(texts), np.int64)
+        size[~loose], size[loose] = lists.value_lengths().to_numpy(), [len(s) for s in slow]
+        begin = np.zeros(len(texts), np.int64)
+        for part, shift in ((~loose, 0), (loose, len(lists.flatten()))):
+            begin[part] = np.cumsum(size[part]) - size[part] + shift
+        heads = []
+        if self.kind == "glued":
+            heads = flat.take(pa.array(begin)).to_pylist()
+            begin, size = begin + 1, size - 1
+        if loose.any() or heads:
+            flat = flat.take(pa.array(_spread(begin, size)))
+        return flat, size, heads
+
+    def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words, one after another, and how many each has."""
+        tailed = pc.match_substring_regex(words, _TAIL)
+        cores = pc.if_else(tailed, pc.utf8_slice_codeunits(words, 0, -1), words)
+        if self.kind == "dropped":
+            cores = pc.if_else(pc.string_is_ascii(cores), pc.ascii_lower(cores), cores)
+        coded = cores.dictionary_encode()
+        names, table = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), self.table
+        new = [w for w in names if w not in table.places]
+        if len(table.places) + len(new) > table.limit:
+            table.shrink()
+            new = [w for w in names if w not in table.places]
+        if new:
+            table.add(*self.encode_words(new))
+        places = np.fromiter(map(table.places.__getitem__, names), np.int64, len(names))
+        table.uses[places] += 1
+        core = places[coded.indices.to_numpy()]
+        tail = np.where(tailed.to_numpy(zero_copy_only=False), np.where(pc.ends_with(words, ".").to_numpy(zero_copy_only=False), 2, 1), 0)
+        begin = np.stack([table.begin[core], len(table.ids) + self.tail_begin[tail]], 1).ravel()
+        size = np.stack([table.size[core], self.tail_size[tail]], 1)
+        return np.append(table.ids, self.tail_ids)[_spread(begin, size.ravel())], size.sum(1)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian ids of each text, of the width in ``dtype``."""
-        if self.kind == "whole":
+        if self.kind == "whole" or not texts:
             return [x.tobytes() for x in self._library(texts)]
-        split = [self.split(t) for t in texts]
-        if len(self.words) > self.limit:
-            self.words, self.older = {}, self.words
-        heads: list[bytes] = [b""] * len(texts)
-        if self.kind == "glued":
-            first = [s.pop(0) for s in split]
-            heads = [x.tobytes() for x in self._library(first)]
-        new = set().union(*split).difference(self.words)
-        again = new & self.older.keys()
-        self.words.update((w, self.older[w]) for w in again)
-        self.words.update(list(self.merge(new - again)))
-        known = self.words.__getitem__
-        return [h + b"".join(map(known, s)) for h, s in zip(heads, split)]
+        words, count, heads = self.split_words(texts)
+        coded = words.dictionary_encode()
+        ids, size = self.word_ids(coded.dictionary)
+        index = coded.indices.to_numpy()
+        flat = ids[_spread((np.cumsum(size) - size)[index], size[index])]
+        # Where each word's ids end gives where each text's do.
+        ends = np.append(0, np.cumsum(size[index]))[np.append(0, np.cumsum(count))].tolist()
+        bodies = [flat[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+        return [h.tobytes() + b for h, b in zip(self._library(heads), bodies)] if heads else bodies
 
 
 def in_slices(texts: list[str], chars: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:

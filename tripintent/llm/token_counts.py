@@ -9,49 +9,48 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripintent.llm.encode import WordEncoder, encoder, in_slices, load_definition
 from tripintent.llm.workers import ship_package
 
-_tables: dict[int, dict[str, int]] = {}
+_tables: dict[int, "TokenCounter"] = {}
 
 
-def whole_tokens(enc: WordEncoder) -> dict[str, int]:
-    """Words, as ``WordEncoder.split`` gives them, that the tokenizer encodes as one token: each maps to 1."""
+def whole_tokens(enc: WordEncoder) -> list[str]:
+    """Words, as ``WordEncoder.split_words`` gives them, that the tokenizer encodes as one token."""
     if enc.kind == "whole":
-        return {}
+        return []
     names = [enc.tokenizer.decode([i]) for i in range(enc.tokenizer.get_vocab_size())]
     # A word has lost the space before it, so only entries that hold that space can stand for one.
     words = {n[1:] if enc.kind == "glued" else n.strip() for n in names if enc.kind != "glued" or n[:1] == " "}
     words = {w for w in words if w and not any(c.isspace() for c in w)}
-    return {w: 1 for w, ids in enc.encode_words(words) if len(ids) == enc.dtype.itemsize}
+    names, _, size = enc.encode_words(words)
+    return [w for w, n in zip(names, size.tolist()) if n == 1]
 
 
 class TokenCounter:
-    """Counts tokens; remembers the counts of merged words in two generations, as the encoder does its ids."""
+    """Counts tokens: one for each word that is a whole token, and only the others by the tokenizer's merges."""
 
     def __init__(self, enc: WordEncoder):
-        self.enc, self.whole = enc, whole_tokens(enc)
-        self.counts = dict(self.whole)
+        self.enc, self.whole = enc, pa.array(whole_tokens(enc), pa.large_string())
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text."""
-        enc, width = self.enc, self.enc.dtype.itemsize
-        if enc.kind == "whole":
-            return [len(x) // width for x in enc.encode(texts)]
-        split = [enc.split(t) for t in texts]
-        heads = [0] * len(texts)
-        if enc.kind == "glued":
-            heads = [len(e.ids) for e in enc.tokenizer.encode_batch_fast([s.pop(0) for s in split], add_special_tokens=False)]
-        if len(self.counts) > len(self.whole) + 2 * enc.limit:
-            self.counts = dict(self.whole)
-        rest = set().union(*split).difference(self.counts)
-        self.counts.update((w, len(ids) // width) for w, ids in enc.merge(rest))
-        known = self.counts.__getitem__
-        return [h + sum(map(known, s)) for h, s in zip(heads, split)]
+        if self.enc.kind == "whole" or not texts:
+            return [len(x) // self.enc.dtype.itemsize for x in self.enc.encode(texts)]
+        words, count, heads = self.enc.split_words(texts)
+        coded = words.dictionary_encode()
+        merged = pc.invert(pc.is_in(coded.dictionary, value_set=self.whole))
+        size = np.ones(len(coded.dictionary), np.int64)
+        size[merged.to_numpy(zero_copy_only=False)] = self.enc.word_ids(coded.dictionary.filter(merged))[1]
+        ends = np.append(0, np.cumsum(size[coded.indices.to_numpy()]))[np.append(0, np.cumsum(count))]
+        first = [len(e.ids) for e in self.enc.tokenizer.encode_batch_fast(heads, add_special_tokens=False)] if heads else 0
+        return (np.diff(ends) + first).tolist()
 
 
 def _counter(definition: str) -> TokenCounter:

@@ -51,6 +51,15 @@ def test_repeated_lines(spark, least):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_columns_of_any_name_stay(spark):
+    line = "word " * 50
+    names = ["doc_id", "text", "_doc", "_gone", "doc_hash", "text_hash", "row", "gone", "lines_removed", "a.b"]
+    docs = spark.createDataFrame([(i, f"{line}\n{i}", *range(i, i + 8)) for i in range(3)], names)
+    found = {r["doc_id"]: tuple(r) for r in drop_repeated_lines(docs).select(*[f"`{n}`" for n in names]).collect()}
+    assert found == {i: (i, str(i) if i else f"{line}\n0", *range(i, i + 6), int(i > 0), i + 7) for i in range(3)}
+    assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("distance, parts, bucket", [(2, 3, 128), (2, 3, 3), (1, 2, 3), (3, 2, 128)])
 def test_fingerprint_links(spark, monkeypatch, distance, parts, bucket):
     monkeypatch.setattr(simhash, "BUCKET", bucket)

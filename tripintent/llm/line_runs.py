@@ -96,7 +96,8 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if not named:
         return lines.select(*DOC, "line_no").limit(0)
     suffixes = materialize(reduce(DataFrame.unionByName, named).withColumn("place", place))
-    firsts = suffixes.groupBy("n", "rank", "last").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    # Written first: Spark splits a run that very many documents share only if its join reads stored rows.
+    firsts = materialize(suffixes.groupBy("n", "rank", "last").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
     later = suffixes.join(firsts, ["n", "rank", "last"]).where("place > first")
     gone = later.select(*DOC, F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("at")).distinct()
     return lines.join(gone, [*DOC, "at"]).select(*DOC, "line_no")
@@ -112,13 +113,13 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     of the input named lines_removed is replaced; all others stay.
     """
     gone = later_copies(docs.where("text is not null").select("doc_id", "text"), min_words)
-    lists = gone.groupBy(*DOC).agg(F.collect_set("line_no").alias("_gone"))
-    rows = docs.drop("lines_removed").withColumns(dict(zip(("_doc", "_text"), _doc_hashes())))
-    lines = F.split("text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
-    text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    joined = rows.join(lists, (F.col("_doc") == F.col(DOC[0])) & (F.col("_text") == F.col(DOC[1])), "left")
-    return joined.select(
-        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(f"`{c}`")
-          for c in docs.columns if c != "lines_removed"],
-        F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long").alias("lines_removed"))
+    lists = gone.groupBy(*DOC).agg(F.collect_set("line_no").alias("gone"))
+    names = [c for c in docs.columns if c != "lines_removed"]
+    # The input's columns stay in a struct, where their names can't clash with others.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), *_doc_hashes())
+    lines = F.split("row.text", "\n", -1)
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    return rows.join(lists, list(DOC), "left").select(
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in names],
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("lines_removed"))

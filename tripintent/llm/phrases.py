@@ -48,7 +48,7 @@ class Words:
         self.index = coded.indices.to_numpy()[::2]
         seed = xxhash.xxh64_intdigest(lang)
         self.names = coded.dictionary
-        self.known = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.names.to_pylist()], np.uint64)
+        self.known = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.names.to_numpy(zero_copy_only=False)], np.uint64)
         self.hashes = self.known[self.index]
         breaks = np.cumsum(kinds == 2, dtype=np.int32)[edges[::2]]
         same = breaks[1:] == breaks[:-1]

@@ -7,7 +7,7 @@ from table_folders import data_dir
 from tripintent import spec
 from tripintent.operators import analysis, model, published
 from tripintent.plans import daily
-from tripintent.sources import storage
+from tripintent.sources import sinks, storage
 from tripintent.sources.tables import Tables
 
 D = spec.RUN_DAY
@@ -59,7 +59,7 @@ def test_a_chain_stopped_at_any_step_resumes_to_the_same_labels(spark, monkeypat
     assert _rows(daily.label_summary(spark, stopped)) == _rows(report)
     assert all(r["rows"] == r["leisure"] + r["necessary"] + r["unlabelled"] for r in report.collect())
     for name in ("labelled_traffic", "labelled_orders", "session_scores"):
-        assert _rows(spark.read.parquet(f"{stopped}/{name}")) == _rows(spark.read.parquet(f"{clean}/{name}"))
+        assert _rows(sinks.read_table(spark, f"{stopped}/{name}")) == _rows(sinks.read_table(spark, f"{clean}/{name}"))
 
 
 def test_published_rules_add_up(spark):

@@ -96,9 +96,9 @@ def test_ingest_writes_accepted_and_quarantined_rows(spark):
     rep = {r["day"]: r for r in report.collect()}
     raw = spark.read.parquet(table_path(base, "page_views"))
     assert sum(r["rows_in"] for r in rep.values()) == raw.count()
-    stored = spark.read.parquet(f"{out}/views").groupBy("day").count().collect()
+    stored = sinks.read_table(spark, f"{out}/views").groupBy("day").count().collect()
     assert {r["day"]: r["count"] for r in stored} == {d: r["accepted"] for d, r in rep.items() if r["accepted"]}
-    bad = spark.read.parquet(f"{out}/bad")
+    bad = sinks.read_table(spark, f"{out}/bad")
     assert bad.count() == sum(r["quarantined"] for r in rep.values())
     assert {r[0] for r in bad.select("reason").distinct().collect()} <= {
         "null_event_id", "empty_event_id", "null_text_event_id"}
@@ -129,5 +129,66 @@ def test_a_day_without_new_rows_is_emptied_and_others_stay(spark):
         sinks.overwrite_day(rows, path, "day", d, rows.schema)
     sinks.overwrite_day(rows.limit(0), path, "day", days[0], rows.schema)
     assert [tuple(r) for r in sinks.read_table(spark, path, rows.schema).collect()] == [(1, days[1])]
-    sinks.staged_overwrite(spark, rows.where("n = 0"), path, ["day"], rows.schema, days)
+    sinks.overwrite_partitions(sinks.read_table(spark, path).select(F.lit(0).alias("n"), F.lit(days[0]).alias("day")), path, ["day"], rows.schema, days)
     assert [tuple(r) for r in sinks.read_table(spark, path, rows.schema).collect()] == [(0, days[0])]
+
+
+def test_a_stop_while_publishing_leaves_the_old_table(spark, monkeypatch):
+    path, days = storage.new_folder(spark, "test"), [date(2026, 5, 1), date(2026, 5, 2)]
+    rows = spark.createDataFrame([(k, d) for k, d in enumerate(days)], "n int, day date")
+    sinks.overwrite_partitions(rows, path, ["day"], replaces=days)
+    reader, new = sinks.read_table(spark, path), rows.select((F.col("n") + 10).alias("n"), "day").where("n = 10")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # Every step of a write that changes files, one after another.
+    for module, step in ((storage, "parents"), (storage, "write_new_text"), (sinks, "_publish")):
+        with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+            m.setattr(module, step, stop)
+            sinks.overwrite_partitions(new, path, ["day"], replaces=days)
+        assert _rows(sinks.read_table(spark, path)) == _rows(rows)
+    sinks.overwrite_partitions(new, path, ["day"], replaces=days)
+    assert _rows(sinks.read_table(spark, path)) == _rows(new)
+    assert _rows(reader) == _rows(rows) == _rows(sinks.read_table(spark, path, number=1))
+
+
+def test_writers_add_their_changes_to_the_newest_state(spark, monkeypatch):
+    path, days = storage.new_folder(spark, "test"), [date(2026, 5, 1), date(2026, 5, 2)]
+    rows = spark.createDataFrame([(k, d) for k, d in enumerate(days)], "n int, day date")
+    publish, turns = sinks._publish, []
+
+    def slow(*args):
+        if not turns:
+            turns.append(1)
+            sinks.overwrite_day(rows, path, "day", days[1], rows.schema)
+        return publish(*args)
+
+    sinks.ensure_table(spark, path, rows.schema, ["day"])
+    monkeypatch.setattr(sinks, "_publish", slow)
+    sinks.overwrite_day(rows, path, "day", days[0], rows.schema)
+    assert _rows(sinks.read_table(spark, path)) == _rows(rows)
+
+
+def test_only_changed_days_are_published(spark):
+    path, days = storage.new_folder(spark, "test"), [date(2026, 5, 1), date(2026, 5, 2), date(2026, 5, 3)]
+    rows = spark.createDataFrame([(k, d) for k, d in enumerate(days)] + [(None, None)], "n int, day date")
+    sinks.overwrite_partitions(rows, path, ["day"])
+    before = sinks.manifest(spark, path)
+    sinks.overwrite_partitions(rows, path, ["day"], only_changed=True)
+    assert sinks.manifest(spark, path) == before
+    sinks.overwrite_partitions(rows.replace(1, 5, "n").where("n > 0"), path, ["day"], replaces=days[:1], only_changed=True)
+    after = sinks.manifest(spark, path)
+    assert after.number == before.number + 1 and len(after.partitions) == 3
+    assert {k for k in after.partitions if after.partitions[k] == before.partitions[k]} == {"day=2026-05-03", "day=__HIVE_DEFAULT_PARTITION__"}
+
+
+def test_label_revisions_compare_a_run_with_the_table_before_it(spark):
+    path, schema = storage.new_folder(spark, "test"), "day date, session_id string, intention int"
+    first, second = spec.days_before(D, 1), D
+    table = lambda *labels: spark.createDataFrame([(spec.days_before(D, 2), s, v) for s, v in zip("aabcd", labels)], schema)
+    sinks.overwrite_partitions(table(0, 0, 1, None, None), path, ["day"])
+    scoring.restate(spark, path, table(0).schema, lambda stored: table(1, 1, 0, 1, None), first)
+    scoring.restate(spark, path, table(0).schema, lambda stored: table(1, 1, 0, 1, None), second)
+    found = [tuple(r)[:1] + tuple(r)[2:] for r in scoring.label_revisions(spark, path, first, second).orderBy("run_day").collect()]
+    assert found == [(first, 5, 3, 1, 2, 1, 1.0), (second, 5, 4, 0, 0, 0, 0.0)]

@@ -90,13 +90,13 @@ def bundle_features(tables: Tables, first: date, last: date, event_table: str |
 
 def read_days(spark: SparkSession, table_path: str, first: date, last: date) -> DataFrame:
     """Days [first, last] of a day-partitioned table; the filter prunes partitions."""
-    return spark.read.parquet(table_path).where(F.col("day").between(F.lit(first), F.lit(last)))
+    return sinks.read_table(spark, table_path).where(F.col("day").between(F.lit(first), F.lit(last)))
 
 
 def write_event_features(spark: SparkSession, tables: Tables, first: date, last: date, table_path: str) -> None:
     """Writes the enriched views of every day of [first, last] in one job, replacing those partitions."""
     df = event_features(tables, first, last)
-    sinks.overwrite_partitions(df, table_path, ["day"], df.schema)
+    sinks.overwrite_partitions(df, table_path, ["day"], replaces=spec.days(first, last))
 
 
 def model_inputs(tables: Tables, first: date, last: date, links: DataFrame | None = None) -> DataFrame:
@@ -180,7 +180,7 @@ def _write_day(spark: SparkSession, df: DataFrame, table_path: str, day: date) -
     """Replaces one day partition of a feature table and returns the stored partition."""
     schema = df.schema
     sinks.overwrite_day(df, table_path, "day", day, schema)
-    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames()).where(F.col("day") == F.lit(day))
+    return sinks.read_table(spark, table_path, schema).where(F.col("day") == F.lit(day))
 
 
 def build_event_features(spark: SparkSession, tables: Tables, day: date, table_path: str) -> DataFrame:
@@ -216,8 +216,7 @@ def _run_steps(spark: SparkSession, warehouse: str, run_id: str, day: date, step
 
 def write_session_links(spark: SparkSession, tables: Tables, first: date, last: date, table_path: str) -> None:
     """Writes the links of every run day of [first, last] in one job, replacing those days."""
-    days = [spec.days_before(last, k) for k in range((last - first).days + 1)]
-    sinks.staged_overwrite(spark, session_links(tables, first, last), table_path, ["day"], SESSION_LINKS_SCHEMA, days)
+    sinks.overwrite_partitions(session_links(tables, first, last), table_path, ["day"], SESSION_LINKS_SCHEMA, spec.days(first, last))
 
 
 def write_bundle_features(spark: SparkSession, tables: Tables, first: date, last: date, warehouse: str) -> None:
@@ -225,7 +224,7 @@ def write_bundle_features(spark: SparkSession, tables: Tables, first: date, last
     links = sinks.read_table(spark, f"{warehouse}/session_links", SESSION_LINKS_SCHEMA)
     links = links.where(F.col("day").between(F.lit(first), F.lit(last)))
     df = bundle_features(tables, first, last, f"{warehouse}/event_features", links)
-    sinks.overwrite_partitions(df, f"{warehouse}/bundle_features", ["day"])
+    sinks.overwrite_partitions(df, f"{warehouse}/bundle_features", ["day"], replaces=spec.days(first, last))
 
 
 def score_days(spark: SparkSession, tables: Tables, rules: DataFrame, first: date, last: date, warehouse: str,

@@ -468,6 +468,12 @@ def run_week_chain(spark: SparkSession, base: str) -> DataFrame:
     return daily.label_summary(spark, _labelled_week(_tables(spark, base)))
 
 
+def label_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """How each of the last six daily runs changed the traffic labels stored before it."""
+    warehouse = _labelled_week(_tables(spark, base))
+    return scoring.label_revisions(spark, f"{warehouse}/labelled_traffic", spec.days_before(D, 5), D)
+
+
 def intent_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Daily funnel from visit to stay for leisure, necessary and unlabelled traffic of the last week."""
     warehouse = _labelled_week(_tables(spark, base))

@@ -39,6 +39,12 @@ def _report(total: DataFrame, parts: dict[str, DataFrame]) -> DataFrame:
     return out.fillna(0, subset=list(parts))
 
 
+def _replace_days(raw: DataFrame, rows: DataFrame, path: str) -> None:
+    """Replaces every day of the source, also those that have none of these rows any more."""
+    days = [r.day for r in raw.select("day").distinct().collect() if r.day is not None]
+    sinks.overwrite_partitions(rows, path, ["day"], replaces=days)
+
+
 def ingest_page_views(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
     """Loads page views: bad event ids to quarantine (with the reason), domestic rows de-duplicated by day.
 
@@ -59,8 +65,8 @@ def ingest_page_views(spark: SparkSession, source: str, target: str, quarantine:
                 .withColumn("attrs", F.when(F.col("_attrs").isNotNull(), F.map_from_entries("_attrs")))
                 .select(*schema.fieldNames()))
     accepted = materialize(accepted)
-    sinks.overwrite_partitions(accepted, target, ["day"], schema)
-    sinks.overwrite_partitions(bad, quarantine, ["day"])
+    _replace_days(raw, accepted, target)
+    _replace_days(raw, bad, quarantine)
     rep = _report(raw, {"quarantined": bad, "out_of_scope": out_of_scope, "accepted": accepted})
     return rep.select("day", "rows_in", "quarantined", "out_of_scope", "accepted",
                       (F.col("rows_in") - F.col("quarantined") - F.col("out_of_scope") - F.col("accepted"))
@@ -76,8 +82,8 @@ def ingest_order_events(spark: SparkSession, source: str, target: str, quarantin
     bad = raw.where(is_bad).withColumn(
         "reason", F.when(F.col("order_id").isNull(), "null_order_id").otherwise("negative_amount"))
     accepted = materialize(raw.where(~is_bad).distinct())
-    sinks.overwrite_partitions(accepted, target, ["day"], schema)
-    sinks.overwrite_partitions(bad, quarantine, ["day"])
+    _replace_days(raw, accepted, target)
+    _replace_days(raw, bad, quarantine)
     rep = _report(raw, {"quarantined": bad, "accepted": accepted})
     amount = accepted.groupBy("day").agg(F.sum("order_amt").cast("decimal(30,4)").alias("amount"))
     rep = rep.join(amount, "day", "left")

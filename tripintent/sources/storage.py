@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -52,6 +53,50 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in a folder; empty if it does not exist."""
+    fs, hpath = _fs_path(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def parents(spark: SparkSession, folder: str, depth: int, name: str) -> list[str]:
+    """Folders ``depth`` levels below ``folder``, relative to it, that hold something called ``name``."""
+    fs, hpath = _fs_path(spark, "/".join([folder, *["*=*"] * depth, name]))
+    paths = [f.getPath().getParent().toString().split("/") for f in fs.globStatus(hpath) or []]
+    return ["/".join(p[-depth:]) for p in paths]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Writes a small text file so that others see it whole or not at all; false if there is one already."""
+    jvm = spark.sparkContext._jvm
+    fs, hpath = _fs_path(spark, path)
+    _, draft = _fs_path(spark, f"{os.path.dirname(path)}/.{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.toUri() if draft.toUri().getScheme() else fs.getUri(),
+                                                                  spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(draft, hpath, options)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            return False
+        raise
+    return True
+
+
 def version(spark: SparkSession, path: str) -> tuple[int, int]:
     """Length and latest change of the files at ``path``: differs once its data is replaced."""
     fs, hpath = _fs_path(spark, path)

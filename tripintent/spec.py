@@ -23,6 +23,11 @@ def days_before(day: date, n: int) -> date:
     return day - timedelta(days=n)
 
 
+def days(first: date, last: date) -> list[date]:
+    """All days of [first, last]."""
+    return [first + timedelta(days=n) for n in range((last - first).days + 1)]
+
+
 # Invalid spellings of an event id, besides NULL.
 INVALID_IDS = ("", "NULL")
 

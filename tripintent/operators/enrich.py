@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripintent import spec
@@ -33,19 +33,35 @@ def checkin_calendar_flags(views: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+#: Length of the pieces that landmark names are filed under.
+GRAM = 4
+
+
+def _grams(text: str, size: int) -> Column:
+    """The distinct pieces of ``size`` characters of a text; none if it is shorter."""
+    last = F.char_length(text) - size + 1
+    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(F.col(text), i, F.lit(size))))
+
+
 def text_mentions(texts: DataFrame, landmarks: DataFrame, text_col: str = "keywords") -> DataFrame:
     """Flags each distinct text that contains any landmark name as a literal, case-sensitive substring.
 
-    Every text is cut into its substrings of each landmark length (a short list) and equi-joined
-    with the names, so work is linear in the texts and no name list is shipped.
+    Each name is filed under that piece of ``GRAM`` characters which the fewest names share, shorter names
+    under themselves. A text looks up each of its pieces once and is compared only with the names found there.
     """
+    names = landmarks.select("landmark_name").distinct()
+    length = F.char_length("landmark_name")
+    pieces = names.where(length >= GRAM).select("landmark_name", F.explode(_grams("landmark_name", GRAM)).alias("gram"))
+    shared = pieces.groupBy("gram").agg(F.count("*").alias("names"))
+    index = (pieces.join(shared, "gram").groupBy("landmark_name").agg(F.min(F.struct("names", "gram")).alias("rarest"))
+             .select(F.col("rarest.gram").alias("gram"), "landmark_name"))
+    short = names.where(length < GRAM)
+    sizes = sorted(r[0] for r in short.select(length).distinct().collect() if r[0])  # fewer than GRAM
+    index = index.unionByName(short.select(F.col("landmark_name").alias("gram"), "landmark_name"))
     distinct_texts = texts.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    lengths = sorted(r[0] for r in landmarks.select(F.char_length("landmark_name")).distinct().collect())
-    n = F.explode(F.filter(F.array(*[F.lit(x) for x in lengths]), lambda x: x <= F.char_length(text_col)))
-    pieces = distinct_texts.select(text_col, n.alias("n"))
-    pieces = pieces.select(text_col, "n", F.explode(F.sequence(F.lit(1), F.char_length(text_col) - F.col("n") + 1)).alias("i"))
-    pieces = pieces.select(text_col, F.substring(F.col(text_col), F.col("i"), F.col("n")).alias("landmark_name"))
-    hits = pieces.join(landmarks, "landmark_name", "left_semi").select(text_col).distinct()
+    probes = distinct_texts.select(text_col, F.explode(F.concat(*[_grams(text_col, n) for n in [*sizes, GRAM]])).alias("gram"))
+    hits = probes.join(index, "gram").where(F.contains(F.col(text_col), F.col("landmark_name"))).select(text_col).distinct()
     return distinct_texts.join(hits.withColumn("mentions", F.lit(1)), text_col, "left").select(
         text_col, F.coalesce(F.col("mentions"), F.lit(0)).alias("mentions"))
 

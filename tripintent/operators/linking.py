@@ -68,7 +68,8 @@ def _rule_matches(cand: DataFrame, first: date, last: date, rules: spec.LinkRule
         "checkin_is_holiday", "checkin_holiday_type",
         F.least(F.date_sub("day", rules.recent_days), F.date_sub("checkin_day", lookback)).alias("min_day"),
     )
-    related = cand.select(
+    # Links never leave a device, so only the devices that have an anchor are compared.
+    related = cand.join(anchors.select("device_id").distinct(), "device_id", "left_semi").select(
         F.col("session_id").alias("related_session_id"), "device_id",
         F.col("day").alias("related_day"), "checkin_day", "poi_id", "city", "checkin_holiday_type",
     )

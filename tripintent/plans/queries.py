@@ -142,8 +142,8 @@ def trip_components(spark: SparkSession, base: str) -> DataFrame:
 
 def _bundle_inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
     links = _links(t)
-    events = storage.materialize(cleaning.clean_page_views(t.window("page_views", WINDOW_START, D)))
-    return links, events
+    views = bundles.linked_only(t.window("page_views", WINDOW_START, D), links)
+    return links, storage.materialize(cleaning.clean_page_views(views))
 
 
 def _anchor_rows(df: DataFrame) -> DataFrame:

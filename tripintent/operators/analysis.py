@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tripintent import spec
 from tripintent.functions.columns import contains_any, flag, page_group, valid_id
 from tripintent.functions.joins import left_join_spread
+from tripintent.operators.cleaning import clean_page_views
 from tripintent.operators.evaluation import pearson_by_feature
+from tripintent.sources import storage
 
 
 def intent_share(rows: DataFrame, by: str = "checkin_date_type") -> DataFrame:
@@ -141,17 +143,21 @@ def normalize_text(c: Column) -> Column:
 
 def search_intent_terms(views: DataFrame, searches: DataFrame,
                         leisure=spec.SEARCH_LEISURE_TERMS, duty=spec.SEARCH_DUTY_TERMS) -> DataFrame:
-    """Per session: its logged searches and how many name leisure or duty terms."""
+    """Per session: its logged searches and how many name leisure or duty terms.
+
+    Terms are counted per query id first, so a reused id with many texts joins each session once.
+    """
     sessions = views.select("session_id").distinct()
     qids = views.where(F.col("query_id").isNotNull()).select("session_id", "query_id").distinct()
     texts = searches.where(F.col("query_id").isNotNull()).select(
         "query_id", normalize_text(F.col("keywords")).alias("kw")).distinct()
-    pairs = qids.join(texts, "query_id")
-    per = pairs.groupBy("session_id").agg(
+    terms = texts.groupBy("query_id").agg(
         F.count(F.lit(1)).alias("queries"),
         F.count(F.when(contains_any("kw", leisure), F.lit(1))).alias("leisure_terms"),
         F.count(F.when(contains_any("kw", duty), F.lit(1))).alias("duty_terms"))
-    return left_join_spread(sessions, per, ["session_id"]).fillna(0, subset=["queries", "leisure_terms", "duty_terms"])
+    counts = ["queries", "leisure_terms", "duty_terms"]
+    per = qids.join(terms, "query_id").groupBy("session_id").agg(*[F.sum(c).alias(c) for c in counts])
+    return left_join_spread(sessions, per, ["session_id"]).fillna(0, subset=counts)
 
 
 def rule_baseline(distances: DataFrame, hotels: DataFrame, calendar: DataFrame, far_km: float = 50.0) -> DataFrame:
@@ -212,3 +218,33 @@ def intent_funnel(traffic: DataFrame, orders: DataFrame, first: date, last: date
     out = counts.join(devices, ["day", "intention"]).join(amounts, ["day", "intention"], "left")
     return out.select("day", F.nullif("intention", F.lit(none)).alias("intention"), "sessions", "devices", "ordered",
                       "paid", "stayed", F.coalesce("amount", F.lit(0)).cast("decimal(30,4)").alias("amount"))
+
+
+def review_cases(answers: DataFrame, scores: DataFrame, page_views: DataFrame, searches: DataFrame,
+                 order_events: DataFrame) -> DataFrame:
+    """Surveyed sessions whose newest score contradicts the user's answer, with what they did, for manual review.
+
+    Sessions with contradicting answers are left out. Keywords are those of searches that a view names on the
+    same day; short query ids are placeholders and name none.
+    """
+    answered = (answers.where(F.col("survey_intention").isNotNull()).groupBy("session_id")
+                .agg(F.min("survey_intention").alias("survey_intention"), F.max("survey_intention").alias("other"))
+                .where("survey_intention = other").drop("other"))
+    newest = scores.join(answered, "session_id").groupBy("session_id", "survey_intention").agg(
+        F.max(F.struct("score_day", "intention", "intention_prob")).alias("s"))
+    cases = storage.materialize(newest.select("session_id", "survey_intention", "s.intention", "s.intention_prob", "s.score_day")
+                                .where("intention != survey_intention"))
+    views = storage.materialize(clean_page_views(page_views.join(cases, "session_id", "left_semi"))
+                                .select("session_id", "day", "poi_id", "checkin_day", "query_id").distinct())
+    behaviour = views.groupBy("session_id").agg(
+        F.count_distinct("poi_id").alias("hotels"), F.array_sort(F.collect_set("checkin_day")).alias("checkin_days"))
+    named = views.where(F.length("query_id") >= spec.MIN_QUERY_ID_LENGTH).select("session_id", "day", "query_id").distinct()
+    keywords = (searches.where("keywords != ''").join(named, ["day", "query_id"]).groupBy("session_id")
+                .agg(F.array_sort(F.collect_set("keywords")).alias("keywords")))
+    ordered = order_events.where("is_order = 1").select("session_id").distinct().withColumn("ordered", F.lit(1))
+    out = cases.join(behaviour, "session_id", "left").join(keywords, "session_id", "left").join(ordered, "session_id", "left")
+    return out.select("session_id", "survey_intention", "intention", "intention_prob", "score_day",
+                      F.coalesce("hotels", F.lit(0)).cast("long").alias("hotels"),
+                      F.coalesce("checkin_days", F.array().cast("array<date>")).alias("checkin_days"),
+                      F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"),
+                      F.coalesce("ordered", F.lit(0)).alias("ordered"))

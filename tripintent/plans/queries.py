@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripintent import spec
 from tripintent.operators import analysis, bundles, cleaning, dimensions, enrich, features, labels, linking, sampling
-from tripintent.operators import model, scoring
+from tripintent.operators import model, published, scoring
 from tripintent.plans import daily, modelling
 from tripintent.sources import ingest, schemas, sinks, storage
 from tripintent.sources.tables import Tables, table_path
@@ -482,6 +482,27 @@ def intent_funnel(spark: SparkSession, base: str) -> DataFrame:
     return analysis.intent_funnel(traffic, orders, WEEK_START, D)
 
 
+def review_cases(spark: SparkSession, base: str) -> DataFrame:
+    """Surveyed sessions that the published model labels differently from the user's answer, with their behaviour."""
+    t = _tables(spark, base)
+    scores = sinks.read_table(spark, f"{_labelled_week(t)}/session_scores", schemas.SESSION_SCORES_SCHEMA)
+    return analysis.review_cases(t.survey_answers, scores, t.page_views, t.searches, t.order_events)
+
+
+def score_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """The three features that moved each of the run day's scores most."""
+    t = _tables(spark, base)
+    return published.score_reasons(storage.materialize(daily.bundle_features(t, D, D)), t.published_model)
+
+
+def input_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Daily check: inputs of the published model that are distributed differently than in the week before."""
+    t = _tables(spark, base)
+    bundle = storage.materialize(daily.bundle_features(t, spec.days_before(D, 7), D))
+    today = F.col("day") == F.lit(D)
+    return published.input_drift(bundle.where(~today), bundle.where(today), t.published_model)
+
+
 # ---------------------------------------------------------------- model
 
 def train_intent_model(spark: SparkSession, base: str) -> DataFrame:

@@ -89,6 +89,24 @@ def test_dedup_stream_restart_emits_no_event_twice(spark):
     assert out.count() == out.select("event_id").distinct().count()
 
 
+def test_streams_over_many_batches_keep_no_state_and_lose_no_late_row(spark):
+    views_once = spark.read.parquet(table_path(data_dir("odd"), "page_views"))
+    folder = storage.new_folder(spark, "test-batches")
+    # Deliveries in random order over eight files, a tenth of them twice: nearly every batch has late and repeated rows.
+    (views_once.unionByName(views_once.sample(0.1, seed=1)).withColumn("part", F.floor(F.rand(7) * 8)).repartition(8, "part")
+     .drop("part").write.option("maxRecordsPerFile", 2000).parquet(f"{folder}/page_views.parquet"))
+    jobs = [(views.dedup_views, views.dedup_result), (views.daily_hotel_keys, views.daily_hotel_counts), (views.session_events, views.sessions)]
+    for run, result in jobs:
+        answers = []
+        for name, base, files in (("one", data_dir("odd"), 100), ("many", folder, 1)):
+            checkpoint, sink = f"{folder}/{run.__name__}-{name}/checkpoint", f"{folder}/{run.__name__}-{name}/sink"
+            run(views.page_view_stream(spark, base, files), checkpoint, sink)
+            answers.append(_rows(result(spark, sink)))
+            assert not storage.exists(spark, f"{checkpoint}/state")
+        assert len(storage.names(spark, sink)) >= 4
+        assert answers[0] == answers[1] and answers[0]
+
+
 def test_ingest_writes_accepted_and_quarantined_rows(spark):
     base = data_dir("odd")
     out = storage.new_folder(spark, "test-ingest")

@@ -1,14 +1,17 @@
 """Structured Streaming over page views: de-duplicated deliveries, daily hotel counts, sessions.
 
-Each job reads page view files as a stream and writes through a checkpointed, exactly-once sink,
-so a restarted query neither loses nor repeats output. ``trigger(availableNow=True)`` processes
-everything present and stops, which is how backfills and tests drive them; a scheduler or a
-processing-time trigger keeps them running on live data. The final answer of each job is a
-small batch read over its sink.
+Each job reads page view files as a stream, reduces every micro-batch and writes it to a folder named after
+the batch. A restarted query rewrites the folder of its unfinished batch, so output is neither lost nor
+repeated. The streams keep no state: late and repeated deliveries can come at any time, and the final
+answer, a batch read over the sink, merges what different batches hold of the same event.
+``trigger(availableNow=True)`` processes everything present and stops, which is how backfills and tests
+drive them; a scheduler or a processing-time trigger keeps them running on live data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,42 +36,40 @@ def page_view_stream(spark: SparkSession, base: str, max_files_per_trigger: int
     return reader.option("pathGlobFilter", fs_path.getName()).parquet(str(fs_path.getParent()))
 
 
-def _run(query) -> None:
+def _write_batches(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], checkpoint: str, sink: str) -> None:
+    """Writes each micro-batch of ``rows``, reduced, to its own folder under ``sink``, which a replay overwrites."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    query = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
 
 
-def dedup_views(stream: DataFrame, checkpoint: str, sink: str) -> None:
-    """Keeps the earliest delivery of each valid event id.
+def earliest_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per event id: the smallest (event_time, day, session, page type, device) of its deliveries."""
+    return rows.groupBy("event_id").agg(F.min("r").alias("r"))
 
-    A streaming aggregation holds one row per event id (the smallest (event_time, day, session,
-    page type, device) seen so far) and writes the rows that changed in each micro-batch to a
-    folder named after the batch, overwriting it, so a replayed batch after a restart rewrites
-    the same folder instead of adding to it.
-    """
+
+def dedup_views(stream: DataFrame, checkpoint: str, sink: str) -> None:
+    """Streams the earliest delivery of each valid event id in every micro-batch."""
     rows = stream.where(valid_id("event_id")).select(
         "event_id", F.struct("event_time", "day", "session_id", "page_type", "device_id").alias("r"))
-    best = rows.groupBy("event_id").agg(F.min("r").alias("r"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-
-    _run(best.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(write).trigger(availableNow=True).start())
+    _write_batches(rows, earliest_deliveries, checkpoint, sink)
 
 
 def dedup_result(spark: SparkSession, sink: str) -> DataFrame:
     """One row per event id from the rows the de-duplication stream wrote."""
-    best = spark.read.parquet(sink).groupBy("event_id").agg(F.min("r").alias("r"))
+    best = earliest_deliveries(spark.read.parquet(sink))
     return best.select("event_id", "r.event_time", "r.session_id", "r.device_id", "r.day", "r.page_type")
 
 
+HOTEL_DAY_KEY = ("event_day", "poi_id", "kind", "key")
+
+
 def daily_hotel_keys(stream: DataFrame, checkpoint: str, sink: str) -> None:
-    """Streams the distinct (event day, hotel, event id) and (event day, hotel, device) keys.
+    """Streams the distinct (event day, hotel, event id) and (event day, hotel, device) keys of every micro-batch.
 
-    Event day is the date of event_time, so late deliveries count on their own day. Streaming
-    de-duplication keeps each key once across all micro-batches and restarts.
+    Event day is the date of event_time, so late deliveries count on their own day.
     """
     rows = stream.where((F.col("line") == "hotel") & (F.col("location_type") == 1) & valid_id("event_id")
                         & F.col("poi_id").isNotNull())
@@ -76,26 +77,27 @@ def daily_hotel_keys(stream: DataFrame, checkpoint: str, sink: str) -> None:
                    F.struct(F.lit("device").alias("kind"), F.col("device_id").alias("key")))
     kv = (rows.select(F.to_date("event_time").alias("event_day"), "poi_id", F.explode(keys).alias("k"))
           .select("event_day", "poi_id", "k.kind", "k.key").where(F.col("key").isNotNull()))
-    uniq = kv.dropDuplicates(["event_day", "poi_id", "kind", "key"])
-    _run(uniq.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
+    _write_batches(kv, DataFrame.distinct, checkpoint, sink)
 
 
 def daily_hotel_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Per (event day, hotel): distinct event ids and distinct devices from the streamed keys."""
-    keys = spark.read.parquet(sink)
+    keys = spark.read.parquet(sink).select(*HOTEL_DAY_KEY).distinct()
     return keys.groupBy("event_day", "poi_id").agg(
         F.count(F.when(F.col("kind") == "event", F.lit(1))).alias("views"),
         F.count(F.when(F.col("kind") == "device", F.lit(1))).alias("devices"))
 
 
+def distinct_events(rows: DataFrame) -> DataFrame:
+    """One row per device, event id and time, with the smallest session id of its copies."""
+    return rows.groupBy("device_id", "event_id", "event_time").agg(F.min("session_id").alias("session_id"))
+
+
 def session_events(stream: DataFrame, checkpoint: str, sink: str) -> None:
-    """Streams each device's distinct hotel events (device, event id, time) exactly once."""
+    """Streams each device's distinct hotel events (device, event id, time) of every micro-batch."""
     rows = stream.where((F.col("line") == "hotel") & valid_id("event_id") & F.col("device_id").isNotNull()
                         & F.col("event_time").isNotNull()).select("device_id", "event_id", "event_time", "session_id")
-    uniq = rows.dropDuplicates(["device_id", "event_id", "event_time"])
-    _run(uniq.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
+    _write_batches(rows, distinct_events, checkpoint, sink)
 
 
 def session_windows(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
@@ -134,4 +136,4 @@ def session_windows(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
 
 def sessions(spark: SparkSession, sink: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Session windows per device from the streamed events: a gap over ``gap_minutes`` starts a new one."""
-    return session_windows(spark.read.parquet(sink), gap_minutes)
+    return session_windows(distinct_events(spark.read.parquet(sink)), gap_minutes)

@@ -58,6 +58,14 @@ def test_a_chain_stopped_at_any_step_resumes_to_the_same_labels(spark, monkeypat
     report = daily.label_summary(spark, clean)
     assert _rows(daily.label_summary(spark, stopped)) == _rows(report)
     assert all(r["rows"] == r["leisure"] + r["necessary"] + r["unlabelled"] for r in report.collect())
+    columns = daily.output_dictionary(spark, clean, D).collect()
+    assert {r["table_name"] for r in columns} == set(daily.OUTPUT_TABLES)
+    assert all(r["comment"].strip() and 0 <= r["filled"] <= r["rows"] and r["rows"] > 0 for r in columns)
+    assert {r["column_name"] for r in columns if r["is_partition"]} == {"day", "score_day"}
+    assert sum(r["table_name"] == "bundle_features" for r in columns) == 168
+    kept = sinks.manifest(spark, f"{clean}/session_links")
+    sinks.ensure_table(spark, f"{clean}/session_links", daily.SESSION_LINKS_SCHEMA, ["day"])
+    assert sinks.manifest(spark, f"{clean}/session_links") == kept
     for name in ("labelled_traffic", "labelled_orders", "session_scores"):
         assert _rows(sinks.read_table(spark, f"{stopped}/{name}")) == _rows(sinks.read_table(spark, f"{clean}/{name}"))
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripintent.functions import columns as C
+from tripintent.operators import dimensions
 from tripintent.operators import evaluation as E
 from tripintent.operators import sampling as S
 
@@ -193,3 +194,18 @@ def test_bundles_of_many_days_cover_the_training_days(monkeypatch):
     monkeypatch.setattr(queries.daily, "bundle_features", lambda t, first, last, path: asked.update(anchors=(last - first).days + 1))
     queries.bundle_features_multiday(None, "")
     assert asked == {"events": 75, "anchors": 45}
+
+
+def test_day_keys_convert_both_ways(spark):
+    days = spark.createDataFrame([(date(2026, 2, 28), "20260230"), (date(1999, 12, 31), "x"), (None, None)], "day date, bad string")
+    got = days.select(C.date_to_key("day"), C.key_to_date(C.date_to_key("day")), C.key_to_date("bad")).collect()
+    assert [tuple(r) for r in got] == [(20260228, date(2026, 2, 28), None), (19991231, date(1999, 12, 31), None), (None, None, None)]
+
+
+def test_a_hotel_in_several_areas_has_one_row_with_the_flags_of_all(spark):
+    areas = spark.createDataFrame([(1, "a", 1, 0), (1, "b", 0, None), (1, "b", 0, None), (2, None, None, None)],
+                                  "poi_id long, aoi_id string, is_university int, is_hospital int")
+    for name in set(dimensions.spec.AOI_FLAG_NAMES) - set(areas.columns):
+        areas = areas.withColumn(name, F.lit(0))
+    got = dimensions.hotel_aoi_summary(areas).select("poi_id", "has_aoi", "is_university", "is_hospital").orderBy("poi_id").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 1, 0), (2, 0, None, None)]

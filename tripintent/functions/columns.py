@@ -53,6 +53,16 @@ def lead_days(checkin: str | Column, day: str | Column) -> Column:
     return F.datediff(col(checkin), col(day))
 
 
+def date_to_key(day: str | Column) -> Column:
+    """A day as the number yyyymmdd, the form in which other systems partition by day."""
+    return F.date_format(col(day), "yyyyMMdd").cast("int")
+
+
+def key_to_date(key: str | Column) -> Column:
+    """The day of a yyyymmdd key, given as number or text; NULL if there is no such day."""
+    return F.try_to_timestamp(col(key).cast("string"), F.lit("yyyyMMdd")).cast("date")
+
+
 def iso_weekday(day: str | Column) -> Column:
     """1 for Monday .. 7 for Sunday."""
     return F.weekday(col(day)) + 1

@@ -90,7 +90,11 @@ def hotel_aoi_flags(hotel_areas: DataFrame) -> DataFrame:
 
 
 def hotel_aoi_summary(hotel_areas: DataFrame) -> DataFrame:
-    """One row per hotel: any-area flags (max over its areas) and whether it has an area id."""
+    """One row per hotel: any-area flags (max over its areas) and whether it has an area id.
+
+    A hotel in several areas gets one row, not one per area, so attaching areas never repeats a view and sums
+    over views stay counts of views. The number of distinct areas is counted apart, with all areas of a hotel.
+    """
     return hotel_areas.groupBy("poi_id").agg(
         F.max(F.col("aoi_id").isNotNull().cast("int")).alias("has_aoi"),
         *[F.max(c).alias(c) for c in spec.AOI_FLAG_NAMES],

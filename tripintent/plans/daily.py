@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,12 @@ from pyspark.sql import types as T
 from tripintent import spec
 from tripintent.operators import bundles, cleaning, dimensions, features, linking, published, scoring
 from tripintent.sources import schemas, sinks, storage
+from tripintent.sources.descriptions import bundle_column, described, event_column
 from tripintent.sources.tables import Tables
 
-SESSION_LINKS_SCHEMA = T.StructType([
-    T.StructField("session_id", T.StringType()),
-    T.StructField("related_session_id", T.StringType()),
-    T.StructField("day", T.DateType()),
-])
+SESSION_LINKS_SCHEMA = schemas.SESSION_LINKS_SCHEMA
+# Tables that the production chain leaves in its warehouse.
+OUTPUT_TABLES = ("event_features", "session_links", "bundle_features", "session_scores", "labelled_traffic", "labelled_orders")
 
 
 def session_links(tables: Tables, first: date, last: date, rules: spec.LinkRules = spec.LinkRules()) -> DataFrame:
@@ -96,7 +96,7 @@ def read_days(spark: SparkSession, table_path: str, first: date, last: date) ->
 def write_event_features(spark: SparkSession, tables: Tables, first: date, last: date, table_path: str) -> None:
     """Writes the enriched views of every day of [first, last] in one job, replacing those partitions."""
     df = event_features(tables, first, last)
-    sinks.overwrite_partitions(df, table_path, ["day"], replaces=spec.days(first, last))
+    sinks.overwrite_partitions(df, table_path, ["day"], described(df.schema), spec.days(first, last))
 
 
 def model_inputs(tables: Tables, first: date, last: date, links: DataFrame | None = None) -> DataFrame:
@@ -176,16 +176,16 @@ def run_daily_chain(spark: SparkSession, tables: Tables, day: date, warehouse: s
     return out
 
 
-def _write_day(spark: SparkSession, df: DataFrame, table_path: str, day: date) -> DataFrame:
+def _write_day(spark: SparkSession, df: DataFrame, table_path: str, day: date, comment: Callable[[str], str]) -> DataFrame:
     """Replaces one day partition of a feature table and returns the stored partition."""
-    schema = df.schema
+    schema = described(df.schema, comment)
     sinks.overwrite_day(df, table_path, "day", day, schema)
     return sinks.read_table(spark, table_path, schema).where(F.col("day") == F.lit(day))
 
 
 def build_event_features(spark: SparkSession, tables: Tables, day: date, table_path: str) -> DataFrame:
     """Daily job: writes the day's enriched hotel views into a day-partitioned table."""
-    return _write_day(spark, event_features(tables, day, day), table_path, day)
+    return _write_day(spark, event_features(tables, day, day), table_path, day, event_column)
 
 
 def build_bundle_features(spark: SparkSession, tables: Tables, day: date, table_path: str,
@@ -194,7 +194,7 @@ def build_bundle_features(spark: SparkSession, tables: Tables, day: date, table_
 
     ``event_table`` names the stored event feature table to read the 31-day window from.
     """
-    return _write_day(spark, bundle_features(tables, day, day, event_table, links), table_path, day)
+    return _write_day(spark, bundle_features(tables, day, day, event_table, links), table_path, day, bundle_column)
 
 
 def score_stored_day(spark: SparkSession, rules: DataFrame, day: date, warehouse: str) -> DataFrame:
@@ -224,7 +224,7 @@ def write_bundle_features(spark: SparkSession, tables: Tables, first: date, last
     links = sinks.read_table(spark, f"{warehouse}/session_links", SESSION_LINKS_SCHEMA)
     links = links.where(F.col("day").between(F.lit(first), F.lit(last)))
     df = bundle_features(tables, first, last, f"{warehouse}/event_features", links)
-    sinks.overwrite_partitions(df, f"{warehouse}/bundle_features", ["day"], replaces=spec.days(first, last))
+    sinks.overwrite_partitions(df, f"{warehouse}/bundle_features", ["day"], described(df.schema, bundle_column), spec.days(first, last))
 
 
 def score_days(spark: SparkSession, tables: Tables, rules: DataFrame, first: date, last: date, warehouse: str,
@@ -276,3 +276,22 @@ def label_summary(spark: SparkSession, warehouse: str) -> DataFrame:
         part = part.select(F.lit(name).alias("table_name"), "day", "rows", "leisure", "necessary", "unlabelled")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def output_dictionary(spark: SparkSession, warehouse: str, day: date) -> DataFrame:
+    """Every column of the output tables as declared, and how many of the day's rows fill it.
+
+    Names, types, comments and partition columns come from the tables' manifests; each table is read once.
+    """
+    out = []
+    for name in OUTPUT_TABLES:
+        state = sinks.manifest(spark, f"{warehouse}/{name}")
+        table = sinks.read_table(spark, f"{warehouse}/{name}")
+        fields = [(f.name, f.dataType.simpleString().removesuffix("_ntz"), int(f.name in state.partition_by), f.metadata["comment"])
+                  for f in T.StructType.fromJson(state.schema)]
+        columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.lit(p).alias("is_partition"),
+                                     F.lit(text).alias("comment"), F.count(F.col(c)).alias("filled")) for c, t, p, text in fields])
+        stored = table.where(F.col(state.partition_by[0]) == F.lit(day)).agg(F.count(F.lit(1)).alias("rows"), columns.alias("columns"))
+        out.append(stored.select(F.lit(name).alias("table_name"), "rows", F.inline("columns"))
+                   .select("table_name", "column_name", "data_type", "is_partition", "comment", "rows", "filled"))
+    return reduce(DataFrame.unionByName, out)

@@ -148,7 +148,10 @@ def survey_validation(spark: SparkSession, base: str, day: date) -> DataFrame:
                .select("session_id", F.col("survey_intention").alias("label")).distinct())
     browsed = tables.page_views.join(answers.select("session_id").distinct(), "session_id", "left_semi")
     span = browsed.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
-    inputs = daily.model_inputs(tables, span["first"] or day, span["last"] or day)
+    first, last = span["first"] or day, span["last"] or day
+    # Only answered anchors are scored, so only their links and bundles are built.
+    links = materialize(daily.session_links(tables, first, last).join(answers, "session_id", "left_semi"))
+    inputs = daily.model_inputs(tables, first, last, links)
     found = materialize(inputs.join(answers, "session_id"))
     last = found.groupBy("session_id", "label").agg(F.max("day").alias("day"))
     answered = materialize(found.join(last, ["session_id", "label", "day"]))

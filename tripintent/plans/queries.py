@@ -489,6 +489,11 @@ def review_cases(spark: SparkSession, base: str) -> DataFrame:
     return analysis.review_cases(t.survey_answers, scores, t.page_views, t.searches, t.order_events)
 
 
+def output_dictionary(spark: SparkSession, base: str) -> DataFrame:
+    """The columns of all output tables with type, comment and partitioning, and how much of the run day is filled."""
+    return daily.output_dictionary(spark, _labelled_week(_tables(spark, base)), D)
+
+
 def score_reasons(spark: SparkSession, base: str) -> DataFrame:
     """The three features that moved each of the run day's scores most."""
     t = _tables(spark, base)

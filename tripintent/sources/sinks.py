@@ -90,8 +90,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     in the manifest. Writers of different partitions may follow each other closely: each adds its changes to the newest state.
     """
     spark, version = df.sparkSession, uuid.uuid4().hex
-    df = df if schema is None else df.to(schema)
-    ensure_table(spark, path, df.schema, partition_by)
+    schema = schema or df.schema
+    df = df.to(schema)
+    ensure_table(spark, path, schema, partition_by)
     (df.withColumn(VERSION, F.lit(version)).hint("rebalance", *partition_by)
      .write.mode("append").partitionBy(*partition_by, VERSION).parquet(path))
     new = dict.fromkeys(storage.parents(spark, path, len(partition_by), f"{VERSION}={version}"), version)
@@ -106,7 +107,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
         kept = {k: v for k, v in now.partitions.items() if k.split("/")[0] not in gone}
         if only_changed and kept | new == now.partitions:
             return
-        if _publish(spark, path, Manifest(now.number + 1, df.schema.jsonValue(), list(partition_by), kept | new, note)):
+        if _publish(spark, path, Manifest(now.number + 1, schema.jsonValue(), list(partition_by), kept | new, note)):
             return
 
 

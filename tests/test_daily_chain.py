@@ -31,6 +31,27 @@ def test_bundles_of_a_range_equal_those_of_single_days(spark):
         assert _rows(daily.bundle_features(t, day, day, stored)) == _rows(fresh.where(F.col("day") == F.lit(day)))
 
 
+def test_a_daily_run_reduces_only_the_new_day(spark, monkeypatch):
+    t = Tables(spark, data_dir("sf0.001"))
+    warehouse, before = storage.new_folder(spark, "test-daily"), spec.days_before(D, 1)
+    written = []
+    keep = sinks.overwrite_partitions
+
+    def note(df, path, partition_by, schema=None, replaces=(), **rest):
+        written.append((path.removeprefix(f"{warehouse}/"), list(replaces)))
+        keep(df, path, partition_by, schema, replaces, **rest)
+
+    monkeypatch.setattr(sinks, "overwrite_partitions", note)
+    daily.score_days(spark, t, t.published_model, before, before, warehouse, "first")
+    assert len(dict(written)["session_days/measures"]) == spec.WINDOW_DAYS
+    written.clear()
+    daily.score_days(spark, t, t.published_model, D, D, warehouse, "second")
+    parts = [f"session_days/{name}" for name in ("viewers", "event_ids", "values", "measures")]
+    assert written[:5] == [(name, [D]) for name in ("event_features", *parts)]
+    stored = sinks.read_table(spark, f"{warehouse}/bundle_features").where(F.col("day") == F.lit(D))
+    assert _rows(stored) == _rows(daily.bundle_features(t, D, D))
+
+
 def test_a_day_never_sees_later_stays(spark):
     t = Tables(spark, data_dir("sf0.01"))
     first = spec.days_before(D, 20)
@@ -50,7 +71,7 @@ def test_a_chain_stopped_at_any_step_resumes_to_the_same_labels(spark, monkeypat
     def stop(*_):
         raise RuntimeError("stopped")
 
-    for step in ("write_session_links", "write_bundle_features", "score_stored_day", "restate_traffic", "restate_orders"):
+    for step in ("write_session_days", "write_session_links", "write_bundle_features", "score_stored_day", "restate_traffic", "restate_orders"):
         with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
             m.setattr(daily, step, stop)
             daily.score_days(spark, t, t.published_model, first, D, stopped, "run", restate=True)

@@ -10,7 +10,8 @@ multiplies the event table by the average bundle size. Instead the roll-up has t
 
 Both levels are ordinary grouped aggregations with map-side partial aggregation, so a hot anchor
 or a hot session never sends its raw rows to one task. Distinct counts stay exact: values are
-de-duplicated per (anchor, kind, value) in a shuffle keyed by the value, then counted.
+de-duplicated per (anchor, kind, value) in a shuffle keyed by the value, then counted. Event ids, which
+nearly all occur once, are counted per session instead; only repeated ones are compared within a bundle.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tripintent import spec
 from tripintent.functions.columns import lead_days, page_group
+from tripintent.sources import storage
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -44,23 +46,35 @@ def join_window(links: DataFrame, per_session: DataFrame, window_days: int = spe
         F.col("event_day").between(F.date_sub("day", window_days - 1), F.col("day")))
 
 
+def session_measures(events: DataFrame, measures: Mapping[str, tuple[str, Column]]) -> DataFrame:
+    """Partial aggregates of each session's events of one day; see ``rollup_measures``."""
+    return events.groupBy("session_id", "day").agg(*[expr.alias(name) for name, (_, expr) in measures.items()])
+
+
+def merge_measures(links: DataFrame, partial: DataFrame, kinds: Mapping[str, str],
+                   window_days: int = spec.WINDOW_DAYS) -> DataFrame:
+    """Merges rows of ``session_measures`` into one per (day, anchor); ``kinds`` maps a column to its kind.
+
+    Also returns ``session_cnt``, the number of related sessions with at least one event in the window.
+    """
+    joined = join_window(links, partial, window_days)
+    per_related = joined.groupBy("day", "session_id", "related_session_id").agg(
+        *[_AGG[kind](name).alias(name) for name, kind in kinds.items()])
+    return per_related.groupBy("day", "session_id").agg(
+        F.count(F.lit(1)).alias("session_cnt"),
+        *[_AGG[kind](name).alias(name) for name, kind in kinds.items()])
+
+
 def rollup_measures(links: DataFrame, events: DataFrame, measures: Mapping[str, tuple[str, Column]],
                     window_days: int = spec.WINDOW_DAYS) -> DataFrame:
     """Merges per-session partial aggregates into one row per (day, anchor).
 
     ``measures`` maps an output name to (kind, aggregate): the aggregate runs over one session's
     events of one day, and kind ('sum', 'max' or 'min') merges those partial values per related
-    session and then per anchor. Also returns ``session_cnt``, the number of
-    related sessions with at least one event in the window.
+    session and then per anchor. ``session_cnt`` is added as by ``merge_measures``.
     """
-    partial = events.groupBy("session_id", "day").agg(
-        *[expr.alias(name) for name, (_, expr) in measures.items()])
-    joined = join_window(links, partial, window_days)
-    per_related = joined.groupBy("day", "session_id", "related_session_id").agg(
-        *[_AGG[kind](name).alias(name) for name, (kind, _) in measures.items()])
-    return per_related.groupBy("day", "session_id").agg(
-        F.count(F.lit(1)).alias("session_cnt"),
-        *[_AGG[kind](name).alias(name) for name, (kind, _) in measures.items()])
+    kinds = {name: kind for name, (kind, _) in measures.items()}
+    return merge_measures(links, session_measures(events, measures), kinds, window_days)
 
 
 def distinct_values(events: DataFrame, kinds: Mapping[str, Column]) -> DataFrame:
@@ -105,11 +119,11 @@ DISTINCT_COUNT_KINDS = ("checkin_day_cnt", "goods_cnt", "poi_cnt", "aoi_cnt", "c
 
 
 def distinct_count_values(events: DataFrame, hotel_city: DataFrame, hotel_areas: DataFrame) -> DataFrame:
-    """Value tuples for the seven distinct counts; a hotel in several areas contributes each area."""
+    """Value tuples for the distinct counts but that of event ids; a hotel in several areas contributes each area."""
     ev = events if "city" in events.columns else events.join(hotel_city, "poi_id", "left")
     vals = distinct_values(ev, {
         "checkin_day_cnt": F.col("checkin_day"), "goods_cnt": F.col("goods_id"), "poi_cnt": F.col("poi_id"),
-        "city_cnt": F.col("city"), "session_cnt": F.col("session_id"), "event_cnt": F.col("event_id"),
+        "city_cnt": F.col("city"), "session_cnt": F.col("session_id"),
     })
     areas = hotel_areas.where(F.col("aoi_id").isNotNull()).select("poi_id", "aoi_id").distinct()
     aoi_vals = (events.select("session_id", "day", "poi_id").where(F.col("poi_id").isNotNull()).distinct()
@@ -119,8 +133,31 @@ def distinct_count_values(events: DataFrame, hotel_city: DataFrame, hotel_areas:
     return vals.unionByName(aoi_vals)
 
 
-def _counts(links: DataFrame, values: DataFrame, kinds) -> DataFrame:
-    out = with_anchors(links, rollup_distinct(links, values, list(kinds)), zero=list(kinds))
+def session_event_ids(events: DataFrame) -> DataFrame:
+    """Distinct event ids per session and day."""
+    return events.where(F.col("event_id").isNotNull()).select("session_id", "day", "event_id").distinct()
+
+
+def event_counts(links: DataFrame, ids: DataFrame, window_days: int = spec.WINDOW_DAYS) -> DataFrame:
+    """Distinct event ids per (day, anchor), from the rows of ``session_event_ids``.
+
+    Ids that one session has on one day only are counted there, and bundles add up the counts. Ids that
+    occur again elsewhere are few; they alone are copied to each anchor and de-duplicated.
+    """
+    ids = linked_only(ids, links)
+    repeated = storage.materialize(ids.groupBy("event_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("event_id"))
+    single = ids.join(repeated, "event_id", "left_anti").groupBy("session_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    again = join_window(links, ids.join(repeated, "event_id", "left_semi"), window_days).select("day", "session_id", "event_id")
+    counts = join_window(links, single, window_days).select("day", "session_id", "n").unionByName(
+        again.distinct().select("day", "session_id", F.lit(1).cast("long").alias("n")))
+    return counts.groupBy("day", "session_id").agg(F.sum("n").alias("event_cnt"))
+
+
+def _counts(links: DataFrame, values: DataFrame, kinds, ids: DataFrame | None = None) -> DataFrame:
+    parts = [rollup_distinct(links, values, [k for k in kinds if ids is None or k != "event_cnt"])]
+    if ids is not None:
+        parts.append(event_counts(links, ids))
+    out = with_anchors(links, *parts, zero=list(kinds))
     return out.select("day", "session_id", *[F.col(k).cast("long") for k in kinds])
 
 
@@ -130,7 +167,7 @@ def bundle_distinct_counts(links: DataFrame, events: DataFrame, hotel_city: Data
 
     The placeholder goods id 0 counts as a value. A hotel in several areas contributes each area.
     """
-    return _counts(links, distinct_count_values(events, hotel_city, hotel_areas), DISTINCT_COUNT_KINDS)
+    return _counts(links, distinct_count_values(events, hotel_city, hotel_areas), DISTINCT_COUNT_KINDS, session_event_ids(events))
 
 
 DATE_TYPE_KINDS = ("holiday_checkin_cnt", "weekend_checkin_cnt", "vacation_checkin_cnt", "off_checkin_cnt")
@@ -178,12 +215,16 @@ def bundle_lead_counts(links: DataFrame, events: DataFrame) -> DataFrame:
 COUNT_KINDS = DISTINCT_COUNT_KINDS + DATE_TYPE_KINDS + LEAD_KINDS
 
 
-def all_distinct_counts(links: DataFrame, events: DataFrame, hotel_city: DataFrame, hotel_areas: DataFrame,
+def all_distinct_values(events: DataFrame, hotel_city: DataFrame, hotel_areas: DataFrame,
                         checkin_cal: DataFrame) -> DataFrame:
-    """The distinct, date-type and lead counts of each anchor in one join and one aggregation."""
-    values = (distinct_count_values(events, hotel_city, hotel_areas)
-              .unionByName(date_type_values(events, checkin_cal)).unionByName(lead_values(events)))
-    return _counts(links, values, COUNT_KINDS)
+    """Value tuples for the distinct, date-type and lead counts together."""
+    return (distinct_count_values(events, hotel_city, hotel_areas)
+            .unionByName(date_type_values(events, checkin_cal)).unionByName(lead_values(events)))
+
+
+def all_distinct_counts(links: DataFrame, values: DataFrame, ids: DataFrame) -> DataFrame:
+    """The distinct, date-type and lead counts of each anchor; all but the event ids' share one join and aggregation."""
+    return _counts(links, values, COUNT_KINDS, ids)
 
 
 def page_stat_columns() -> list[str]:

@@ -172,30 +172,55 @@ def travel_measures() -> dict[str, tuple[str, Column]]:
     }
 
 
-def bundle_nights(links: DataFrame, events: DataFrame, history: DataFrame) -> DataFrame:
+def session_viewers(events: DataFrame) -> DataFrame:
+    """Views per session, day and known viewer."""
+    return (events.where(F.col("user_key").isNotNull())
+            .groupBy("session_id", "day", "user_key").agg(F.count(F.lit(1)).alias("views")))
+
+
+def bundle_nights(links: DataFrame, viewers: DataFrame, history: DataFrame) -> DataFrame:
     """Per anchor: stay nights of the viewers as of the run day, summed over the bundle's events.
 
-    ``history`` comes from ``dimensions.stay_history_by_day`` for the run days. Events are counted per
-    viewer first, so the history joins one row per anchor and viewer.
+    ``viewers`` comes from ``session_viewers`` and ``history`` from ``dimensions.stay_history_by_day`` for
+    the run days. Events are counted per viewer first, so the history joins one row per anchor and viewer.
     """
-    views = (events.where(F.col("user_key").isNotNull())
-             .groupBy("session_id", "day", "user_key").agg(F.count(F.lit(1)).alias("views")))
-    viewers = bundles.join_window(links, views).groupBy("day", "session_id", "user_key").agg(F.sum("views").alias("views"))
+    viewers = bundles.join_window(links, viewers).groupBy("day", "session_id", "user_key").agg(F.sum("views").alias("views"))
     return viewers.join(history, ["day", "user_key"]).groupBy("day", "session_id").agg(
         F.sum(F.col("views") * F.col("holiday_nights")).alias("hol_nights"),
         F.sum(F.col("views") * F.col("nights")).alias("nights"))
 
 
-def bundle_features(links: DataFrame, events: DataFrame, history: DataFrame, hotel_areas: DataFrame,
-                    checkin_cal: DataFrame, hotel_city: DataFrame) -> DataFrame:
-    """The 166 features of each (run day, anchor) bundle.
+@dataclass(frozen=True)
+class SessionDays:
+    """All that bundles need of the events, reduced per session and day.
 
-    Three roll-ups read ``events``, so pass a stored or checkpointed table.
+    A day's rows depend on that day's events alone, so they can be stored once and merged into the bundles
+    of every later run day whose window covers them.
     """
-    counts = bundles.all_distinct_counts(links, events, hotel_city, hotel_areas, checkin_cal)
+
+    viewers: DataFrame
+    event_ids: DataFrame
+    values: DataFrame
+    measures: DataFrame
+
+
+def bundle_measures() -> dict[str, tuple[str, Column]]:
     pages = {f"page_{k}": v for k, v in bundles.page_stat_measures().items()}
-    m = bundles.rollup_measures(links, events, pages | flag_counts() | user_flags() | order_flags() | travel_measures())
-    out = bundles.with_anchors(links, counts, m.drop("session_cnt"), bundle_nights(links, events, history))
+    return pages | flag_counts() | user_flags() | order_flags() | travel_measures()
+
+
+def session_days(events: DataFrame, hotel_areas: DataFrame, checkin_cal: DataFrame, hotel_city: DataFrame) -> SessionDays:
+    """Reduces enriched events; several aggregations read them, so pass a stored or checkpointed table."""
+    return SessionDays(session_viewers(events), bundles.session_event_ids(events),
+                       bundles.all_distinct_values(events, hotel_city, hotel_areas, checkin_cal),
+                       bundles.session_measures(events, bundle_measures()))
+
+
+def bundle_features(links: DataFrame, parts: SessionDays, history: DataFrame) -> DataFrame:
+    """The 166 features of each (run day, anchor) bundle, merged from its sessions' days."""
+    counts = bundles.all_distinct_counts(links, parts.values, parts.event_ids)
+    m = bundles.merge_measures(links, parts.measures, {name: kind for name, (kind, _) in bundle_measures().items()})
+    out = bundles.with_anchors(links, counts, m.drop("session_cnt"), bundle_nights(links, parts.viewers, history))
     return out.select("day", "session_id", *bundles.COUNT_KINDS, *page_outputs(), *flag_counts(), *user_flags(),
                       *measure_outputs(), *[F.coalesce(n, F.lit(0)).alias(n) for n in order_flags()])
 
@@ -224,7 +249,7 @@ def measure_outputs() -> list[Column]:
 def bundle_order_measures(links: DataFrame, events: DataFrame, history: DataFrame) -> DataFrame:
     """Per anchor: mean lead and distance, holiday-night share, and lead and distance of ordered views."""
     m = bundles.rollup_measures(links, events, travel_measures())
-    nights = bundle_nights(links, events, history)
+    nights = bundle_nights(links, session_viewers(events), history)
     return bundles.with_anchors(links, m, nights).select("day", "session_id", *measure_outputs())
 
 

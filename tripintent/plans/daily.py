@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 from functools import reduce
 
@@ -84,8 +85,13 @@ def bundle_features(tables: Tables, first: date, last: date, event_table: str |
         events = storage.materialize(event_features(tables, start, last, features.BUNDLE_PARTS, links))
     else:
         events = bundles.linked_only(read_days(tables.spark, event_table, start, last), links)
-    return features.bundle_features(links, events, stay_nights(tables, first, last), tables.hotel_areas,
-                                    dimensions.checkin_calendar(tables.calendar), dimensions.hotel_city(tables.hotels))
+    return features.bundle_features(links, session_days(tables, events), stay_nights(tables, first, last))
+
+
+def session_days(tables: Tables, events: DataFrame) -> features.SessionDays:
+    """Enriched events reduced per session and day."""
+    return features.session_days(events, tables.hotel_areas, dimensions.checkin_calendar(tables.calendar),
+                                 dimensions.hotel_city(tables.hotels))
 
 
 def read_days(spark: SparkSession, table_path: str, first: date, last: date) -> DataFrame:
@@ -93,10 +99,39 @@ def read_days(spark: SparkSession, table_path: str, first: date, last: date) ->
     return sinks.read_table(spark, table_path).where(F.col("day").between(F.lit(first), F.lit(last)))
 
 
-def write_event_features(spark: SparkSession, tables: Tables, first: date, last: date, table_path: str) -> None:
-    """Writes the enriched views of every day of [first, last] in one job, replacing those partitions."""
-    df = event_features(tables, first, last)
-    sinks.overwrite_partitions(df, table_path, ["day"], described(df.schema), spec.days(first, last))
+def write_event_features(spark: SparkSession, tables: Tables, first: date, last: date, table_path: str,
+                         days: Sequence[date] | None = None) -> None:
+    """Writes the enriched views of [first, last], or of those ``days`` of it, in one job, replacing those partitions."""
+    days = days or spec.days(first, last)
+    df = event_features(tables, min(days), max(days)).where(F.col("day").isin(list(days)))
+    sinks.overwrite_partitions(df, table_path, ["day"], described(df.schema), days)
+
+
+def unstored_days(spark: SparkSession, table_path: str, first: date, last: date) -> list[date]:
+    """Days that a run for [first, last] has to write: its own, and those of its window that the table lacks."""
+    state = sinks.manifest(spark, table_path)
+    stored = state.partitions if state else {}
+    return [d for d in spec.days(spec.days_before(first, spec.WINDOW_DAYS - 1), last)
+            if d >= first or f"day={d.isoformat()}" not in stored]
+
+
+def write_session_days(spark: SparkSession, tables: Tables, first: date, last: date, warehouse: str) -> None:
+    """Reduces stored events per session and day, for the run's days and those of its window not reduced yet.
+
+    The measures are written last, and a day counts as stored once they hold it; after a stop in between,
+    the next run writes all parts of the day again.
+    """
+    days = unstored_days(spark, f"{warehouse}/session_days/measures", first, last)
+    events = read_days(spark, f"{warehouse}/event_features", min(days), last).where(F.col("day").isin(days))
+    for name, df in vars(session_days(tables, events)).items():
+        sinks.overwrite_partitions(df, f"{warehouse}/session_days/{name}", ["day"], replaces=days)
+
+
+def stored_session_days(spark: SparkSession, first: date, last: date, warehouse: str) -> features.SessionDays:
+    """The reduced events that bundles of the run days [first, last] need."""
+    start = spec.days_before(first, spec.WINDOW_DAYS - 1)
+    return features.SessionDays(*[read_days(spark, f"{warehouse}/session_days/{f.name}", start, last)
+                                  for f in fields(features.SessionDays)])
 
 
 def model_inputs(tables: Tables, first: date, last: date, links: DataFrame | None = None) -> DataFrame:
@@ -220,10 +255,10 @@ def write_session_links(spark: SparkSession, tables: Tables, first: date, last:
 
 
 def write_bundle_features(spark: SparkSession, tables: Tables, first: date, last: date, warehouse: str) -> None:
-    """Writes the bundle features of every run day of [first, last] in one job from the stored events and links."""
+    """Writes the bundle features of every run day of [first, last] in one job from stored links and reduced events."""
     links = sinks.read_table(spark, f"{warehouse}/session_links", SESSION_LINKS_SCHEMA)
     links = links.where(F.col("day").between(F.lit(first), F.lit(last)))
-    df = bundle_features(tables, first, last, f"{warehouse}/event_features", links)
+    df = features.bundle_features(links, stored_session_days(spark, first, last, warehouse), stay_nights(tables, first, last))
     sinks.overwrite_partitions(df, f"{warehouse}/bundle_features", ["day"], described(df.schema, bundle_column), spec.days(first, last))
 
 
@@ -232,12 +267,15 @@ def score_days(spark: SparkSession, tables: Tables, rules: DataFrame, first: dat
     """Runs the production chain for each day of [first, last] in order, resumable by step.
 
     Event features, session links and bundle features don't depend on earlier scores, so one job each
-    writes them for all days. Every day then stores its session scores and, with ``restate``, rewrites the
+    writes them for all days. Events of earlier days are enriched and reduced only where the warehouse
+    lacks them, so a daily run works on one day's events. Every day then stores its session scores and, with ``restate``, rewrites the
     last 31 days of the labelled traffic and orders.
     """
-    start = spec.days_before(first, spec.WINDOW_DAYS - 1)
+    events = f"{warehouse}/event_features"
     _run_steps(spark, warehouse, run_id, last, [
-        ("event_features", lambda: write_event_features(spark, tables, start, last, f"{warehouse}/event_features")),
+        ("event_features", lambda: write_event_features(
+            spark, tables, first, last, events, unstored_days(spark, events, first, last))),
+        ("session_days", lambda: write_session_days(spark, tables, first, last, warehouse)),
         ("session_links", lambda: write_session_links(spark, tables, first, last, f"{warehouse}/session_links")),
         ("bundle_features", lambda: write_bundle_features(spark, tables, first, last, warehouse)),
     ])

@@ -31,6 +31,12 @@ def test_bundles_of_a_range_equal_those_of_single_days(spark):
         assert _rows(daily.bundle_features(t, day, day, stored)) == _rows(fresh.where(F.col("day") == F.lit(day)))
 
 
+def test_bundles_are_joined_in_a_small_plan(spark):
+    bundle = daily.bundle_features(Tables(spark, data_dir("sf0.001")), D, D)
+    plan = bundle._jdf.queryExecution().optimizedPlan().toString()
+    assert len(plan.splitlines()) < 60
+
+
 def test_a_daily_run_reduces_only_the_new_day(spark, monkeypatch):
     t = Tables(spark, data_dir("sf0.001"))
     warehouse, before = storage.new_folder(spark, "test-daily"), spec.days_before(D, 1)

@@ -107,6 +107,16 @@ def test_streams_over_many_batches_keep_no_state_and_lose_no_late_row(spark):
         assert answers[0] == answers[1] and answers[0]
 
 
+def test_ingest_stores_accepted_rows_only_in_the_table(spark, monkeypatch):
+    def checkpoint(*_, **__):
+        raise AssertionError("the rows were stored a second time")
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", checkpoint)
+    out = storage.new_folder(spark, "test-ingest")
+    report = ingest.ingest_page_views(spark, table_path(data_dir("sf0.001"), "page_views"), f"{out}/views", f"{out}/bad")
+    assert report.agg({"accepted": "sum"}).first()[0] == sinks.read_table(spark, f"{out}/views").count() > 0
+
+
 def test_ingest_writes_accepted_and_quarantined_rows(spark):
     base = data_dir("odd")
     out = storage.new_folder(spark, "test-ingest")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from table_folders import data_dir
 from tripintent import spec
-from tripintent.operators import analysis, model, published
+from tripintent.operators import analysis, features, model, published
 from tripintent.plans import daily
 from tripintent.sources import sinks, storage
 from tripintent.sources.tables import Tables
@@ -37,6 +37,20 @@ def test_bundles_are_joined_in_a_small_plan(spark):
     assert len(plan.splitlines()) < 60
 
 
+def test_long_ids_are_left_behind_before_wide_flags_are_joined(spark, monkeypatch):
+    enrich, joined = features.event_features, {}
+
+    def note(views, dims, first, last, parts, *rest):
+        joined.update(dict.fromkeys(parts, set(views.columns)))
+        return enrich(views, dims, first, last, parts, *rest)
+
+    monkeypatch.setattr(features, "event_features", note)
+    daily.bundle_features(Tables(spark, data_dir("sf0.001")), D, D)
+    assert "event_id" in joined["channel"]
+    for part in ("user", "hotel", "room"):
+        assert not joined[part] & {"event_id", "query_id", "device_id", "home_location", "order_key"}
+
+
 def test_a_daily_run_reduces_only_the_new_day(spark, monkeypatch):
     t = Tables(spark, data_dir("sf0.001"))
     warehouse, before = storage.new_folder(spark, "test-daily"), spec.days_before(D, 1)

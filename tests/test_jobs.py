@@ -1,5 +1,6 @@
 """Writing jobs: reruns change nothing, only their own partitions are replaced, streams resume."""
 
+import re
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from tripintent import spec
 from tripintent.operators import scoring
 from tripintent.plans import daily
 from tripintent.sources import ingest, sinks, storage
-from tripintent.sources.tables import Tables, table_path
+from tripintent.sources.tables import SCHEMAS, Tables, table_path
 from tripintent.streaming import views
 
 D = spec.RUN_DAY
@@ -60,6 +61,34 @@ def test_restatement_keeps_older_partitions(spark):
     assert _rows(kept) == _rows(old)
 
 
+def _shuffles_above(df, column):
+    """How often rows of the scan that reads ``column`` are shuffled."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(re.match(r"[\s:+-]*", line)[0]) for line in lines]
+    at = next(i for i, line in enumerate(lines) if "Scan" in line and f"{column}#" in line)
+    found, level = 0, depth[at]
+    for i in range(at, -1, -1):
+        if depth[i] < level:
+            level = depth[i]
+            found += "Exchange" in lines[i]
+    return found
+
+
+def test_traffic_is_labelled_with_one_shuffle_of_its_views(spark):
+    # Made-up views: a copy, a view without a session, and labels stored for single days.
+    day, before = D, spec.days_before(D, 1)
+    blank = dict.fromkeys(f.name for f in SCHEMAS["page_views"])
+    seen = [("e1", "s1", day), ("e1", "s1", day), ("e2", "s1", before), ("e3", "s2", before), ("e4", "s2", day), ("e5", None, before)]
+    rows = [tuple((blank | {"event_id": e, "session_id": s, "day": d, "location_type": 1, "intent_eligible": 1}).values()) for e, s, d in seen]
+    views = spark.createDataFrame(rows, SCHEMAS["page_views"])
+    scores = spark.createDataFrame([("s1", 1)], "session_id string, label int")
+    stored = spark.createDataFrame([("s1", before, 0), ("s2", before, 0), (None, before, 1)], "session_id string, day date, intention int")
+    out = scoring.traffic_labels(views, scores, stored, D)
+    assert _shuffles_above(out, "page_type") == 1
+    assert {r["event_id"]: r["intention"] for r in out.collect()} == {"e1": 1, "e2": 1, "e3": 0, "e4": None, "e5": None}
+    assert out.count() == 5
+
+
 def test_ingest_rejects_a_schema_mismatch(spark):
     path = storage.new_folder(spark, "test-bad-schema")
     spark.createDataFrame([(1, "x")], "day int, event_id string").write.parquet(path)

@@ -89,6 +89,17 @@ def test_traffic_is_labelled_with_one_shuffle_of_its_views(spark):
     assert out.count() == 5
 
 
+@pytest.mark.parametrize("store", [storage.stored, storage.materialize])
+def test_a_stored_step_leaves_no_garbage_on_the_driver(spark, store):
+    jvm = spark.sparkContext._jvm
+    held = jvm.java.lang.Object()
+    garbage = jvm.java.lang.ref.WeakReference(held)
+    jvm.System.gc()  # among the old objects, which small collections leave alone
+    spark.sparkContext._gateway.detach(held)
+    store(spark.range(2).withColumn("text", F.lit("a")))
+    assert garbage.get() is None
+
+
 def test_ingest_rejects_a_schema_mismatch(spark):
     path = storage.new_folder(spark, "test-bad-schema")
     spark.createDataFrame([(1, "x")], "day int, event_id string").write.parquet(path)

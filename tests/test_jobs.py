@@ -1,6 +1,7 @@
 """Writing jobs: reruns change nothing, only their own partitions are replaced, streams resume."""
 
 import re
+from dataclasses import fields
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from table_folders import data_dir
 from tripintent import spec
-from tripintent.operators import scoring
+from tripintent.operators import features, scoring
 from tripintent.plans import daily
 from tripintent.sources import ingest, sinks, storage
 from tripintent.sources.tables import SCHEMAS, Tables, table_path
@@ -89,6 +90,22 @@ def test_traffic_is_labelled_with_one_shuffle_of_its_views(spark):
     assert out.count() == 5
 
 
+def test_users_are_looked_up_with_one_shuffle_of_the_views(spark):
+    # Made-up views of a user known by key and id, by id alone, by key alone and not at all.
+    users = {"e1": ("k1", 1), "e2": (None, 1), "e3": ("k1", None), "e4": (None, None)}
+    seen = spark.createDataFrame([(D, e, "page", *user) for e, user in users.items()],
+                                 "day date, event_id string, page_type string, user_key string, user_id bigint")
+    (value, value_codes), (member, member_codes) = (next(iter(f.items())) for f in (spec.USER_VALUE_FLAGS, spec.MEMBERSHIP_FLAGS))
+    snapshot = dict.fromkeys(f.name for f in SCHEMAS["user_snapshots"]) | {
+        "day": D, "user_key": "k1", "user_id": 1, "value_level": value_codes[0], "member_level": member_codes[0]}
+    tables = {f.name: spark.createDataFrame([], SCHEMAS[f.name]) for f in fields(features.Dimensions)}
+    tables["user_snapshots"] = spark.createDataFrame([tuple(snapshot.values())], SCHEMAS["user_snapshots"])
+    out = features.event_features(seen, features.Dimensions(**tables), D, D, ("user",))
+    assert _shuffles_above(out, "page_type") == 1
+    assert {r["event_id"]: (r["user_key"], r["user_id"], r[value], r[member]) for r in out.collect()} == {
+        "e1": ("k1", 1, 1, 1), "e2": (None, 1, None, 1), "e3": ("k1", None, 1, None), "e4": (None, None, None, None)}
+
+
 @pytest.mark.parametrize("store", [storage.stored, storage.materialize])
 def test_a_stored_step_leaves_no_garbage_on_the_driver(spark, store):
     jvm = spark.sparkContext._jvm

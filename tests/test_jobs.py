@@ -106,7 +106,11 @@ def test_users_are_looked_up_with_one_shuffle_of_the_views(spark):
         "e1": ("k1", 1, 1, 1), "e2": (None, 1, None, 1), "e3": ("k1", None, 1, None), "e4": (None, None, None, None)}
 
 
-@pytest.mark.parametrize("store", [storage.stored, storage.materialize])
+def _store_as_table(rows):
+    sinks.overwrite_partitions(rows, storage.new_folder(rows.sparkSession, "test-memory"), ["id"])
+
+
+@pytest.mark.parametrize("store", [storage.stored, storage.materialize, _store_as_table])
 def test_a_stored_step_leaves_no_garbage_on_the_driver(spark, store):
     jvm = spark.sparkContext._jvm
     held = jvm.java.lang.Object()
